@@ -471,3 +471,46 @@ def approx_order_revenue_quantiles(spark: SparkSession, root: str, cfg: RunConfi
 def approx_frequent_charges(spark: SparkSession, root: str) -> DataFrame:
     """Charges holding a large share of all payment rows."""
     return approx.approx_frequent_charges(_tables(spark, root).payments)
+
+
+# --- streams --------------------------------------------------------------------------------
+
+def _stream_dir(spark: SparkSession, root: str, name: str) -> str:
+    import hashlib
+    key = hashlib.sha1(root.encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/streams/{name}/{key}"
+
+
+def stream_payment_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated payment feed maintained from the payment stream."""
+    from paysplit.sources.tables import table_path
+    from paysplit.streaming.payments import run_payment_dedup
+    return run_payment_dedup(spark, table_path(root, "payments"),
+                             _stream_dir(spark, root, "payment_dedup")).select(
+        "apply_id", "charge_id", F.col("amount").cast("double").alias("amount"), "created_at", "deleted_at")
+
+
+def stream_order_revenue(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Running per-order revenue maintained from the payment stream."""
+    from paysplit.sources.tables import table_path
+    from paysplit.streaming.payments import run_order_revenue
+    t = _tables(spark, root)
+    return run_order_revenue(spark, table_path(root, "payments"), t.charges, _cfg(cfg),
+                             _stream_dir(spark, root, "order_revenue"))
+
+
+def stream_daily_rep_revenue(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Daily direct net revenue per selling user maintained from the payment stream."""
+    from paysplit.sources.tables import table_path
+    from paysplit.streaming.payments import run_daily_rep_revenue
+    t = _tables(spark, root)
+    return run_daily_rep_revenue(spark, table_path(root, "payments"), t.charges, t.sales_orders, t.order_owner,
+                                 _cfg(cfg), _stream_dir(spark, root, "daily_rep_revenue"))
+
+
+def stream_lookup_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Profit lookup outcomes maintained from the stream of recorded attempts."""
+    from paysplit.sources.tables import table_path
+    from paysplit.streaming.lookups import run_lookup_outcomes
+    return run_lookup_outcomes(spark, table_path(root, "profit_responses"),
+                               _stream_dir(spark, root, "lookup_outcomes"))

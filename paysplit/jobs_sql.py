@@ -634,6 +634,25 @@ UNION ALL SELECT 'partner_commission_details', DATE '2026-02-01',
        AND customer_name IS NOT NULL))
 UNION ALL SELECT 'partner_commission_summary', DATE '2026-02-01', (SELECT COUNT(*) FROM proster)"""
 
+STREAM_PAYMENT_DEDUP_SQL = """
+SELECT DISTINCT apply_id, charge_id, CAST(amount AS DOUBLE) AS amount, created_at, deleted_at FROM payments"""
+
+STREAM_ORDER_REVENUE_SQL = _ALL + """
+SELECT order_id, CAST(rp AS DOUBLE) AS revenue_payment, CAST(rr AS DOUBLE) AS revenue_refund,
+       (SELECT COUNT(*) FROM pay_usd u WHERE u.order_id = rev.order_id) AS payments
+FROM rev"""
+
+STREAM_DAILY_REP_REVENUE_SQL = _ALL + """
+, owned AS (
+  SELECT o.order_id, w.sales_user_id FROM sales_orders o
+  JOIN order_owner w ON w.billing_order_id = CAST(o.order_id AS VARCHAR)
+  WHERE o.charge_method IS NOT NULL AND o.charge_method <> 'partner' AND w.sales_user_id IS NOT NULL)
+SELECT CAST(u.created_at AS DATE) AS day, ow.sales_user_id, CAST(SUM(COALESCE(u.amount_usd, 0)) AS DOUBLE) AS net_usd,
+       COUNT(*) AS payments
+FROM pay_usd u JOIN owned ow ON ow.order_id = u.order_id GROUP BY 1, 2"""
+
+STREAM_LOOKUP_OUTCOMES_SQL = _C + "SELECT barcode, profit, failed, attempts FROM outcomes"
+
 ORACLE_SQL: dict[str, str] = {
     name[:-4].lower(): text for name, text in dict(globals()).items()
     if name.endswith("_SQL") and not name.startswith("_") and isinstance(text, str)
