@@ -514,3 +514,11 @@ def stream_lookup_outcomes(spark: SparkSession, root: str) -> DataFrame:
     from paysplit.streaming.lookups import run_lookup_outcomes
     return run_lookup_outcomes(spark, table_path(root, "profit_responses"),
                                _stream_dir(spark, root, "lookup_outcomes"))
+
+
+def billing_extract_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Typed snapshot tables of the twelve extracts, with the rows stored per table."""
+    import hashlib
+    from paysplit.sources.ingest import ingest
+    out = out_root or f"{work_dir(spark)}/snapshots/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
+    return ingest(spark, root, out)

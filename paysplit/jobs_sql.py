@@ -16,8 +16,20 @@ fx(currency, rate) AS (VALUES
 _P0, _P1 = "TIMESTAMP '2026-02-01 00:00:00'", "TIMESTAMP '2026-03-01 00:00:00'"
 
 
-def _ctes(start: str = _P0, end: str = _P1, live: str = "deleted_at IS NULL") -> str:
-    """Shared building blocks: every step of both channels, as named subqueries."""
+_BAD_FEE_ORDERS = """SELECT order_id FROM order_attrs WHERE attr_key = 'consultationFee'
+      AND NOT COALESCE(regexp_full_match(trim(decode(attr_value)), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'), false)"""
+
+
+def _ctes(start: str = _P0, end: str = _P1, live: str = "deleted_at IS NULL", lenient: bool = False) -> str:
+    """Shared building blocks: every step of both channels, as named subqueries.
+
+    ``lenient`` leaves out direct rows that would stop a run (placeholder or
+    unresolved users, invalid consultation fees, kept rows without a customer).
+    """
+    skip_rows = (f"""
+    AND w.sales_user_id >= 0 AND w.sales_user_id IN (SELECT user_id FROM sstaff)
+    AND o.order_id NOT IN ({_BAD_FEE_ORDERS})""" if lenient else "")
+    skip_chosen = "WHERE ch.customer_id IS NOT NULL" if lenient else ""
     return f"""WITH {_FX},
 live_p AS (
   SELECT DISTINCT apply_id, charge_id, amount, created_at FROM payments
@@ -44,7 +56,7 @@ dorders AS (
   JOIN order_owner w ON w.billing_order_id = CAST(o.order_id AS VARCHAR)
   LEFT JOIN names n ON n.customer_id = o.customer_id
   WHERE o.charge_method IS NOT NULL AND o.charge_method <> 'partner' AND o.sample_id IS NOT NULL
-    AND w.sales_user_id IS NOT NULL),
+    AND w.sales_user_id IS NOT NULL{skip_rows}),
 powner AS (
   SELECT TRY_CAST(NULLIF(regexp_extract(trim(billing_order_id), '^([0-9]+)', 1), '') AS BIGINT) AS oid,
          sales_user_id FROM order_owner),
@@ -119,7 +131,8 @@ dc0 AS (
          COALESCE(ch.customer_id IN (SELECT customer_id FROM sbx), false) AS is_sandbox,
          a.revenue_payment AS p, a.revenue_refund AS r, a.comment
   FROM chosen ch JOIN adj a ON a.order_id = ch.order_id
-  LEFT JOIN sstaff s ON s.user_id = ch.sales_user_id),
+  LEFT JOIN sstaff s ON s.user_id = ch.sales_user_id
+  {skip_chosen}),
 dc1 AS (
   SELECT d.*,
     CASE WHEN sp.role_id IS NOT NULL THEN 'specific' WHEN g.role_id IS NOT NULL THEN 'general' ELSE 'none' END
@@ -653,6 +666,36 @@ FROM pay_usd u JOIN owned ow ON ow.order_id = u.order_id GROUP BY 1, 2"""
 
 STREAM_LOOKUP_OUTCOMES_SQL = _C + "SELECT barcode, profit, failed, attempts FROM outcomes"
 
+def _month_summary(year: int, month: int) -> str:
+    ny, nm = (year + 1, 1) if month == 12 else (year, month + 1)
+    start, end = f"TIMESTAMP '{year}-{month:02d}-01 00:00:00'", f"TIMESTAMP '{ny}-{nm:02d}-01 00:00:00'"
+    return (f"SELECT DATE '{year}-{month:02d}-01' AS month, * FROM ("
+            + _ctes(start, end, lenient=True) + _summary("dcomm", "droster") + ")")
+
+
+_MONTHS = [(2025, m) for m in range(9, 13)] + [(2026, m) for m in range(1, 9)]
+
+REP_COMMISSION_BY_MONTH_SQL = "\nUNION ALL\n".join(_month_summary(y, m) for y, m in _MONTHS)
+
+REP_MONTH_OVER_MONTH_SQL = f"""
+WITH bm AS ({REP_COMMISSION_BY_MONTH_SQL})
+SELECT a.month, a.new_sales_id, a.commission_final, b.commission_final AS previous_final,
+       a.commission_final - b.commission_final AS change
+FROM bm a LEFT JOIN bm b ON b.new_sales_id = a.new_sales_id AND b.month = a.month - INTERVAL 1 MONTH"""
+
+COMMISSION_RESTATEMENT_SQL = f"""
+SELECT COALESCE(t.new_sales_id, n.new_sales_id) AS new_sales_id,
+       COALESCE(t.commission_final, 0) AS final_then, COALESCE(n.commission_final, 0) AS final_now,
+       COALESCE(n.commission_final, 0) - COALESCE(t.commission_final, 0) AS delta
+FROM ({_ctes(live="deleted_at IS NULL OR deleted_at >= TIMESTAMP '2026-03-05 00:00:00'")
+       + _summary("dcomm", "droster")}) t
+FULL OUTER JOIN ({_C + _summary("dcomm", "droster")}) n ON n.new_sales_id = t.new_sales_id"""
+
+BILLING_EXTRACT_INGEST_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows FROM {t}" for t in (
+        "payments", "charges", "sales_orders", "order_owner", "order_items", "order_attrs", "concierge_fees",
+        "customers", "staff", "split_rules", "sandbox_customers", "profit_responses"))
+
 ORACLE_SQL: dict[str, str] = {
     name[:-4].lower(): text for name, text in dict(globals()).items()
     if name.endswith("_SQL") and not name.startswith("_") and isinstance(text, str)
