@@ -522,3 +522,43 @@ def billing_extract_ingest(spark: SparkSession, root: str, out_root: str | None
     from paysplit.sources.ingest import ingest
     out = out_root or f"{work_dir(spark)}/snapshots/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
     return ingest(spark, root, out)
+
+
+# --- models ---------------------------------------------------------------------------------
+
+def refund_propensity_model(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Learned chance of a later refund for every paid order, trained on orders before the period."""
+    from paysplit.operators import models
+    t, c = _tables(spark, root), _cfg(cfg)
+    features = models.order_refund_features(t.payments, t.charges, t.sales_orders, t.order_items, c)
+    return models.refund_propensity_model(features, c.period.start - dt.timedelta(days=90))
+
+
+def rep_revenue_forecast(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Learned next-month direct revenue of every selling user from their monthly history."""
+    from paysplit.operators import models
+    t, c = _tables(spark, root), _cfg(cfg)
+    revenue = payments_ops.order_revenue_exact(t.payments, t.charges, c, period=None, by_month=True)
+    direct = orders_ops.direct_orders(t.sales_orders, t.customers, t.order_owner, revenue, c, ("month",))
+    staffed = direct.join(orders_ops.sales_staff(t.staff, c).select(F.col("user_id").alias("sales_user_id")),
+                          "sales_user_id", "left_semi")
+    net = (staffed.select("month", "order_id", "sales_user_id")
+           .join(revenue.select("month", "order_id",
+                                (F.col("revenue_payment") + F.col("revenue_refund")).cast("double").alias("net")),
+                 ["month", "order_id"]))
+    return models.rep_revenue_forecast(models.monthly_rep_revenue(net))
+
+
+def lookup_failure_model(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Learned chance that a partner barcode's profit lookup fails."""
+    from paysplit.operators import models
+    t, c = _tables(spark, root), _cfg(cfg)
+    features = models.barcode_features(t.sales_orders, lookup.lookup_outcomes(t.profit_responses), c)
+    return models.lookup_failure_model(features)
+
+
+def payment_anomaly_scores(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Unsupervised anomaly score of every live payment."""
+    from paysplit.operators import models
+    t, c = _tables(spark, root), _cfg(cfg)
+    return models.payment_anomaly_scores(models.payment_features(t.payments, t.charges, t.sales_orders, c))
