@@ -16,7 +16,7 @@ decimal number with optional surrounding white space.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,37 +49,50 @@ def _present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def parse_profit(body: Column) -> Column:
-    """struct<profit: double, branch: string> for one response body."""
-    parsed = F.try_parse_json(body)
-    kind = F.schema_of_variant(parsed)
-    members = F.try_variant_get(parsed, "$", "map<string,variant>")
-    values = F.map_values(members)
-
-    numeric_values = F.filter(values, lambda x: variant_number(x).isNotNull())
+def _decide(kind: Column, number: Column, members: Column, numbers: Column, preferred: list[Column]) -> Column:
+    """The struct<profit, branch> from a parsed body's type, members and numeric member values."""
     failure = F.struct(F.lit(None).cast("double").alias("profit"), F.lit("failure").alias("branch"))
-
-    result = (
-        F.when(parsed.isNull(), failure)
-        .when(_is_numeric_type(kind),
-              F.struct(F.try_variant_get(parsed, "$", "double").alias("profit"),
-                       F.lit("number").alias("branch")))
-        .when(~kind.startswith("OBJECT"), failure)
-    )
-    # Preferred keys decide even when their value is not a number.
-    for key in PREFERRED_KEYS:
-        value = F.try_element_at(members, F.lit(key))
-        result = result.when(
-            _present(value),
-            F.struct(variant_number(value).alias("profit"), F.lit(key).alias("branch")))
-    result = (
-        result
-        .when(F.size(members) == 1,
-              F.struct(variant_number(values[0]).alias("profit"), F.lit("single").alias("branch")))
-        .when(F.size(numeric_values) == 1,
-              F.struct(variant_number(numeric_values[0]).alias("profit"),
-                       F.lit("one_numeric").alias("branch")))
-        .otherwise(failure)
-    )
+    result = F.when(kind.isNull(), failure).when(_is_numeric_type(kind), F.struct(
+        number.alias("profit"), F.lit("number").alias("branch"))).when(
+        ~kind.startswith("OBJECT"), failure)
+    for key, value in zip(PREFERRED_KEYS, preferred):
+        result = result.when(_present(value), F.struct(variant_number(value).alias("profit"),
+                                                       F.lit(key).alias("branch")))
+    readable = F.filter(numbers, lambda x: x.isNotNull())
+    result = (result
+              .when(F.size(members) == 1, F.struct(numbers[0].alias("profit"), F.lit("single").alias("branch")))
+              .when(F.size(readable) == 1, F.struct(readable[0].alias("profit"), F.lit("one_numeric").alias("branch")))
+              .otherwise(failure))
     # A decided branch whose value does not read as a number is a failure.
     return F.when(result["profit"].isNull(), failure).otherwise(result)
+
+
+def with_parsed_profit(df: DataFrame, body: str, out: str = "parsed") -> DataFrame:
+    """Adds ``out`` = struct<profit, branch> for the JSON text in column ``body``.
+
+    The body is parsed once into a VARIANT column in its own projection and all
+    rules read that column, instead of re-parsing the text in every branch.
+    """
+    staged = df.withColumn("_profit_v", F.try_parse_json(F.col(body)))
+    staged = staged.withColumns({
+        "_profit_kind": F.schema_of_variant("_profit_v"),
+        "_profit_members": F.try_variant_get("_profit_v", "$", "map<string,variant>"),
+        "_profit_number": F.try_variant_get("_profit_v", "$", "double"),
+    })
+    staged = staged.withColumn("_profit_numbers",
+                               F.transform(F.map_values("_profit_members"), variant_number))
+    preferred = [F.try_element_at(F.col("_profit_members"), F.lit(k)) for k in PREFERRED_KEYS]
+    decided = _decide(F.col("_profit_kind"), F.col("_profit_number"), F.col("_profit_members"),
+                      F.col("_profit_numbers"), preferred)
+    return staged.withColumn(out, decided).drop(
+        "_profit_v", "_profit_kind", "_profit_members", "_profit_number", "_profit_numbers")
+
+
+def parse_profit(body: Column) -> Column:
+    """struct<profit: double, branch: string> for one response body, as a single expression."""
+    parsed = F.try_parse_json(body)
+    members = F.try_variant_get(parsed, "$", "map<string,variant>")
+    numbers = F.transform(F.map_values(members), variant_number)
+    preferred = [F.try_element_at(members, F.lit(k)) for k in PREFERRED_KEYS]
+    kind = F.schema_of_variant(parsed)
+    return _decide(kind, F.try_variant_get(parsed, "$", "double"), members, numbers, preferred)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysplit.functions.profit import parse_profit
+from paysplit.functions.profit import with_parsed_profit
 
 MAX_ATTEMPTS = 5
 CACHE_SCHEMA = T.StructType([
@@ -34,19 +34,20 @@ def parse_profit_bodies(responses: DataFrame) -> DataFrame:
     """One row per distinct successful body: the profit read from it and the rule that decided."""
     bodies = (responses.filter(_is_success_status(F.col("status")))
               .select("body").distinct())
-    parsed = parse_profit(F.col("body"))
-    return bodies.select("body", parsed["profit"].alias("profit"), parsed["branch"].alias("branch"))
+    return with_parsed_profit(bodies, "body").select("body", "parsed.profit", "parsed.branch")
 
 
 def attempt_outcomes(responses: DataFrame) -> DataFrame:
     """Per attempt record: whether it decides the lookup and what it decides."""
     status = F.col("status")
-    parsed = parse_profit(F.col("body"))["profit"]
     decides = (F.when(_is_success_status(status), F.lit(True))
                .when(_is_retryable(status), F.col("attempt") >= MAX_ATTEMPTS)
                .otherwise(F.lit(True)))
-    profit = F.when(_is_success_status(status), parsed)
-    return responses.select("barcode", "attempt", decides.alias("decides"), profit.alias("profit"))
+    success = responses.select("barcode", "attempt", "status",
+                               F.when(_is_success_status(status), F.col("body")).alias("body"))
+    parsed = with_parsed_profit(success, "body")
+    profit = F.when(_is_success_status(status), F.col("parsed.profit"))
+    return parsed.select("barcode", "attempt", decides.alias("decides"), profit.alias("profit"))
 
 
 def reduce_outcomes(attempts: DataFrame) -> DataFrame:
