@@ -23,6 +23,7 @@ from paysplit.config import RunConfig
 from paysplit.functions.money import fx_rate
 from paysplit.operators.deductions import order_item_classes
 from paysplit.operators.payments import currency_code, live_payments
+from paysplit.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
 
 SEED = 7
 
@@ -170,12 +171,13 @@ def lookup_failure_model(features: DataFrame) -> DataFrame:
 # --- payment anomalies ----------------------------------------------------------------------
 
 def payment_features(payments: DataFrame, charges: DataFrame, sales_orders: DataFrame,
-                     cfg: RunConfig) -> DataFrame:
+                     cfg: RunConfig, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Per live payment (each apply_id once): amount, sign, lag after the order, currency, charge load."""
     pays = live_payments(payments).dropDuplicates(["apply_id"])
     per_charge = pays.groupBy("charge_id").agg(F.count(F.lit(1)).alias("charge_payments"))
-    ch = charges.select("charge_id", "order_id", currency_code(F.col("currency")).alias("currency"))
-    df = (pays.join(ch, "charge_id", "left").join(per_charge, "charge_id", "left")
+    ch = (charges.select("charge_id", "order_id", currency_code(F.col("currency")).alias("currency"))
+          .join(per_charge, "charge_id"))
+    df = (split_hot_join(pays, ch, "charge_id", "left", hot_rows)
           .join(sales_orders.select("order_id", "created_date"), "order_id", "left"))
     usd = (F.col("amount") * fx_rate(F.col("currency"), cfg.fx_rates)).cast("double")
     lag = F.timestamp_diff("SECOND", F.col("created_date"), F.col("created_at")) / F.lit(86400.0)

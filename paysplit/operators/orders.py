@@ -67,8 +67,11 @@ def direct_orders(sales_orders: DataFrame, customers: DataFrame, order_owner: Da
         paid = candidates.join(revenue.select(*keys, "order_id"), "order_id")
     else:
         paid = candidates.join(revenue.select("order_id"), "order_id", "left_semi")
-    owners = order_owner.filter(F.col("sales_user_id").isNotNull()).select(
-        F.col("billing_order_id").alias("_owner_key"), "sales_user_id")
+    # Only keys written in plain digits can equal an order id; junk keys (often
+    # repeated, such as '' or 'TEST') are dropped before the shuffle.
+    owners = (order_owner.filter(F.col("sales_user_id").isNotNull()
+                                 & F.col("billing_order_id").rlike(r"^[0-9]+$"))
+              .select(F.col("billing_order_id").alias("_owner_key"), "sales_user_id"))
     owned = paid.join(owners, F.col("order_id").cast("string") == F.col("_owner_key"))
     named = owned.join(_customer_names(customers), "customer_id", "left")
     return named.select(

@@ -22,6 +22,7 @@ from paysplit.functions.money import (
     USD, as_double, fx_rate, negative_part, positive_part, to_usd, zero_if_null,
 )
 from paysplit.functions.text import period_filter
+from paysplit.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
 
 CHARGE_TOTAL = T.DecimalType(30, 2)
 CHARGE_USD = T.DecimalType(38, 6)
@@ -53,12 +54,17 @@ def currency_code(currency):
     return F.lower(currency)
 
 
-def payments_usd(payments: DataFrame, charges: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Live payments of the period with order, currency, USD amount and sign parts."""
+def payments_usd(payments: DataFrame, charges: DataFrame, cfg: RunConfig,
+                 hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Live payments of the period with order, currency, USD amount and sign parts.
+
+    This is a per-payment result, so payments meet charges row by row; charges
+    holding at least ``hot_rows`` payments are joined by broadcast.
+    """
     pays = distinct_payments(live_payments(payments, cfg.period)).select(
         "apply_id", "charge_id", "amount", "created_at")
     ch = charges.select("charge_id", "order_id", currency_code(F.col("currency")).alias("currency"))
-    df = pays.join(ch, "charge_id", "left")
+    df = split_hot_join(pays, ch, "charge_id", "left", hot_rows)
     usd = to_usd(F.col("amount"), fx_rate(F.col("currency"), cfg.fx_rates))
     return df.select(
         "apply_id", "charge_id", "order_id", "currency",
