@@ -52,9 +52,9 @@ class DirectChannel:
 
     @cached_property
     def revenue(self) -> DataFrame:
-        """Exact per-order revenue of the period (decimals)."""
-        return payments.order_revenue_exact(self.t.payments, self.t.charges, self.cfg, as_of=self.as_of,
-                                            by_month=bool(self.keys))
+        """Exact per-order revenue of the period (decimals), computed once."""
+        return self._keep(payments.order_revenue_exact(self.t.payments, self.t.charges, self.cfg,
+                                                       as_of=self.as_of, by_month=bool(self.keys)))
 
     @cached_property
     def all_orders(self) -> DataFrame:
@@ -133,8 +133,8 @@ class DirectChannel:
             F.when(sandbox, F.lit(self.cfg.sandbox_comment)).otherwise(F.col("comment")).alias("comment"),
         )
         compiled = splits.compile_rules_exact(self.t.split_rules)
-        return splits.split_commission(rows, compiled, self.cfg).select(
-            *self.keys, *COMMISSION_COLUMNS, "rule_kind")
+        return self._keep(splits.split_commission(rows, compiled, self.cfg).select(
+            *self.keys, *COMMISSION_COLUMNS, "rule_kind"))
 
     @cached_property
     def commissions(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysplit.config import Period, RunConfig
-from paysplit.operators import payments, quality
+from paysplit.operators import payments
 from paysplit.plans.direct import DirectChannel
 from paysplit.plans.lookups import refresh_profit_cache
 from paysplit.plans.partner import PartnerChannel
@@ -30,11 +30,15 @@ def monthly_commission_run(tables: Tables, cfg: RunConfig, out_root: str,
     replaces exactly its own period.
     """
     spark = tables.spark
-    usd = payments.payments_usd(tables.payments, tables.charges, cfg)
     direct = DirectChannel(tables, cfg)
     partner_orders = PartnerChannel(tables, cfg).orders
-    inputs = quality.empty_inputs(spark, usd, partner_orders)
-    if inputs.filter(F.col("empty")).limit(1).count() > 0:
+    period_payments = payments.live_payments(tables.payments, cfg.period).select("apply_id").distinct()
+    counts = (period_payments.agg(F.count(F.lit(1)).alias("n")).select(F.lit("payments").alias("input"), "n")
+              .unionByName(direct.revenue.agg(F.count(F.lit(1)).alias("n"))
+                           .select(F.lit("order_ids").alias("input"), "n"))
+              .unionByName(partner_orders.agg(F.count(F.lit(1)).alias("n"))
+                           .select(F.lit("partner_orders").alias("input"), "n")))
+    if any(r["n"] == 0 for r in counts.collect()):
         return spark.createDataFrame([], RUN_SCHEMA)
 
     cache = refresh_profit_cache(tables, cfg, store, service)

@@ -83,7 +83,8 @@ class PartnerChannel:
         )
         compiled = splits.compile_rules_exact(self.t.split_rules)
         out = splits.split_commission(df, compiled, self.cfg, known=F.col("_known"))
-        return out.select(*PARTNER_COLUMNS, "_known")
+        out = out.select(*PARTNER_COLUMNS, "_known")
+        return materialize(self.t.spark, out) if self.checkpoint else out
 
     @cached_property
     def commissions(self) -> DataFrame:

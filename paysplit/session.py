@@ -53,6 +53,8 @@ def build_session(app_name: str = "paysplit", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               # Checkpointed stages are removed once no DataFrame refers to them.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)
