@@ -46,6 +46,13 @@ class ProfitCacheStore:
                 found.append(int(name[2:]))
         return sorted(found)
 
+    def _next_free(self, version: int) -> int:
+        """The first version number at or after ``version`` with no folder (a stopped write leaves one)."""
+        taken = {int(d[2:]) for d in child_dirs(self.spark, f"{self.root}/snapshots") if d.startswith("v=")}
+        while version in taken:
+            version += 1
+        return version
+
     def latest_version(self) -> int | None:
         versions = self.versions()
         return versions[-1] if versions else None
@@ -58,13 +65,13 @@ class ProfitCacheStore:
 
     def write(self, cache: DataFrame, version: int) -> DataFrame:
         path = self._snapshot_path(version)
-        cache.select("barcode", "profit", "failed").write.mode("overwrite").parquet(path)
+        cache.select("barcode", "profit", "failed").write.mode("errorifexists").parquet(path)
         return self.read(version)
 
     def seed(self, cache: DataFrame) -> DataFrame:
         """Writes the first version if the store holds none; returns the newest cache."""
         if self.latest_version() is None:
-            return self.write(cache, 0)
+            return self.write(cache, self._next_free(0))
         return self.read()
 
     def stored_answers(self, base: int) -> DataFrame:
@@ -95,7 +102,7 @@ class ProfitCacheStore:
         answered = self.stored_answers(base).join(todo, "barcode", "left_semi")
         if answered.isEmpty():
             return old
-        return self.write(merge_cache(old, answered), base + 1)
+        return self.write(merge_cache(old, answered), self._next_free(base + 1))
 
 
 def write_cache_file(cache: DataFrame, path: str) -> None:
@@ -114,7 +121,7 @@ def write_cache_file(cache: DataFrame, path: str) -> None:
 
     (cache.select("barcode", "profit", "failed")
      .mapInPandas(to_objects, "value string")
-     .write.mode("overwrite").text(path))
+     .write.mode("errorifexists").text(path))
 
 
 def load_cache_file(spark: SparkSession, path: str) -> DataFrame:

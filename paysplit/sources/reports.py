@@ -23,4 +23,4 @@ def write_csv(report: DataFrame, path: str, na_columns: tuple[str, ...] = ()) ->
     df = report
     for c in na_columns:
         df = df.withColumn(c, F.coalesce(F.col(c).cast("string"), F.lit("NA")))
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)

@@ -79,3 +79,10 @@ def test_fetching_service_retries_server_errors(spark):
     outcomes = {r["barcode"]: r for r in lookup_outcomes(service.attempts(barcodes)).collect()}
     assert outcomes["A1"]["profit"] == 12 and outcomes["A1"]["attempts"] == 3
     assert outcomes["gone"]["failed"] and outcomes["gone"]["attempts"] == 1
+
+
+def test_stopped_snapshot_write_is_skipped(spark, tmp_path):
+    store = ProfitCacheStore(spark, str(tmp_path / "cache"))
+    (tmp_path / "cache" / "snapshots" / "v=0").mkdir(parents=True)   # a write stopped before committing
+    seeded = store.seed(spark.createDataFrame([("B1", 1.0, False)], "barcode string, profit double, failed boolean"))
+    assert store.versions() == [1] and seeded.count() == 1

@@ -4,6 +4,7 @@ import pytest
 
 from paysplit.functions.profit import parse_profit
 
+# Bodies made up for the test, one per shape the service is known to return.
 CASES = [
     ("12.5", 12.5, "number"),
     ('{"profit": 1, "data": "2"}', 2.0, "data"),
