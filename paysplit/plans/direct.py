@@ -38,11 +38,14 @@ class DirectChannel:
     """
 
     def __init__(self, tables: Tables, cfg: RunConfig, strict: bool = True,
-                 checkpoint: bool = True, as_of=None, by_month: bool = False):
+                 checkpoint: bool = True, as_of=None, by_month: bool = False,
+                 reuse_commissions: bool = False):
         self.t = tables
         self.cfg = cfg
         self.strict = strict
         self.checkpoint = checkpoint
+        # Set when several outputs read the commission rows (details and summary of one run).
+        self.reuse_commissions = reuse_commissions
         self.as_of = as_of
         # With by_month, each calendar month of the period is its own period, keyed by ``month``.
         self.keys: tuple[str, ...] = ("month",) if by_month else ()
@@ -133,8 +136,8 @@ class DirectChannel:
             F.when(sandbox, F.lit(self.cfg.sandbox_comment)).otherwise(F.col("comment")).alias("comment"),
         )
         compiled = splits.compile_rules_exact(self.t.split_rules)
-        return self._keep(splits.split_commission(rows, compiled, self.cfg).select(
-            *self.keys, *COMMISSION_COLUMNS, "rule_kind"))
+        out = splits.split_commission(rows, compiled, self.cfg).select(*self.keys, *COMMISSION_COLUMNS, "rule_kind")
+        return self._keep(out) if self.reuse_commissions else out
 
     @cached_property
     def commissions(self) -> DataFrame:

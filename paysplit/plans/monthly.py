@@ -30,7 +30,7 @@ def monthly_commission_run(tables: Tables, cfg: RunConfig, out_root: str,
     replaces exactly its own period.
     """
     spark = tables.spark
-    direct = DirectChannel(tables, cfg)
+    direct = DirectChannel(tables, cfg, reuse_commissions=True)
     partner_orders = PartnerChannel(tables, cfg).orders
     period_payments = payments.live_payments(tables.payments, cfg.period).select("apply_id").distinct()
     counts = (period_payments.agg(F.count(F.lit(1)).alias("n")).select(F.lit("payments").alias("input"), "n")
@@ -42,7 +42,7 @@ def monthly_commission_run(tables: Tables, cfg: RunConfig, out_root: str,
         return spark.createDataFrame([], RUN_SCHEMA)
 
     cache = refresh_profit_cache(tables, cfg, store, service)
-    partner = PartnerChannel(tables, cfg, cache)
+    partner = PartnerChannel(tables, cfg, cache, reuse_commissions=True)
     partner.orders = partner_orders
     direct.validate()
     partner.validate()

@@ -31,11 +31,13 @@ class PartnerChannel:
     """The partner channel of one period, over a given profit cache."""
 
     def __init__(self, tables: Tables, cfg: RunConfig, cache: DataFrame | None = None,
-                 checkpoint: bool = True):
+                 checkpoint: bool = True, reuse_commissions: bool = False):
         self.t = tables
         self.cfg = cfg
         self._cache = cache
         self.checkpoint = checkpoint
+        # Set when several outputs read the commission rows (details and summary of one run).
+        self.reuse_commissions = reuse_commissions
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -84,7 +86,7 @@ class PartnerChannel:
         compiled = splits.compile_rules_exact(self.t.split_rules)
         out = splits.split_commission(df, compiled, self.cfg, known=F.col("_known"))
         out = out.select(*PARTNER_COLUMNS, "_known")
-        return materialize(self.t.spark, out) if self.checkpoint else out
+        return materialize(self.t.spark, out) if self.checkpoint and self.reuse_commissions else out
 
     @cached_property
     def commissions(self) -> DataFrame:

@@ -55,6 +55,9 @@ def build_session(app_name: str = "paysplit", master: str | None = None,
                .config("spark.sql.session.timeZone", "UTC")
                # Checkpointed stages are removed once no DataFrame refers to them.
                .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+               # Stream deduplication state grows with the ids seen; keep it on disk.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)
