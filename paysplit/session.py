@@ -41,12 +41,16 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def build_session(app_name: str = "paysplit", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  max_partition_bytes: str | None = None) -> SparkSession:
     """A session with the settings these jobs are planned for.
 
     Adaptive execution coalesces small shuffle partitions, splits skewed join
     partitions (one charge or one rep can hold a large share of rows) and turns
-    joins against small runtime results into broadcasts.
+    joins against small runtime results into broadcasts.  For very large
+    inputs set ``shuffle_partitions`` high (adaptive execution coalesces the
+    small ones) and ``max_partition_bytes`` (such as "256m") so scan tasks fit
+    executor memory.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
@@ -63,4 +67,6 @@ def build_session(app_name: str = "paysplit", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
     return builder.getOrCreate()
