@@ -9,6 +9,7 @@ session without that setting gets a private temporary folder.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,13 +32,18 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the shared checkpoint folder and cuts its lineage.
+    """Computes ``df`` once into a Parquet table in the shared folder and reads it back.
 
-    Reliable checkpoints survive the loss of the executors that computed them,
-    unlike cached or locally checkpointed blocks.
+    The written table survives the loss of the executors that computed it
+    (unlike cached or locally checkpointed blocks), cuts the lineage, is
+    computed by a single job (an eager RDD checkpoint computes its input twice)
+    and gives the planner real sizes for choosing join strategies.  Tables go
+    to ``<spark.checkpoint.dir>/stages/``, a scratch area that can be cleared
+    between runs.
     """
-    work_dir(spark)
-    return df.checkpoint(eager=True)
+    path = f"{work_dir(spark)}/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def build_session(app_name: str = "paysplit", master: str | None = None,
