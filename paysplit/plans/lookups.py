@@ -24,9 +24,13 @@ def earlier_partner_barcodes(tables: Tables, cfg: RunConfig) -> DataFrame:
 
 
 def replayed_cache_before(tables: Tables, cfg: RunConfig) -> DataFrame:
-    """The cache as it stood at the period start, rebuilt from the recorded lookup answers."""
-    outcomes = lookup.lookup_outcomes(tables.profit_responses)
-    return lookup.answer_from_outcomes(earlier_partner_barcodes(tables, cfg), outcomes)
+    """The cache as it stood at the period start, rebuilt from the recorded lookup answers.
+
+    Only the responses of those barcodes are parsed.
+    """
+    barcodes = earlier_partner_barcodes(tables, cfg)
+    responses = tables.profit_responses.join(barcodes, "barcode", "left_semi")
+    return lookup.answer_from_outcomes(barcodes, lookup.lookup_outcomes(responses))
 
 
 def default_store(tables: Tables, cfg: RunConfig) -> ProfitCacheStore:
