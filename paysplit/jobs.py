@@ -379,7 +379,7 @@ def empty_inputs(spark: SparkSession, root: str, cfg: RunConfig | None = None) -
     """Row counts of the inputs whose emptiness ends a run early."""
     t, c = _tables(spark, root), _cfg(cfg)
     usd = payments_ops.payments_usd(t.payments, t.charges, c)
-    return quality.empty_inputs(spark, usd, _partner_orders_of(t, c))
+    return quality.empty_inputs(usd, _partner_orders_of(t, c))
 
 
 def offender_sample(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:

@@ -123,7 +123,7 @@ def require_none(problems: dict[str, DataFrame], shown: int = 50) -> None:
             raise ValidationError(name, [tuple(r[c] for c in OFFENDER_COLUMNS) for r in rows], total)
 
 
-def empty_inputs(spark, payments_usd: DataFrame, partner: DataFrame) -> DataFrame:
+def empty_inputs(payments_usd: DataFrame, partner: DataFrame) -> DataFrame:
     """Row counts of the inputs whose emptiness ends a run early."""
     counts = (payments_usd.agg(F.count(F.lit(1)).alias("payments"),
                                F.count_distinct("order_id").alias("order_ids")))
