@@ -134,6 +134,8 @@ def customer_revenue_top(revenue: DataFrame, direct_candidates: DataFrame, custo
                     .agg(F.sum(net).alias("net"), F.count(F.lit(1)).alias("orders")))
     top = per_customer.orderBy(F.col("net").desc(), F.col("customer_id").asc()).limit(k)
     names = customers.select("customer_id", customer_name(F.col("first_name"), F.col("last_name")).alias("name"))
+    # The limit above keeps k rows (each task keeps its own top k first), so ranking them in one
+    # window partition stays bounded by k.
     ranked = top.withColumn("rank", F.row_number().over(
         Window.partitionBy(F.lit(1)).orderBy(F.col("net").desc(), F.col("customer_id").asc())))
     return (ranked.join(names, "customer_id", "left")

@@ -161,13 +161,21 @@ def barcode_features(sales_orders: DataFrame, outcomes: DataFrame, cfg: RunConfi
         F.col("failed").cast("double").alias("label"))
 
 
-def lookup_failure_model(features: DataFrame) -> DataFrame:
-    """Scores every barcode's chance that its profit lookup fails."""
-    model = _classifier("shape", ["length", "orders", "customers", "month"]).fit(features)
+def fit_lookup_failure(train: DataFrame):
+    """The fitted lookup-failure classifier (a Spark ML pipeline model)."""
+    return _classifier("shape", ["length", "orders", "customers", "month"]).fit(train)
+
+
+def score_lookup_failure(model, features: DataFrame) -> DataFrame:
     return model.transform(features).select("barcode", _probability().alias("failure_score"),
                                             (F.col("label") > 0).alias("failed"))
 
 
+def lookup_failure_model(features: DataFrame) -> DataFrame:
+    """Scores every barcode's chance that its profit lookup fails, learned from all looked-up barcodes."""
+    return score_lookup_failure(fit_lookup_failure(features), features)
+
+
 # --- payment anomalies ----------------------------------------------------------------------
 
 def payment_features(payments: DataFrame, charges: DataFrame, sales_orders: DataFrame,

@@ -51,3 +51,16 @@ def test_planted_anomaly_scores_highest(spark):
                           "sign double, lag_days double, log_charge_load double")
     top = models.payment_anomaly_scores(features, clusters=3).orderBy(F.col("anomaly_score").desc()).first()
     assert top["apply_id"] == 9999 or top["anomaly_score"] >= 1.0
+
+
+def test_lookup_failure_model_beats_base_rate_on_held_out_barcodes(spark, sf001):
+    from paysplit.config import RunConfig
+    from paysplit.operators.lookup import lookup_outcomes
+    from paysplit.sources.tables import Tables
+    t = Tables(spark, sf001)
+    features = models.barcode_features(t.sales_orders, lookup_outcomes(t.profit_responses), RunConfig())
+    train, test = features.randomSplit([0.7, 0.3], seed=11)
+    scored = models.score_lookup_failure(models.fit_lookup_failure(train), test).collect()
+    base = train.agg(F.avg("label")).first()[0]
+    baseline = [{"failure_score": base, "failed": r["failed"]} for r in scored]
+    assert _log_loss(scored, "failure_score", "failed") <= _log_loss(baseline, "failure_score", "failed") + 0.02

@@ -47,3 +47,12 @@ def test_fee_violations_find_bad_values(spark, odd):
     for r in rows:
         text = (r["value_text"] or "").strip()
         assert text == "" or not text.replace(".", "", 1).lstrip("+-").isdigit()
+
+
+def test_missing_samples_against_brute_force(spark, sf001):
+    direct = jobs.direct_orders(spark, sf001).select("order_id", "sample_id").distinct().collect()
+    samples = sorted({r["sample_id"] for r in direct})
+    dropped = set(samples[::7])                                  # a registry with planted gaps
+    registry = spark.createDataFrame([(s,) for s in samples if s not in dropped], "sample_id long")
+    got = {(r["order_id"], r["sample_id"]) for r in jobs.missing_samples(spark, sf001, samples=registry).collect()}
+    assert got == {(r["order_id"], r["sample_id"]) for r in direct if r["sample_id"] in dropped}
