@@ -37,12 +37,10 @@ def missing_owner(partner: DataFrame) -> DataFrame:
             .select("order_id", "barcode", "customer_id", "created_date").dropDuplicates(["order_id"]))
 
 
-def _tagged(direct: DataFrame | None, partner: DataFrame | None) -> DataFrame:
-    parts = []
-    if direct is not None:
-        parts.append(direct.select(F.lit("direct").alias("channel"), "order_id", "sales_user_id"))
-    if partner is not None:
-        parts.append(partner.select(F.lit("partner").alias("channel"), "order_id", "sales_user_id"))
+def _tagged(direct: DataFrame | None, partner: DataFrame | None, *extra: str) -> DataFrame:
+    """Rows of both channels as (channel, order_id, sales_user_id, *extra)."""
+    parts = [rows.select(F.lit(channel).alias("channel"), "order_id", "sales_user_id", *extra)
+             for channel, rows in (("direct", direct), ("partner", partner)) if rows is not None]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -63,22 +61,9 @@ def unresolved_role_rows(direct: DataFrame | None, partner: DataFrame | None, st
 
 
 def missing_customer_rows(direct_chosen: DataFrame | None, partner_known: DataFrame | None) -> DataFrame:
-    return _tagged_with_customer(direct_chosen, partner_known).filter(F.col("customer_id").isNull()) \
-        .select(*OFFENDER_COLUMNS)
-
-
-def _tagged_with_customer(direct: DataFrame | None, partner: DataFrame | None) -> DataFrame:
-    parts = []
-    if direct is not None:
-        parts.append(direct.select(F.lit("direct").alias("channel"), "order_id", "sales_user_id",
-                                   "customer_id"))
-    if partner is not None:
-        parts.append(partner.select(F.lit("partner").alias("channel"), "order_id", "sales_user_id",
-                                    "customer_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Commission rows without the customer their split rules need."""
+    return (_tagged(direct_chosen, partner_known, "customer_id")
+            .filter(F.col("customer_id").isNull()).select(*OFFENDER_COLUMNS))
 
 
 def offender_sample(problems: dict[str, DataFrame], shown: int = 50) -> DataFrame:
