@@ -56,18 +56,24 @@ def reduce_outcomes(attempts: DataFrame) -> DataFrame:
     Minimum and maximum ignore verbatim copies of an attempt and combine
     map-side, so the reduction also works incrementally on a stream.
     """
-    first = F.min(F.when(F.col("decides"), F.struct("attempt", "profit")))
-    agg = attempts.groupBy("barcode").agg(first.alias("_first"), F.max("attempt").alias("_last"))
-    return finish_outcomes(agg)
+    return finish_outcomes(attempts.groupBy("barcode").agg(*outcome_aggregates()))
+
+
+def outcome_aggregates() -> list:
+    """First deciding attempt, its profit and the last attempt; all hash-aggregatable."""
+    deciding = F.when(F.col("decides"), F.col("attempt"))
+    return [F.min(deciding).alias("_first_attempt"),
+            F.min_by("profit", deciding).alias("_first_profit"),
+            F.max("attempt").alias("_last")]
 
 
 def finish_outcomes(agg: DataFrame) -> DataFrame:
-    profit = F.col("_first.profit")
+    profit = F.when(F.col("_first_attempt").isNotNull(), F.col("_first_profit"))
     return agg.select(
         "barcode",
         profit.alias("profit"),
         profit.isNull().alias("failed"),
-        F.coalesce(F.col("_first.attempt"), F.col("_last")).cast("int").alias("attempts"),
+        F.coalesce(F.col("_first_attempt"), F.col("_last")).cast("int").alias("attempts"),
     )
 
 

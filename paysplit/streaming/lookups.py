@@ -8,9 +8,8 @@ runs as an ordinary streaming aggregation in update mode.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from paysplit.operators.lookup import attempt_outcomes, finish_outcomes
+from paysplit.operators.lookup import attempt_outcomes, finish_outcomes, outcome_aggregates
 from paysplit.sources.tables import SCHEMAS
 from paysplit.streaming.sinks import latest_versions, run_available, stream_source, versioned_writer
 
@@ -23,9 +22,7 @@ def read_response_stream(spark: SparkSession, path: str, files_per_batch: int |
 
 
 def lookup_state_stream(responses: DataFrame) -> DataFrame:
-    attempts = attempt_outcomes(responses)
-    first = F.min(F.when(F.col("decides"), F.struct("attempt", "profit")))
-    return attempts.groupBy("barcode").agg(first.alias("_first"), F.max("attempt").alias("_last"))
+    return attempt_outcomes(responses).groupBy("barcode").agg(*outcome_aggregates())
 
 
 def run_lookup_outcomes(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
