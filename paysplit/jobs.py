@@ -342,6 +342,13 @@ def senior_inflow_ranking(spark: SparkSession, root: str, cfg: RunConfig | None
     return analytics.senior_inflow_ranking(direct, partner)
 
 
+def share_flows(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Commission shares moving between roles in the period, per channel."""
+    direct = _validated_direct(spark, root, cfg).commissions_exact
+    partner = _partner_channel(spark, root, cfg).commissions_exact
+    return analytics.share_flows(direct, partner)
+
+
 # --- quality checks -------------------------------------------------------------------------
 
 def missing_owner(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:

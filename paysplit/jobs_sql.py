@@ -590,6 +590,18 @@ SELECT channel, senior_sales_id, CAST(amount AS DOUBLE) AS amount, orders,
        CAST(row_number() OVER (PARTITION BY channel ORDER BY amount DESC, senior_sales_id) AS INTEGER) AS rank
 FROM g"""
 
+SHARE_FLOWS_SQL = _C + """
+, flows AS (
+  SELECT 'direct' AS channel, sales_role_id AS from_role, senior_sales_id AS to_role,
+         commission_paid_to_senior AS amount FROM dcomm
+  UNION ALL SELECT 'direct', sales_role_id, 0, commission_paid_total - commission_paid_to_senior FROM dcomm
+  UNION ALL SELECT 'partner', sales_role_id, senior_sales_id, commission_paid_to_senior FROM pcomm
+  WHERE revenue_payment IS NOT NULL
+  UNION ALL SELECT 'partner', sales_role_id, 0, commission_paid_total - commission_paid_to_senior FROM pcomm
+  WHERE revenue_payment IS NOT NULL)
+SELECT channel, from_role, to_role, CAST(SUM(amount) AS DOUBLE) AS amount, COUNT(*) AS orders FROM flows
+WHERE to_role IS NOT NULL AND amount <> 0 GROUP BY 1, 2, 3"""
+
 CLAWBACK_ORDERS_SQL = _C + """
 SELECT sales_user_id, COUNT(*) AS clawback_orders, CAST(SUM(commission_from_revenue) AS DOUBLE) AS clawback_base,
        CAST(SUM(commission_from_revenue - commission_paid_total) AS DOUBLE) AS clawback_final

@@ -231,3 +231,26 @@ def payment_lag_by_method(payments: DataFrame, charges: DataFrame, sales_orders:
             .select(stats["charge_method"], "orders", "mean_lag_days",
                     ((F.col("lag") - F.lit(_LAG_OFFSET)) / F.lit(MICROS_PER_DAY)).alias("median_lag_days"),
                     (F.col("_max") / F.lit(MICROS_PER_DAY)).alias("max_lag_days")))
+
+
+def share_flows(direct: DataFrame, partner: DataFrame) -> DataFrame:
+    """Commission shares moving from each giving role to each recipient role, per channel.
+
+    The part paid to the senior goes to ``senior_sales_id``; the rest of the
+    shares given away (rules naming recipient 0) goes to role 0.  Partner rows
+    count when their revenue is known.  Rows moving nothing are left out.
+    """
+    def parts(rows: DataFrame, channel: str) -> DataFrame:
+        return rows.select(F.lit(channel).alias("channel"), F.col("sales_role_id").alias("from_role"), F.explode(
+            F.array(
+                F.struct(F.col("senior_sales_id").alias("to_role"),
+                         F.col("commission_paid_to_senior").alias("amount")),
+                F.struct(F.lit(0).cast("bigint").alias("to_role"),
+                         (F.col("commission_paid_total") - F.col("commission_paid_to_senior")).alias("amount")),
+            )).alias("p")).select("channel", "from_role", "p.*")
+
+    known_partner = partner.filter(F.col("revenue_payment").isNotNull())
+    flows = parts(direct, "direct").unionByName(parts(known_partner, "partner"))
+    return (flows.filter(F.col("to_role").isNotNull() & (F.col("amount") != 0))
+            .groupBy("channel", "from_role", "to_role")
+            .agg(as_double(F.sum("amount")).alias("amount"), F.count(F.lit(1)).alias("orders")))
