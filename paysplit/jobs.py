@@ -425,6 +425,11 @@ def rep_commission_by_month(spark: SparkSession, root: str, cfg: RunConfig | Non
     return monthly.rep_commission_by_month(_tables(spark, root), _cfg(cfg))
 
 
+def partner_commission_by_month(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Partner summary for every month of the data; unresolvable rows left out."""
+    return monthly.partner_commission_by_month(_tables(spark, root), _cfg(cfg))
+
+
 def rep_month_over_month(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
     """Month-over-month change of each rep's final direct commission."""
     return monthly.rep_month_over_month(rep_commission_by_month(spark, root, cfg))

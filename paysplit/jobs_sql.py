@@ -20,7 +20,8 @@ _BAD_FEE_ORDERS = """SELECT order_id FROM order_attrs WHERE attr_key = 'consulta
       AND NOT COALESCE(regexp_full_match(trim(decode(attr_value)), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'), false)"""
 
 
-def _ctes(start: str = _P0, end: str = _P1, live: str = "deleted_at IS NULL", lenient: bool = False) -> str:
+def _ctes(start: str = _P0, end: str = _P1, live: str = "deleted_at IS NULL", lenient: bool = False,
+          lenient_partner: bool = False) -> str:
     """Shared building blocks: every step of both channels, as named subqueries.
 
     ``lenient`` leaves out direct rows that would stop a run (placeholder or
@@ -30,6 +31,10 @@ def _ctes(start: str = _P0, end: str = _P1, live: str = "deleted_at IS NULL", le
     AND w.sales_user_id >= 0 AND w.sales_user_id IN (SELECT user_id FROM sstaff)
     AND o.order_id NOT IN ({_BAD_FEE_ORDERS})""" if lenient else "")
     skip_chosen = "WHERE ch.customer_id IS NOT NULL" if lenient else ""
+    skip_partner_rows = ("""
+    AND w.sales_user_id IS NOT NULL AND w.sales_user_id >= 0 AND s.role_id IS NOT NULL"""
+                         if lenient_partner else "")
+    skip_partner_known = "WHERE d.customer_id IS NOT NULL OR d.profit IS NULL" if lenient_partner else ""
     return f"""WITH {_FX},
 live_p AS (
   SELECT DISTINCT apply_id, charge_id, amount, created_at FROM payments
@@ -67,7 +72,7 @@ porders AS (
   LEFT JOIN sstaff s ON s.user_id = w.sales_user_id
   LEFT JOIN names n ON n.customer_id = o.customer_id
   WHERE o.charge_method = 'partner' AND o.created_date >= {start} AND o.created_date < {end}
-    AND COALESCE(o.note, '') <> 'redraw' AND o.sample_id IS NOT NULL),
+    AND COALESCE(o.note, '') <> 'redraw' AND o.sample_id IS NOT NULL{skip_partner_rows}),
 sample_counts AS (SELECT sample_id, COUNT(DISTINCT order_id) AS orders_in_sample FROM dorders GROUP BY sample_id),
 chosen AS (
   SELECT d.*, sc.orders_in_sample FROM (
@@ -256,7 +261,8 @@ pc1 AS (
     CAST(CAST(profit AS DECIMAL(24,6)) * 0.04 AS DECIMAL(22,8)) AS base
   FROM pprofit d
   LEFT JOIN rules sp ON sp.role_id = d.sales_role_id AND sp.customer_id = d.customer_id
-  LEFT JOIN rules g ON g.role_id = d.sales_role_id AND g.customer_id IS NULL),
+  LEFT JOIN rules g ON g.role_id = d.sales_role_id AND g.customer_id IS NULL
+  {skip_partner_known}),
 pcomm AS (
   SELECT order_id, sample_id, customer_id, patient_id, created_date, customer_name, barcode, sales_user_id,
     sales_role_id, is_sandbox, api_failed,
@@ -689,6 +695,18 @@ _MONTHS = [(2025, m) for m in range(9, 13)] + [(2026, m) for m in range(1, 9)]
 
 REP_COMMISSION_BY_MONTH_SQL = "\nUNION ALL\n".join(_month_summary(y, m) for y, m in _MONTHS)
 
+def _partner_month_summary(year: int, month: int) -> str:
+    ny, nm = (year + 1, 1) if month == 12 else (year, month + 1)
+    start, end = f"TIMESTAMP '{year}-{month:02d}-01 00:00:00'", f"TIMESTAMP '{ny}-{nm:02d}-01 00:00:00'"
+    body = (_ctes(start, end, lenient=True, lenient_partner=True)
+            + """
+, pcounted AS (SELECT * FROM pcomm WHERE NOT api_failed AND revenue_payment IS NOT NULL)"""
+            + _summary("pcounted", "proster"))
+    return f"SELECT DATE '{year}-{month:02d}-01' AS month, * FROM ({body})"
+
+
+PARTNER_COMMISSION_BY_MONTH_SQL = "\nUNION ALL\n".join(_partner_month_summary(y, m) for y, m in _MONTHS)
+
 REP_MONTH_OVER_MONTH_SQL = f"""
 WITH bm AS ({REP_COMMISSION_BY_MONTH_SQL})
 SELECT a.month, a.new_sales_id, a.commission_final, b.commission_final AS previous_final,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysplit.config import Period, RunConfig
-from paysplit.operators import payments
+from paysplit.operators import lookup, payments
 from paysplit.plans.direct import DirectChannel
 from paysplit.plans.lookups import refresh_profit_cache
 from paysplit.plans.partner import PartnerChannel
@@ -74,6 +74,24 @@ def rep_commission_by_month(tables: Tables, cfg: RunConfig, first: dt.date = dt.
     return channel.summary()
 
 
+def partner_commission_by_month(tables: Tables, cfg: RunConfig, first: dt.date = dt.date(2025, 9, 1),
+                                last: dt.date = dt.date(2026, 8, 1)) -> DataFrame:
+    """Partner summary of every month, rows that would stop a run left out, in one month-keyed plan.
+
+    Every barcode's cache entry is its recorded lookup outcome (failed when
+    empty or never answered), which is what a refreshed cache holds for it in
+    any month.  The roster of a month joins that month's partner and direct reps.
+    """
+    end = Period.month(last.year, last.month).end
+    window = cfg.with_period(Period(dt.datetime(first.year, first.month, 1), end))
+    outcomes = lookup.lookup_outcomes(tables.profit_responses)
+    partner = PartnerChannel(tables, window, strict=False, by_month=True)
+    cache = lookup.answer_from_outcomes(lookup.partner_barcodes(partner.orders), outcomes)
+    partner._cache = cache
+    direct = DirectChannel(tables, window, strict=False, by_month=True)
+    return partner.summary(direct.orders)
+
+
 def rep_month_over_month(by_month: DataFrame) -> DataFrame:
     """Each rep's final commission against the same rep's previous calendar month."""
     prev = by_month.select(F.add_months(F.col("month"), 1).alias("month"), "new_sales_id",

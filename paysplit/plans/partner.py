@@ -31,18 +31,28 @@ class PartnerChannel:
     """The partner channel of one period, over a given profit cache."""
 
     def __init__(self, tables: Tables, cfg: RunConfig, cache: DataFrame | None = None,
-                 checkpoint: bool = True, reuse_commissions: bool = False):
+                 checkpoint: bool = True, reuse_commissions: bool = False,
+                 strict: bool = True, by_month: bool = False):
         self.t = tables
         self.cfg = cfg
         self._cache = cache
         self.checkpoint = checkpoint
         # Set when several outputs read the commission rows (details and summary of one run).
         self.reuse_commissions = reuse_commissions
+        # Without strict, rows that would stop a run are left out instead.
+        self.strict = strict
+        # With by_month, each calendar month of the period is its own period, keyed by ``month``.
+        self.keys: tuple[str, ...] = ("month",) if by_month else ()
 
     @cached_property
     def orders(self) -> DataFrame:
         df = orders.partner_orders(self.t.sales_orders, self.t.customers, self.t.order_owner,
                                    self.t.staff, self.cfg)
+        if self.keys:
+            df = df.withColumn("month", F.trunc("created_date", "month"))
+        if not self.strict:
+            df = df.filter(F.col("sales_user_id").isNotNull() & (F.col("sales_user_id") >= 0)
+                           & F.col("sales_role_id").isNotNull())
         return materialize(self.t.spark, df) if self.checkpoint else df
 
     @property
@@ -71,7 +81,10 @@ class PartnerChannel:
 
     @cached_property
     def commissions_exact(self) -> DataFrame:
-        df = orders.flag_sandbox(self.with_profit, orders.sandbox_ids(self.t.sandbox_customers))
+        rows = self.with_profit
+        if not self.strict:
+            rows = rows.filter(F.col("customer_id").isNotNull() | F.col("profit").isNull())
+        df = orders.flag_sandbox(rows, orders.sandbox_ids(self.t.sandbox_customers))
         profit = F.col("profit").cast(REVENUE)
         sandbox = F.col("is_sandbox")
         df = df.select(
@@ -85,19 +98,19 @@ class PartnerChannel:
         )
         compiled = splits.compile_rules_exact(self.t.split_rules)
         out = splits.split_commission(df, compiled, self.cfg, known=F.col("_known"))
-        out = out.select(*PARTNER_COLUMNS, "_known")
+        out = out.select(*self.keys, *PARTNER_COLUMNS, "_known")
         return materialize(self.t.spark, out) if self.checkpoint and self.reuse_commissions else out
 
     @cached_property
     def commissions(self) -> DataFrame:
         df = self.commissions_exact
-        return df.select(*[as_double(F.col(c)).alias(c) if c in MONEY_COLUMNS else F.col(c)
-                           for c in PARTNER_COLUMNS])
+        return df.select(*self.keys, *[as_double(F.col(c)).alias(c) if c in MONEY_COLUMNS else F.col(c)
+                                       for c in PARTNER_COLUMNS])
 
     def roster(self, direct_orders: DataFrame) -> DataFrame:
-        users = self.orders.select("sales_user_id").unionByName(
-            direct_orders.select("sales_user_id")).distinct()
-        return orders.channel_roster(users, self.t.staff, self.cfg, "partner")
+        users = self.orders.select(*self.keys, "sales_user_id").unionByName(
+            direct_orders.select(*self.keys, "sales_user_id")).distinct()
+        return orders.channel_roster(users, self.t.staff, self.cfg, "partner", self.keys)
 
     def details(self) -> DataFrame:
         return reports.detail_report(self.commissions_exact, with_failures=True)
@@ -105,4 +118,4 @@ class PartnerChannel:
     def summary(self, direct_orders: DataFrame) -> DataFrame:
         counted = self.commissions_exact.filter(~F.col("api_failed") & F.col("_known"))
         seniors = splits.senior_of_role(self.t.staff, self.t.split_rules, self.cfg)
-        return reports.summary_report(counted, self.roster(direct_orders), seniors, self.cfg)
+        return reports.summary_report(counted, self.roster(direct_orders), seniors, self.cfg, self.keys)
