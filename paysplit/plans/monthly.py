@@ -43,7 +43,7 @@ def monthly_commission_run(tables: Tables, cfg: RunConfig, out_root: str,
 
     cache = refresh_profit_cache(tables, cfg, store, service)
     partner = PartnerChannel(tables, cfg, cache, reuse_commissions=True)
-    partner.orders = partner_orders
+    partner.orders = partner_orders  # the orders already computed for the input counts
     direct.validate()
     partner.validate()
 
@@ -87,7 +87,7 @@ def partner_commission_by_month(tables: Tables, cfg: RunConfig, first: dt.date =
     outcomes = lookup.lookup_outcomes(tables.profit_responses)
     partner = PartnerChannel(tables, window, strict=False, by_month=True)
     cache = lookup.answer_from_outcomes(lookup.partner_barcodes(partner.orders), outcomes)
-    partner._cache = cache
+    partner.cache = cache
     direct = DirectChannel(tables, window, strict=False, by_month=True)
     return partner.summary(direct.orders)
 

@@ -61,6 +61,11 @@ class PartnerChannel:
             raise RuntimeError("the partner channel needs a refreshed profit cache")
         return self._cache
 
+    @cache.setter
+    def cache(self, cache: DataFrame) -> None:
+        """Attaches the profit cache (for caches derived from this channel's own orders)."""
+        self._cache = cache
+
     @cached_property
     def with_profit(self) -> DataFrame:
         return lookup.partner_revenue(self.orders, self.cache)
