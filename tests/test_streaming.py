@@ -53,3 +53,20 @@ def test_lookup_outcomes_from_out_of_order_stream(spark, sf001, tmp_path):
 
 def test_stream_jobs_on_extract_folder(spark, sf001):
     assert jobs.stream_lookup_outcomes(spark, sf001).count() > 0
+
+
+def test_dedup_with_horizon_keeps_each_id_once(spark, sf001, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    payments = read_table(spark, sf001, "payments")
+    payments.orderBy("created_at").repartition(4, "apply_id").write.mode("append").parquet(source)
+    feed = run_payment_dedup(spark, source, out, horizon="400 days")
+    assert feed.count() == feed.select("apply_id").distinct().count() == \
+        payments.select("apply_id").distinct().count()
+
+
+def test_order_revenue_with_horizon_matches_batch(spark, sf001, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    read_table(spark, sf001, "payments").write.mode("append").parquet(source)
+    result = run_order_revenue(spark, source, read_table(spark, sf001, "charges"), RunConfig(), out,
+                               horizon="400 days")
+    assert compare(result, sf001, STREAM_ORDER_REVENUE_SQL) == []
