@@ -487,9 +487,15 @@ def approx_frequent_charges(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streams --------------------------------------------------------------------------------
 
+# Layout version of the stream state and sinks; a new version starts from new folders, since a
+# checkpoint written with another layout cannot be resumed.
+STREAM_STATE_VERSION = 2
+
+
 def _stream_dir(spark: SparkSession, root: str, name: str) -> str:
+    """The checkpoint and sink folder of one stream job over one input folder (resumable)."""
     import hashlib
-    key = hashlib.sha1(root.encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{root}|{STREAM_STATE_VERSION}".encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/streams/{name}/{key}"
 
 

@@ -33,9 +33,14 @@ def replayed_cache_before(tables: Tables, cfg: RunConfig) -> DataFrame:
     return lookup.answer_from_outcomes(barcodes, lookup.lookup_outcomes(responses))
 
 
+# Layout version of the default cache store; a new version starts a new store.
+CACHE_STORE_VERSION = 2
+
+
 def default_store(tables: Tables, cfg: RunConfig) -> ProfitCacheStore:
     """A cache store in the shared work folder, one per input folder and period start."""
-    key = hashlib.sha1(f"{tables.root}|{cfg.period.start.isoformat()}".encode()).hexdigest()[:16]
+    ident = f"{tables.root}|{cfg.period.start.isoformat()}|{CACHE_STORE_VERSION}"
+    key = hashlib.sha1(ident.encode()).hexdigest()[:16]
     return ProfitCacheStore(tables.spark, f"{work_dir(tables.spark)}/profit_cache/{key}")
 
 
