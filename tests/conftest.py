@@ -26,7 +26,6 @@ def odd(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="paysplit-tests-")
     session = (SparkSession.builder.master("local[8]")
                .appName("paysplit-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -34,8 +33,9 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "4g")
-               .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="paysplit-tests-"))
     yield session
     session.stop()
