@@ -461,8 +461,12 @@ def payment_lag_by_method(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_commission_run(spark: SparkSession, root: str, cfg: RunConfig | None = None,
                            out_root: str | None = None) -> DataFrame:
-    """Validates, refreshes the cache and writes the four reports of the period."""
-    out = out_root or f"{work_dir(spark)}/reports"
+    """Validates, refreshes the cache and writes the four reports of the period.
+
+    Without ``out_root`` the reports go to a folder of the work area kept per input folder.
+    """
+    import hashlib
+    out = out_root or f"{work_dir(spark)}/reports/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
     return monthly.monthly_commission_run(_tables(spark, root), _cfg(cfg), out)
 
 
