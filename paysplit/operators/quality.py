@@ -89,23 +89,22 @@ def offender_sample(problems: dict[str, DataFrame], shown: int = 50) -> DataFram
 def require_none(problems: dict[str, DataFrame], shown: int = 50) -> None:
     """Raises ValidationError for the first problem that has rows.
 
-    One job checks all problems for emptiness; the offender listing is only
-    computed when something is wrong.
+    One aggregation counts the rows of every problem (map-side combined); the
+    offender listing is only computed when something is wrong.
     """
     if not problems:
         return
-    probe = None
+    tagged = None
     for name, rows in problems.items():
-        part = rows.select(F.lit(name).alias("problem")).limit(1)
-        probe = part if probe is None else probe.unionByName(part)
-    found = {r["problem"] for r in probe.collect()}
+        part = rows.select(F.lit(name).alias("problem"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    totals = {r["problem"]: r["n"] for r in tagged.groupBy("problem").agg(F.count(F.lit(1)).alias("n")).collect()}
     for name in problems:
-        if name in found:
+        if totals.get(name):
             sample = offender_sample({name: problems[name]}, shown)
             rows = sample.orderBy(F.col("channel").asc_nulls_first(), F.col("order_id").asc_nulls_first(),
                                   F.col("sales_user_id").asc_nulls_first()).collect()
-            total = rows[0]["total"] if rows else 0
-            raise ValidationError(name, [tuple(r[c] for c in OFFENDER_COLUMNS) for r in rows], total)
+            raise ValidationError(name, [tuple(r[c] for c in OFFENDER_COLUMNS) for r in rows], totals[name])
 
 
 def empty_inputs(payments_usd: DataFrame, partner: DataFrame) -> DataFrame:
