@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from paysplit.operators.lookup import CACHE_SCHEMA, merge_cache
+from paysplit.session import materialize
 from paysplit.sources.storage import child_dirs, exists, is_committed
 
 FAILURE_MARKER = "NA"
@@ -95,7 +96,9 @@ class ProfitCacheStore:
         if base is None:
             raise RuntimeError("seed the cache store before refreshing it")
         old = self.read(base)
-        todo = wanted.select("barcode").distinct().join(old.select("barcode"), "barcode", "left_anti")
+        # The work list is read three times below; it is computed once.
+        todo = materialize(self.spark, wanted.select("barcode").distinct()
+                           .join(old.select("barcode"), "barcode", "left_anti"))
         pending = todo.join(self.stored_answers(base).select("barcode"), "barcode", "left_anti")
         if not pending.isEmpty():
             self.store_answers(base, answer(pending))
