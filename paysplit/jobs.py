@@ -102,7 +102,7 @@ def sandbox_ids(spark: SparkSession, root: str) -> DataFrame:
 def commission_rosters(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
     """Sales staff reported by each channel's summary."""
     t, c = _tables(spark, root), _cfg(cfg)
-    return orders_ops.commission_rosters(_direct_orders_of(t, c), _partner_orders_of(t, c), t.staff, c)
+    return orders_ops.commission_rosters(DirectChannel(t, c).orders, PartnerChannel(t, c).orders, t.staff, c)
 
 
 def first_order_per_sample(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -249,10 +249,8 @@ def sandbox_revenue_forgone(spark: SparkSession, root: str, cfg: RunConfig | Non
 
 def redraw_samples(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
     """Samples with several direct orders: kept order and revenue lost by the others."""
-    t, c = _tables(spark, root), _cfg(cfg)
-    revenue = payments_ops.order_revenue_exact(t.payments, t.charges, c)
-    direct = orders_ops.direct_orders(t.sales_orders, t.customers, t.order_owner, revenue, c)
-    return analytics.redraw_samples(direct, orders_ops.first_order_per_sample(direct), revenue)
+    channel = DirectChannel(_tables(spark, root), _cfg(cfg))
+    return analytics.redraw_samples(channel.orders, channel.chosen, channel.revenue)
 
 
 def customer_revenue_top(spark: SparkSession, root: str, cfg: RunConfig | None = None,
@@ -357,8 +355,9 @@ def missing_owner(spark: SparkSession, root: str, cfg: RunConfig | None = None)
 
 
 def _both_channels(spark: SparkSession, root: str, cfg: RunConfig | None):
+    """Both channels' order rows, each computed once (several checks read them)."""
     t, c = _tables(spark, root), _cfg(cfg, WHOLE_SPAN)
-    return t, c, _direct_orders_of(t, c), _partner_orders_of(t, c)
+    return t, c, DirectChannel(t, c).orders, PartnerChannel(t, c).orders
 
 
 def placeholder_owner(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:

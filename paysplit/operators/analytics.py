@@ -10,6 +10,7 @@ from paysplit.functions.money import as_double, fx_rate, zero_if_null
 from paysplit.functions.text import customer_name, period_filter
 from paysplit.operators.payments import charge_totals, currency_code, live_payments
 from paysplit.operators.stats import kth_smallest
+from paysplit.session import materialize
 
 ORDER_USD = "decimal(38,6)"
 
@@ -220,6 +221,8 @@ def payment_lag_by_method(payments: DataFrame, charges: DataFrame, sales_orders:
     lag_micros = F.timestamp_diff("MICROSECOND", F.col("created_date"), F.col("first_paid"))
     lags = (first_per_order.join(sales_orders.select("order_id", "created_date", "charge_method"), "order_id")
             .select("charge_method", lag_micros.alias("lag")))
+    # Read by the statistics and by every refinement round: computed once.
+    lags = materialize(lags.sparkSession, lags)
     stats = lags.groupBy("charge_method").agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg(F.col("lag") / F.lit(MICROS_PER_DAY)).alias("mean_lag_days"),
