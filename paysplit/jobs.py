@@ -20,7 +20,7 @@ from paysplit.plans.direct import DirectChannel
 from paysplit.plans.lookups import refresh_profit_cache
 from paysplit.plans import monthly
 from paysplit.plans.partner import PartnerChannel
-from paysplit.session import work_dir
+from paysplit.session import materialize, work_dir
 from paysplit.sources.tables import Tables
 
 DEFAULT = RunConfig()
@@ -551,7 +551,8 @@ def refund_propensity_model(spark: SparkSession, root: str, cfg: RunConfig | Non
     """Learned chance of a later refund for every paid order, trained on orders before the period."""
     from paysplit.operators import models
     t, c = _tables(spark, root), _cfg(cfg)
-    features = models.order_refund_features(t.payments, t.charges, t.sales_orders, t.order_items, c)
+    features = materialize(spark, models.order_refund_features(t.payments, t.charges, t.sales_orders,
+                                                               t.order_items, c))
     return models.refund_propensity_model(features, c.period.start - dt.timedelta(days=90))
 
 
@@ -567,14 +568,15 @@ def rep_revenue_forecast(spark: SparkSession, root: str, cfg: RunConfig | None =
            .join(revenue.select("month", "order_id",
                                 (F.col("revenue_payment") + F.col("revenue_refund")).cast("double").alias("net")),
                  ["month", "order_id"]))
-    return models.rep_revenue_forecast(models.monthly_rep_revenue(net))
+    return models.rep_revenue_forecast(materialize(spark, models.monthly_rep_revenue(net)))
 
 
 def lookup_failure_model(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
     """Learned chance that a partner barcode's profit lookup fails."""
     from paysplit.operators import models
     t, c = _tables(spark, root), _cfg(cfg)
-    features = models.barcode_features(t.sales_orders, lookup.lookup_outcomes(t.profit_responses), c)
+    features = materialize(spark, models.barcode_features(t.sales_orders,
+                                                          lookup.lookup_outcomes(t.profit_responses), c))
     return models.lookup_failure_model(features)
 
 
@@ -582,4 +584,5 @@ def payment_anomaly_scores(spark: SparkSession, root: str, cfg: RunConfig | None
     """Unsupervised anomaly score of every live payment."""
     from paysplit.operators import models
     t, c = _tables(spark, root), _cfg(cfg)
-    return models.payment_anomaly_scores(models.payment_features(t.payments, t.charges, t.sales_orders, c))
+    features = materialize(spark, models.payment_features(t.payments, t.charges, t.sales_orders, c))
+    return models.payment_anomaly_scores(features)
