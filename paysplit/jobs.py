@@ -268,8 +268,8 @@ def customer_revenue_top(spark: SparkSession, root: str, cfg: RunConfig | None =
 def _partner_channel(spark: SparkSession, root: str, cfg: RunConfig | None,
                      validate: bool = True) -> PartnerChannel:
     t, c = _tables(spark, root), _cfg(cfg)
-    cache = refresh_profit_cache(t, c)
-    channel = PartnerChannel(t, c, cache)
+    channel = PartnerChannel(t, c)
+    channel.cache = refresh_profit_cache(t, c, period_orders=channel.orders)
     if validate:
         channel.validate()
     return channel

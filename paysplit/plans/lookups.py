@@ -45,18 +45,20 @@ def default_store(tables: Tables, cfg: RunConfig) -> ProfitCacheStore:
 
 
 def refresh_profit_cache(tables: Tables, cfg: RunConfig, store: ProfitCacheStore | None = None,
-                         service=None) -> DataFrame:
+                         service=None, period_orders: DataFrame | None = None) -> DataFrame:
     """New cache: the old one plus an answer for every uncached barcode of the period's partner orders.
 
     Without a store, one is kept in the work folder and seeded with the cache
     as it stood at the period start; without a service, recorded answers are
-    replayed.
+    replayed.  ``period_orders`` passes the period's partner orders when the
+    caller has already computed them.
     """
     store = store or default_store(tables, cfg)
     if store.latest_version() is None:
         store.seed(replayed_cache_before(tables, cfg))
     service = service or RecordedLookupService(tables.profit_responses)
-    period_orders = orders.partner_orders(tables.sales_orders, tables.customers, tables.order_owner,
-                                          tables.staff, cfg)
+    if period_orders is None:
+        period_orders = orders.partner_orders(tables.sales_orders, tables.customers, tables.order_owner,
+                                              tables.staff, cfg)
     wanted = lookup.partner_barcodes(period_orders)
     return store.refresh(wanted, lambda barcodes: answer_barcodes(service, barcodes))

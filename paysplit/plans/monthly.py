@@ -41,7 +41,7 @@ def monthly_commission_run(tables: Tables, cfg: RunConfig, out_root: str,
     if any(r["n"] == 0 for r in counts.collect()):
         return spark.createDataFrame([], RUN_SCHEMA)
 
-    cache = refresh_profit_cache(tables, cfg, store, service)
+    cache = refresh_profit_cache(tables, cfg, store, service, period_orders=partner_orders)
     partner = PartnerChannel(tables, cfg, cache, reuse_commissions=True)
     partner.orders = partner_orders  # the orders already computed for the input counts
     direct.validate()
