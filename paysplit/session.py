@@ -8,6 +8,8 @@ session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import tempfile
 import uuid
 
@@ -38,12 +40,45 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     (unlike cached or locally checkpointed blocks), cuts the lineage, is
     computed by a single job (an eager RDD checkpoint computes its input twice)
     and gives the planner real sizes for choosing join strategies.  Tables go
-    to ``<spark.checkpoint.dir>/stages/``, a scratch area that can be cleared
-    between runs.
+    to a folder of this process under ``<spark.checkpoint.dir>/stages/``, which
+    is removed when the process ends; ``release`` removes one earlier.
     """
-    path = f"{work_dir(spark)}/stages/{uuid.uuid4().hex}"
+    path = f"{_stages(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out._stage_path = path
+    return out
+
+
+def release(spark: SparkSession, *stages: DataFrame) -> None:
+    """Removes tables made by ``materialize`` that no later result reads."""
+    for stage in stages:
+        _delete(spark, stage._stage_path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+_STAGE_FOLDERS: dict[str, str] = {}
+
+
+def _stages(spark: SparkSession) -> str:
+    """This process's own folder of stage tables, removed at exit."""
+    base = work_dir(spark)
+    if base not in _STAGE_FOLDERS:
+        path = _STAGE_FOLDERS[base] = f"{base}/stages/{uuid.uuid4().hex}"
+        context = spark.sparkContext
+        hpath = context._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(context._jsc.hadoopConfiguration())
+
+        def clean() -> None:
+            with contextlib.suppress(Exception):  # the JVM may have ended first
+                fs.delete(hpath, True)
+
+        atexit.register(clean)
+    return _STAGE_FOLDERS[base]
 
 
 def build_session(app_name: str = "paysplit", master: str | None = None,
