@@ -9,6 +9,7 @@ from paysplit.llm.line_runs import drop_repeated_runs
 from paysplit.llm.near_duplicates import near_duplicates
 from paysplit.llm.packing import pack_documents
 from paysplit.llm.passages import repeated_passages
+from paysplit.llm.repeated_bytes import remove_repeated_bytes
 from paysplit.llm.repetition import repetition_rules
 from paysplit.llm.secrets import find_secrets, labelled_strings, train
 from paysplit.llm.sharding import assign_shards
@@ -54,6 +55,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return find_secrets(documents, train(labelled_strings(documents)))
 
 
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 200-byte strings that occur more than once."""
+    return remove_repeated_bytes(_documents(spark, folder)).drop("removed")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in training sequences of several lengths."""
     return pack_documents(_documents(spark, folder))

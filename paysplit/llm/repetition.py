@@ -98,22 +98,27 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     return out
 
 
+def _verdicts(got: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Texts that fail the word rules, and those that pass them and are not repetitive."""
+    n, chars = got["n_words"], got["word_chars"]
+    failed = (n < MIN_WORDS) | (100 * got["n_repeat_words"] > MAX_REPEAT_WORD_PERCENT * n)
+    repetitive = 100 * got["chars_lines"] > LINE_LIMIT * chars
+    for size, limit in NGRAM_LIMITS.items():
+        repetitive |= 100 * got[f"chars_{size}"] > limit * chars
+    return failed, ~failed & ~repetitive
+
+
 def _rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in pieces(batch.column(1)):
             got = measure(texts)
-            n, chars = got["n_words"], got["word_chars"]
-            failed = (n < MIN_WORDS) | (100 * got["n_repeat_words"] > MAX_REPEAT_WORD_PERCENT * n)
-            repetitive = 100 * got["chars_lines"] > LINE_LIMIT * chars
-            worst = np.zeros(texts.rows)
-            for size, limit in NGRAM_LIMITS.items():
-                repetitive |= 100 * got[f"chars_{size}"] > limit * chars
-                worst = np.maximum(worst, got[f"chars_{size}"] / np.maximum(chars, 1))
+            failed, kept = _verdicts(got)
+            chars = np.maximum(got["word_chars"], 1)
+            worst = np.max([got[f"chars_{size}"] / chars for size in NGRAM_LIMITS], axis=0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(texts.first, texts.rows),
                  *(pa.array(got[c].astype(np.int64)) for c in _COUNTS), pa.array(failed),
-                 pa.array(~failed & ~repetitive), pa.array(worst),
-                 pa.array(got["chars_lines"] / np.maximum(chars, 1))],
+                 pa.array(kept), pa.array(worst), pa.array(got["chars_lines"] / chars)],
                 names=["doc_id", *_COUNTS, "base_failed", "kept", "repeated_share", "repeated_line_share"])
 
 
@@ -129,3 +134,15 @@ def repetition_rules(documents: DataFrame, id_col: str = "doc_id", text_col: str
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return docs.mapInArrow(_rate, "doc_id long, " + ", ".join(f"{c} long" for c in _COUNTS)
                            + ", base_failed boolean, kept boolean, repeated_share double, repeated_line_share double")
+
+
+def drop_repetitive(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text the rules keep."""
+    at = documents.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [_verdicts(measure(texts))[1] for texts in pieces(batch.column(at))]
+            yield batch.filter(pa.array(np.concatenate(kept))) if kept else batch
+
+    return documents.mapInArrow(keep, documents.schema)
