@@ -181,22 +181,26 @@ def remove_repeated_bytes(documents: DataFrame, id_col: str = "doc_id", text_col
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     runs = materialize(spark, docs.where("doc_id is not null").mapInArrow(
         _stretches, "anchor long, digest long, doc_id long, start long, windows int"))
-    often = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    often = materialize(spark, runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     shared = materialize(spark, runs.join(often, "anchor", "left_semi"))
-    release(spark, runs)
+    release(spark, runs, often)
 
     different = materialize(spark, shared.groupBy("anchor", "digest", "windows").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("at")))
-    hot = different.groupBy("anchor").agg(F.count("*").alias("c")).where(F.col("c") > HOT_STRETCHES).select("anchor", F.lit(True).alias("hot"))
-    wanted = (different.join(hot, "anchor", "left").groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(
-        "anchor", "digest", F.col("at.start").alias("start"), "windows", "n", F.coalesce("hot", F.lit(False)).alias("hot"))).alias("wanted")))
+    # The windows of an anchor with a single stretch repeat with it; only different stretches need an index.
+    sizes = different.groupBy("anchor").agg(F.count("*").alias("c"))
+    sized = materialize(spark, different.join(sizes, "anchor"))
+    alone = sized.where("c = 1").select("anchor", "digest", F.lit(0).cast("long").alias("first"),
+                                        F.lit(0).cast("long").alias("low"), F.col("windows").cast("long").alias("high"))
+    wanted = (sized.where("c > 1").groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(
+        "anchor", "digest", F.col("at.start").alias("start"), "windows", "n", (F.col("c") > HOT_STRETCHES).alias("hot"))).alias("wanted")))
     cut = docs.join(wanted, "doc_id").select("text", "wanted").mapInArrow(
         _cut, "grp long, anchor long, digest long, first long, n long, bytes binary")
     found = materialize(spark, cut.repartition("grp").sortWithinPartitions("grp").mapInArrow(
         _index, "anchor long, digest long, first long, low long, high long"))
 
     start = F.col("start") + F.col("first")
-    spans = (shared.join(found, ["anchor", "digest"])
+    spans = (shared.join(found.unionByName(alone), ["anchor", "digest"])
              .select("doc_id", (start + F.col("low")).alias("low"), (start + F.col("high") + LENGTH - 1).alias("high"))
              .groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans")))
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
