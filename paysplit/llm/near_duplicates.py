@@ -13,10 +13,10 @@ How the work is kept bounded on copies and common text:
 * Documents with equal shingle sets are one node from the start.
 * A table key can only be shared where both halves are, so table keys are formed from halves that
   some other node has too; almost all documents end there.
-* Tables with the same members count once.
-* A bucket's members are compared with one pivot, not with each other.  What is left apart then is
-  compared in blocks of bounded size, kept in arrays, so that no link is lost and pairs never
-  become rows.
+* First, the members of a bucket are compared with one pivot, in the 16 tables of the i-th left and
+  right keys.  That joins nearly all copies.
+* In all 256 tables, only nodes outside a bucket's largest group are left to compare.  That is done in
+  blocks of bounded size, kept in arrays, so that no link is lost and pairs never become rows.
 * Every link is confirmed on the full shingle sets.
 """
 
@@ -151,17 +151,21 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = materialize(spark, sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys")))
 
-    buckets = materialize(spark, _buckets(nodes))
-    wanted = buckets.select("node").distinct()
-    sets = materialize(spark, docs.withColumnRenamed("doc_id", "node").join(wanted, "node", "left_semi")
-                       .select("node", "text").mapInArrow(_sets(shingle_words), "node long, set binary"))
-    links = materialize(spark, _confirmed(_pivot_blocks(buckets, min_percent), sets, min_percent))
-    groups = materialize(spark, components(links))
-    more = materialize(spark, _confirmed(_rest_blocks(buckets, groups), sets, min_percent))
-    if not more.isEmpty():
-        joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
-        groups = materialize(spark, components(joined))
-    release(spark, buckets, sets, links, more)
+    pairs = materialize(spark, _pivot_pairs(nodes, min_percent))
+    groups = None
+    links: list[DataFrame] = []
+    for blocks in (lambda: _pivot_blocks(pairs), lambda: _rest_blocks(nodes, groups)):
+        rows = materialize(spark, blocks())
+        sets = (docs.withColumnRenamed("doc_id", "node").join(rows.select("node").distinct(), "node", "left_semi")
+                .select("node", "text").mapInArrow(_sets(shingle_words), "node long, set binary"))
+        links.append(materialize(spark, _confirmed(rows, sets, min_percent)))
+        if groups is None:
+            groups = materialize(spark, components(links[0]))
+        elif not links[1].isEmpty():
+            joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links[1])
+            groups = materialize(spark, components(joined))
+        release(spark, rows)
+    release(spark, pairs, *links)
 
     of_set = (nodes.select("set_a", "set_b", "node").join(groups, "node", "left")
               .select("set_a", "set_b", F.coalesce("component", "node").alias("component")))
@@ -171,33 +175,36 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _buckets(nodes: DataFrame) -> DataFrame:
-    """(bucket, node, n, pivot, pivot_n): the members of every table key that several nodes share."""
-    halves = nodes.select("node", "n", F.posexplode("keys").alias("place", "half"))
+def _tables(nodes: DataFrame) -> DataFrame:
+    """(bucket, node, grp): a node's keys in all tables, made of the half keys that other nodes share."""
+    halves = nodes.select("node", "grp", F.posexplode("keys").alias("place", "half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("c")).where("c > 1").select("half")
-    live = halves.join(shared, "half", "left_semi").groupBy("node", "n").agg(
+    live = halves.join(shared, "half", "left_semi").groupBy("node", "grp").agg(
         F.collect_list(F.when(F.col("place") < COLLECTION, F.col("half"))).alias("left"),
         F.collect_list(F.when(F.col("place") >= COLLECTION, F.col("half"))).alias("right"))
-    tables = (live.select("node", "n", "right", F.explode("left").alias("l"))
-              .select("node", "n", "l", F.explode("right").alias("r"))
-              .select("node", "n", F.xxhash64("l", "r").alias("bucket")))
-    members = tables.groupBy("bucket").agg(
-        F.count("*").alias("c"), F.bit_xor(F.xxhash64("node")).alias("s"),
-        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("t"),
-        F.min(F.struct(F.xxhash64("node").alias("h"), "node", "n")).alias("pivot")).where("c > 1")
-    once = members.groupBy("c", "s", "t").agg(F.min("bucket").alias("bucket"), F.first("pivot").alias("p"))
-    return tables.join(once, "bucket").select(
-        "bucket", "node", "n", F.col("p.node").alias("pivot"), F.col("p.n").alias("pivot_n"))
+    return (live.select("node", "grp", "right", F.explode("left").alias("l"))
+            .select("node", "grp", "l", F.explode("right").alias("r"))
+            .select("node", "grp", F.xxhash64("l", "r").alias("bucket")))
+
+
+def _pivot_pairs(nodes: DataFrame, percent: int) -> DataFrame:
+    """(pivot, node) in the tables of the i-th left and right keys, where their sizes allow a link."""
+    tables = nodes.select("node", "n", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(COLLECTION - 1)),
+        lambda i: F.xxhash64(F.get("keys", i), F.get("keys", i + COLLECTION)))).alias("bucket"))
+    pivots = tables.groupBy("bucket").agg(
+        F.count("*").alias("c"), F.min(F.struct(F.xxhash64("node").alias("h"), "node", "n")).alias("p")).where("c > 1")
+    pivots = pivots.select("bucket", F.col("p.node").alias("pivot"), F.col("p.n").alias("pivot_n"))
+    fits = F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * percent
+    return tables.join(pivots, "bucket").where((F.col("node") != F.col("pivot")) & fits).select("pivot", "node").distinct()
 
 
 def _parts(count: F.Column | str) -> F.Column:
     return F.ceil(F.col(count) / BLOCK).cast("int") if isinstance(count, str) else F.ceil(count / BLOCK).cast("int")
 
 
-def _pivot_blocks(buckets: DataFrame, percent: int) -> DataFrame:
-    """Blocks that compare each pivot with the members of its buckets whose size allows a link."""
-    fits = F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * percent
-    pairs = buckets.where((F.col("node") != F.col("pivot")) & fits).select("pivot", "node").distinct()
+def _pivot_blocks(pairs: DataFrame) -> DataFrame:
+    """Blocks that compare each pivot with its nodes."""
     parts = pairs.groupBy("pivot").agg(_parts(F.count("*")).alias("parts"))
     members = pairs.join(parts, "pivot").select(
         F.col("pivot").alias("block"), F.lit(0).alias("left"),
@@ -210,19 +217,21 @@ def _pivot_blocks(buckets: DataFrame, percent: int) -> DataFrame:
     return members.unionByName(pivots)
 
 
-def _rest_blocks(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Blocks for the buckets whose members are still in several groups.
+def _rest_blocks(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Blocks for the buckets of all tables whose members are still in several groups.
 
-    Each such bucket goes to its largest group; nodes outside that group are compared with all
-    that go there, in a grid of blocks.
+    Each such bucket goes to its largest group.  The nodes outside that group are compared with each
+    other and with the whole group, in a grid of blocks.
     """
-    placed = (buckets.select("bucket", "node").join(groups, "node", "left")
-              .select("bucket", "node", F.coalesce("component", "node").alias("grp")))
-    most = (placed.groupBy("bucket", "grp").agg(F.count("*").alias("c"))
-            .groupBy("bucket").agg(F.max(F.struct("c", "grp")).getField("grp").alias("block"),
-                                   F.count("*").alias("groups"), F.sum("c").alias("c"))
-            .where("groups > 1 and c > 2").select("bucket", "block"))
-    family = placed.join(most, "bucket").select("block", "node", "grp").distinct()
+    placed = nodes.join(groups, "node", "left").select("node", "keys", F.coalesce("component", "node").alias("grp"))
+    tables = _tables(placed)
+    most = (tables.groupBy("bucket", "grp").agg(F.count("*").alias("c"))
+            .groupBy("bucket").agg(F.max(F.struct("c", "grp")).getField("grp").alias("block"), F.count("*").alias("groups"))
+            .where("groups > 1").select("bucket", "block"))
+    outside = materialize(nodes.sparkSession, tables.join(most, "bucket").where("grp <> block").select("block", "node", "grp").distinct())
+    inside = placed.join(outside.select(F.col("block").alias("grp")).distinct(), "grp", "left_semi").select(
+        F.col("grp").alias("block"), "node", "grp")
+    family = outside.unionByName(inside)
     asks = F.col("grp") != F.col("block")
     counts = family.groupBy("block").agg(_parts(F.count_if(asks)).alias("lefts"), _parts(F.count("*")).alias("rights"))
     rows = family.join(counts, "block").withColumn("h", F.xxhash64("node"))
