@@ -215,15 +215,16 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_perc
     docs = (documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
             .where("doc_id is not null"))
     seeds = materialize(spark, docs.mapInArrow(_seeds, "seed long, doc_id long, at int"))
-    firsts = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-              .where("first.doc_id <> last")
-              .select("seed", F.col("first.doc_id").alias("source_doc_id"), F.col("first.at").alias("source_at")))
+    # Stored first, so that the join has a shuffle of its own in which Spark can split frequent seeds.
+    firsts = materialize(spark, seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+                         .where("first.doc_id <> last")
+                         .select("seed", F.col("first.doc_id").alias("source_doc_id"), F.col("first.at").alias("source_at")))
     matches = seeds.join(firsts, "seed").where("doc_id <> source_doc_id").select(
         "doc_id", "source_doc_id", F.col("at").cast("long").alias("at"), F.col("source_at").cast("long").alias("source_at"))
     chains = materialize(spark, matches.repartition("doc_id", "source_doc_id")
                          .sortWithinPartitions("doc_id", "source_doc_id").mapInArrow(
         _chains, "doc_id long, source_doc_id long, matches binary, first int, source_first int, last int, source_last int"))
-    release(spark, seeds)
+    release(spark, seeds, firsts)
     used = chains.select("doc_id").union(chains.select("source_doc_id")).distinct()
     codes = materialize(spark, docs.join(used, "doc_id", "left_semi").mapInArrow(_word_codes, "doc_id long, codes binary"))
 
