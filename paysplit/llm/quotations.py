@@ -79,5 +79,5 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", order_col:
     own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["content"]), "\n")
     return (sent.select("message_id", "sent", own.alias("text")).join(places, "message_id")
             .select("message_id", F.col("top").alias("conversation_id"), "parent_id", "depth", "sent",
-                    "n_quoted", "n_linked", F.trim("text").alias("text"))
+                    "n_quoted", "n_linked", F.btrim("text", F.lit(" \t\r\n")).alias("text"))
             .orderBy("conversation_id", "sent", "message_id"))
