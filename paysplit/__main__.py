@@ -10,9 +10,10 @@ profit cache and checkpoints live under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+from decimal import Decimal
 
-from paysplit.config import Period, RunConfig
-from paysplit.plans.lookups import default_store, refresh_profit_cache
+from paysplit.config import DEFAULT_FX_RATES, Period, RunConfig
+from paysplit.plans.lookups import default_store
 from paysplit.plans.monthly import monthly_commission_run
 from paysplit.session import build_session
 from paysplit.sources.lookup_service import FetchingLookupService, http_fetcher
@@ -33,19 +34,23 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--lookup-calls-per-second", type=float, default=1.0)
     parser.add_argument("--exclude-direct", help="comma-separated direct sample ids to leave out")
     parser.add_argument("--exclude-partner", help="comma-separated partner sample ids to leave out")
+    parser.add_argument("--rates", help="the month's rates to USD where they differ, such as eur=1.18,gbp=1.37")
     args = parser.parse_args(argv)
 
     year, month = (int(x) for x in args.month.split("-"))
+    rates = dict(r.split("=") for r in args.rates.split(",")) if args.rates else {}
     cfg = RunConfig(period=Period.month(year, month),
+                    fx_rates=DEFAULT_FX_RATES | {k.strip().lower(): Decimal(v) for k, v in rates.items()},
                     excluded_direct_samples=_ids(args.exclude_direct),
                     excluded_partner_samples=_ids(args.exclude_partner))
     spark = build_session()
     tables = Tables(spark, args.extracts)
+    store = service = None
     if args.lookup_url:
+        store = default_store(tables, cfg)
         service = FetchingLookupService(http_fetcher(args.lookup_url),
                                         calls_per_second=args.lookup_calls_per_second)
-        refresh_profit_cache(tables, cfg, default_store(tables, cfg), service)
-    monthly_commission_run(tables, cfg, args.out).show(truncate=False)
+    monthly_commission_run(tables, cfg, args.out, store, service).show(truncate=False)
 
 
 if __name__ == "__main__":

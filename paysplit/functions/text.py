@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Optional sign, digits, at most one decimal point (".5" and "5." included).
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The same with surrounding white space allowed.
 PADDED_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
@@ -34,7 +36,7 @@ def leading_number(key: Column) -> Column:
 def digits_id(text: Column) -> Column:
     """Id written as a space-trimmed run of ASCII digits; NULL for anything else."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"^[0-9]+$"), trimmed.try_cast(T.LongType()))
+    return F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast(T.LongType()))
 
 
 def decimal_value(text: Column, dtype: T.DecimalType = T.DecimalType(24, 6)) -> Column:
@@ -44,9 +46,15 @@ def decimal_value(text: Column, dtype: T.DecimalType = T.DecimalType(24, 6)) ->
 
 
 def utf8(binary: Column) -> Column:
-    return F.decode(binary, "UTF-8")
+    """Text of UTF-8 bytes; invalid ones become the replacement character."""
+    return F.make_valid_utf8(binary.cast("string"))
+
+
+def moment(value: dt.datetime) -> Column:
+    """A timestamp without zone; passed as text, so that the machine's own time zone has no say."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def period_filter(ts: Column, period) -> Column:
     """``start <= ts < end``; ``between`` would include the end."""
-    return (ts >= F.lit(period.start)) & (ts < F.lit(period.end))
+    return (ts >= moment(period.start)) & (ts < moment(period.end))

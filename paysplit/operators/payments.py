@@ -21,7 +21,7 @@ from paysplit.config import Period, RunConfig
 from paysplit.functions.money import (
     USD, as_double, fx_rate, negative_part, positive_part, to_usd, zero_if_null,
 )
-from paysplit.functions.text import period_filter
+from paysplit.functions.text import moment, period_filter
 from paysplit.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
 
 CHARGE_TOTAL = T.DecimalType(30, 2)
@@ -37,7 +37,7 @@ def live_payments(payments: DataFrame, period: Period | None = None,
     """
     alive = F.col("deleted_at").isNull()
     if as_of is not None:
-        alive = alive | (F.col("deleted_at") >= F.lit(as_of))
+        alive = alive | (F.col("deleted_at") >= moment(as_of))
     df = payments.filter(alive)
     if period is not None:
         df = df.filter(period_filter(F.col("created_at"), period))

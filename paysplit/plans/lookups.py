@@ -12,6 +12,7 @@ from paysplit.operators import lookup, orders
 from paysplit.session import work_dir
 from paysplit.sources.lookup_service import RecordedLookupService, answer_barcodes
 from paysplit.sources.profit_cache import ProfitCacheStore
+from paysplit.functions.text import moment
 from paysplit.sources.tables import Tables
 
 
@@ -19,7 +20,7 @@ def earlier_partner_barcodes(tables: Tables, cfg: RunConfig) -> DataFrame:
     """Distinct barcodes of partner orders created before the period starts."""
     return (tables.sales_orders
             .filter((F.col("charge_method") == cfg.partner_method)
-                    & (F.col("created_date") < F.lit(cfg.period.start)) & F.col("barcode").isNotNull())
+                    & (F.col("created_date") < moment(cfg.period.start)) & F.col("barcode").isNotNull())
             .select("barcode").distinct())
 
 

@@ -32,20 +32,17 @@ def monthly_commission_run(tables: Tables, cfg: RunConfig, out_root: str,
     spark = tables.spark
     direct = DirectChannel(tables, cfg, reuse_commissions=True)
     partner_orders = PartnerChannel(tables, cfg).orders
-    period_payments = payments.live_payments(tables.payments, cfg.period).select("apply_id").distinct()
-    counts = (period_payments.agg(F.count(F.lit(1)).alias("n")).select(F.lit("payments").alias("input"), "n")
-              .unionByName(direct.revenue.agg(F.count(F.lit(1)).alias("n"))
-                           .select(F.lit("order_ids").alias("input"), "n"))
-              .unionByName(partner_orders.agg(F.count(F.lit(1)).alias("n"))
-                           .select(F.lit("partner_orders").alias("input"), "n")))
-    if any(r["n"] == 0 for r in counts.collect()):
+    if (payments.live_payments(tables.payments, cfg.period).isEmpty() or direct.revenue.isEmpty()
+            or partner_orders.isEmpty()):
         return spark.createDataFrame([], RUN_SCHEMA)
 
+    checked = PartnerChannel(tables, cfg)
+    checked.orders = partner_orders
+    direct.validate()
+    checked.validate()
     cache = refresh_profit_cache(tables, cfg, store, service, period_orders=partner_orders)
     partner = PartnerChannel(tables, cfg, cache, reuse_commissions=True)
     partner.orders = partner_orders  # the orders already computed for the input counts
-    direct.validate()
-    partner.validate()
 
     frames = {
         "direct_commission_details": direct.details(),

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 def write_period_report(spark: SparkSession, report: DataFrame, path: str,
                         period_start: dt.date, fmt: str = "parquet") -> int:
     """Writes one period of a report, replacing only that period; returns its stored row count."""
-    (report.withColumn("period_start", F.lit(period_start))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period_start").format(fmt).save(path))
-    stored = spark.read.format(fmt).load(path).filter(F.col("period_start") == F.lit(period_start))
-    return stored.count()
+    own = f"{path.rstrip('/')}/period_start={period_start.isoformat()}"  # an empty report replaces the old one too
+    report.write.mode("overwrite").format(fmt).save(own)
+    return spark.read.schema(report.schema).format(fmt).load(own).count()
 
 
 def write_csv(report: DataFrame, path: str, na_columns: tuple[str, ...] = ()) -> None:
