@@ -49,8 +49,9 @@ def labelled_strings(documents: DataFrame, text_col: str = "text", id_col: str =
     The random strings are digests of the words in hexadecimal, base 64 and its capitals, so they follow
     the alphabets of real keys and are the same on every run.
     """
-    chosen = (documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-              .orderBy(F.xxhash64("id"), "id").limit(sample_documents))
+    docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    # Only ids are sorted; the texts are read for the chosen ones.
+    chosen = docs.join(docs.select("id").orderBy(F.xxhash64("id"), "id").limit(sample_documents), "id", "left_semi")
     words = (chosen.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{4,}"), 0)).alias("value"))
              .distinct().withColumn("digest", F.sha2("value", 256)))
     coded = F.base64(F.unhex("digest"))
