@@ -24,7 +24,8 @@ def monthly_commission_run(tables: Tables, cfg: RunConfig, out_root: str,
                            store=None, service=None) -> DataFrame:
     """Validates both channels, refreshes the profit cache and writes the four reports.
 
-    Nothing is written unless every check of both channels passes; a period
+    No report is written unless every check of both channels passes, and the
+    cache is refreshed only after those of the direct channel; a period
     with no payments, no paid orders or no partner orders ends the run without
     output.  Each report is a table partitioned by ``period_start``; a rerun
     replaces exactly its own period.
@@ -36,13 +37,11 @@ def monthly_commission_run(tables: Tables, cfg: RunConfig, out_root: str,
             or partner_orders.isEmpty()):
         return spark.createDataFrame([], RUN_SCHEMA)
 
-    checked = PartnerChannel(tables, cfg)
-    checked.orders = partner_orders
     direct.validate()
-    checked.validate()
     cache = refresh_profit_cache(tables, cfg, store, service, period_orders=partner_orders)
     partner = PartnerChannel(tables, cfg, cache, reuse_commissions=True)
     partner.orders = partner_orders  # the orders already computed for the input counts
+    partner.validate()  # whether a customer is needed depends on the looked-up profit
 
     frames = {
         "direct_commission_details": direct.details(),
