@@ -75,7 +75,8 @@ def drop_repeated_runs(documents: DataFrame, run_lines: int = RUN_LINES,
         F.collect_set(F.struct("first_line", "last_line")).alias("_cuts"))
     lines = F.split(F.col(text_col).cast("string"), "\n")
     kept = F.filter(lines, lambda x, i: ~F.exists("_cuts", lambda c: i.between(c["first_line"], c["last_line"])))
-    joined = documents.join(cuts, F.col(id_col) == F.col("_cut_id"), "left").withColumn(
+    # Cuts grow with the documents, so they are never broadcast: small and large tables take the same way.
+    joined = documents.join(cuts.hint("merge"), F.col(id_col) == F.col("_cut_id"), "left").withColumn(
         "_kept", F.when(F.col("_cuts").isNotNull(), kept))
     return (joined.withColumn("removed_lines", F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)))
             .withColumn(text_col, F.when(F.col("_kept").isNull(), F.col(text_col)).otherwise(F.array_join("_kept", "\n")))
