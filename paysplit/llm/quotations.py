@@ -25,6 +25,28 @@ def _lines(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), parse)
 
 
+def _conversations(linked: DataFrame) -> DataFrame:
+    """(message_id, top, depth): the first message above every message, and the replies between the two.
+
+    Each pass doubles how far a message sees.  Only messages that don't see their first message yet take
+    part, so the work follows the messages, not the longest conversation.  Parents are earlier, so there
+    are no cycles.
+    """
+    spark = linked.sparkSession
+    reply = F.col("parent_id").isNotNull()
+    places = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"),
+                           reply.cast("int").alias("depth"), (~reply).alias("found"))
+    found, open_ = places.where("found"), places.where("not found")
+    while not open_.isEmpty():
+        above = found.unionByName(open_).select(F.col("message_id").alias("top"), F.col("top").alias("next"),
+                                                F.col("depth").alias("more"), F.col("found").alias("last"))
+        seen = materialize(spark, open_.drop("found").join(above, "top").select(
+            "message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"),
+            F.col("last").alias("found")))
+        found, open_ = found.unionByName(seen.where("found")), seen.where("not found")
+    return found.drop("found")
+
+
 def link_quotations(messages: DataFrame, id_col: str = "message_id", order_col: str = "sent",
                     text_col: str = "text") -> DataFrame:
     """Messages in conversation and reply order, without their quotations.
@@ -60,24 +82,13 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", order_col:
         F.max(F.when(known, F.struct(-F.col("level"), F.col("size"), F.col("writer").alias("writer")))).getField("writer").alias("parent_id"),
         F.sum("n").alias("n_quoted"), F.sum(F.when(known, F.col("n")).otherwise(0)).alias("n_linked"))
 
-    places = materialize(spark, sent.select("message_id").join(links, "message_id", "left").select(
+    linked = materialize(spark, sent.select("message_id").join(links, "message_id", "left").select(
         "message_id", "parent_id", F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"),
-        F.coalesce("n_linked", F.lit(0)).alias("n_linked"), F.coalesce("parent_id", "message_id").alias("top"),
-        F.col("parent_id").isNotNull().cast("int").alias("depth")))
+        F.coalesce("n_linked", F.lit(0)).alias("n_linked")))
     release(spark, quoted)
-    while True:
-        # Each pass doubles how far every message sees; parents are earlier, so there are no cycles.
-        above = places.where("depth > 0").select(
-            F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        after = materialize(spark, places.join(above, "top", "left").select(
-            "message_id", "parent_id", "n_quoted", "n_linked", F.coalesce("next", "top").alias("top"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("more").isNotNull().alias("moved")))
-        release(spark, places)
-        places = after
-        if places.where("moved").isEmpty():
-            break
+    places = _conversations(linked)
     own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["content"]), "\n")
-    return (sent.select("message_id", "sent", own.alias("text")).join(places, "message_id")
+    return (sent.select("message_id", "sent", own.alias("text")).join(linked, "message_id").join(places, "message_id")
             .select("message_id", F.col("top").alias("conversation_id"), "parent_id", "depth", "sent",
                     "n_quoted", "n_linked", F.btrim("text", F.lit(" \t\r\n")).alias("text"))
             .orderBy("conversation_id", "sent", "message_id"))
