@@ -8,6 +8,7 @@ whole computation on Spark.  Parameters default to the standard run; pass a
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from paysplit.plans.lookups import refresh_profit_cache
 from paysplit.plans import monthly
 from paysplit.plans.partner import PartnerChannel
 from paysplit.session import materialize, work_dir
+from paysplit.sources.reports import store_period_report
 from paysplit.sources.tables import Tables
 
 DEFAULT = RunConfig()
@@ -36,6 +38,11 @@ def _cfg(cfg: RunConfig | None, default: RunConfig = DEFAULT) -> RunConfig:
     return cfg if cfg is not None else default
 
 
+def _report_root(spark: SparkSession, root: str) -> str:
+    """The folder of the work area that holds the reports of one input folder."""
+    return f"{work_dir(spark)}/reports/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
+
+
 # --- payments -------------------------------------------------------------------------------
 
 def payments_usd(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -210,14 +217,25 @@ def direct_order_commissions(spark: SparkSession, root: str, cfg: RunConfig | No
     return _validated_direct(spark, root, cfg).commissions
 
 
-def direct_commission_details(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    """The direct details report of the period."""
-    return _validated_direct(spark, root, cfg).details()
+def _stored_report(spark: SparkSession, root: str, name: str, cfg: RunConfig, report: DataFrame,
+                   out_root: str | None) -> DataFrame:
+    """Writes a report's table for the period, replacing only that period, and returns what was stored."""
+    path = f"{out_root or _report_root(spark, root)}/{name}"
+    return store_period_report(spark, report, path, cfg.period.start.date())
 
 
-def direct_commission_summary(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    """The direct summary report of the period."""
-    return _validated_direct(spark, root, cfg).summary()
+def direct_commission_details(spark: SparkSession, root: str, cfg: RunConfig | None = None,
+                              out_root: str | None = None) -> DataFrame:
+    """Writes and returns the direct details report of the period."""
+    channel = _validated_direct(spark, root, cfg)
+    return _stored_report(spark, root, "direct_commission_details", channel.cfg, channel.details(), out_root)
+
+
+def direct_commission_summary(spark: SparkSession, root: str, cfg: RunConfig | None = None,
+                              out_root: str | None = None) -> DataFrame:
+    """Writes and returns the direct summary report of the period."""
+    channel = _validated_direct(spark, root, cfg)
+    return _stored_report(spark, root, "direct_commission_summary", channel.cfg, channel.summary(), out_root)
 
 
 def vanished_shares(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -317,15 +335,19 @@ def partner_order_commissions(spark: SparkSession, root: str, cfg: RunConfig | N
     return _partner_channel(spark, root, cfg).commissions
 
 
-def partner_commission_details(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    """The partner details report of the period."""
-    return _partner_channel(spark, root, cfg).details()
+def partner_commission_details(spark: SparkSession, root: str, cfg: RunConfig | None = None,
+                               out_root: str | None = None) -> DataFrame:
+    """Writes and returns the partner details report of the period."""
+    channel = _partner_channel(spark, root, cfg)
+    return _stored_report(spark, root, "partner_commission_details", channel.cfg, channel.details(), out_root)
 
 
-def partner_commission_summary(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    """The partner summary report of the period (roster of both channels)."""
+def partner_commission_summary(spark: SparkSession, root: str, cfg: RunConfig | None = None,
+                               out_root: str | None = None) -> DataFrame:
+    """Writes and returns the partner summary report of the period (roster of both channels)."""
     channel = _partner_channel(spark, root, cfg)
-    return channel.summary(_direct_orders_of(channel.t, channel.cfg))
+    return _stored_report(spark, root, "partner_commission_summary", channel.cfg,
+                          channel.summary(_direct_orders_of(channel.t, channel.cfg)), out_root)
 
 
 def partner_profit_by_customer(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -464,9 +486,7 @@ def monthly_commission_run(spark: SparkSession, root: str, cfg: RunConfig | None
 
     Without ``out_root`` the reports go to a folder of the work area kept per input folder.
     """
-    import hashlib
-    out = out_root or f"{work_dir(spark)}/reports/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
-    return monthly.monthly_commission_run(_tables(spark, root), _cfg(cfg), out)
+    return monthly.monthly_commission_run(_tables(spark, root), _cfg(cfg), out_root or _report_root(spark, root))
 
 
 # --- estimates ------------------------------------------------------------------------------
@@ -495,10 +515,9 @@ def approx_frequent_charges(spark: SparkSession, root: str) -> DataFrame:
 STREAM_STATE_VERSION = 2
 
 
-def _stream_dir(spark: SparkSession, root: str, name: str) -> str:
-    """The checkpoint and sink folder of one stream job over one input folder (resumable)."""
-    import hashlib
-    key = hashlib.sha1(f"{root}|{STREAM_STATE_VERSION}".encode()).hexdigest()[:16]
+def _stream_dir(spark: SparkSession, root: str, name: str, cfg: RunConfig | None = None) -> str:
+    """The checkpoint and sink folder of one stream job over one input folder and configuration (resumable)."""
+    key = hashlib.sha1(f"{root}|{STREAM_STATE_VERSION}|{cfg}".encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/streams/{name}/{key}"
 
 
@@ -517,7 +536,7 @@ def stream_order_revenue(spark: SparkSession, root: str, cfg: RunConfig | None =
     from paysplit.streaming.payments import run_order_revenue
     t = _tables(spark, root)
     return run_order_revenue(spark, table_path(root, "payments"), t.charges, _cfg(cfg),
-                             _stream_dir(spark, root, "order_revenue"))
+                             _stream_dir(spark, root, "order_revenue", _cfg(cfg)))
 
 
 def stream_daily_rep_revenue(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -526,7 +545,7 @@ def stream_daily_rep_revenue(spark: SparkSession, root: str, cfg: RunConfig | No
     from paysplit.streaming.payments import run_daily_rep_revenue
     t = _tables(spark, root)
     return run_daily_rep_revenue(spark, table_path(root, "payments"), t.charges, t.sales_orders, t.order_owner,
-                                 _cfg(cfg), _stream_dir(spark, root, "daily_rep_revenue"))
+                                 _cfg(cfg), _stream_dir(spark, root, "daily_rep_revenue", _cfg(cfg)))
 
 
 def stream_lookup_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -539,7 +558,6 @@ def stream_lookup_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def billing_extract_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Typed snapshot tables of the twelve extracts, with the rows stored per table."""
-    import hashlib
     from paysplit.sources.ingest import ingest
     out = out_root or f"{work_dir(spark)}/snapshots/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
     return ingest(spark, root, out)

@@ -39,8 +39,8 @@ CACHE_STORE_VERSION = 2
 
 
 def default_store(tables: Tables, cfg: RunConfig) -> ProfitCacheStore:
-    """A cache store in the shared work folder, one per input folder and period start."""
-    ident = f"{tables.root}|{cfg.period.start.isoformat()}|{CACHE_STORE_VERSION}"
+    """A cache store in the shared work folder, one per input folder and run configuration."""
+    ident = f"{tables.root}|{cfg}|{CACHE_STORE_VERSION}"
     key = hashlib.sha1(ident.encode()).hexdigest()[:16]
     return ProfitCacheStore(tables.spark, f"{work_dir(tables.spark)}/profit_cache/{key}")
 

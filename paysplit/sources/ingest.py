@@ -23,12 +23,13 @@ class SchemaDrift(ValueError):
 
 
 def check_schema(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads an extract with the file's own schema and verifies it against the declared one."""
+    """Reads an extract after verifying the schema of each of its files against the declared one."""
     df = spark.read.parquet(table_path(root, name))
-    found = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     declared = [(f.name, f.dataType.simpleString()) for f in SCHEMAS[name].fields]
-    if found != declared:
-        raise SchemaDrift(f"{name}: expected {declared}, found {found}")
+    for file in df.inputFiles():
+        found = [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(file).schema.fields]
+        if found != declared:
+            raise SchemaDrift(f"{name}: expected {declared}, found {found} in {file}")
     return df
 
 

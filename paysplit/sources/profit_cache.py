@@ -109,10 +109,10 @@ class ProfitCacheStore:
 
 
 def write_cache_file(cache: DataFrame, path: str) -> None:
-    """Writes cache entries as JSON objects ``{"<barcode>": <profit or "NA">, ...}``, one per line.
+    """Writes cache entries as JSON objects ``{"<barcode>": <profit or "NA">, ...}``, one per file.
 
     Each task writes one object for its partition, so the export is as parallel
-    as the cache; a file holding a single object (one line) is the same format.
+    as the cache.
     """
     def to_objects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         members: dict[str, object] = {}
@@ -130,16 +130,17 @@ def write_cache_file(cache: DataFrame, path: str) -> None:
 def load_cache_file(spark: SparkSession, path: str) -> DataFrame:
     """Reads a saved cache file (or folder of them): one row per member of each JSON object.
 
-    Values are numbers or the failure marker "NA".  A missing path gives no rows.
+    Each file holds one object, indented or not; invalid JSON fails.  Values are numbers or the failure
+    marker "NA".  A missing path gives no rows.
     """
     if not exists(spark, path):
         return spark.createDataFrame([], CACHE_SCHEMA)
     try:
-        lines = spark.read.text(path)
+        files = spark.read.text(path, wholetext=True)
     except AnalysisException:
         return spark.createDataFrame([], CACHE_SCHEMA)
-    members = F.try_variant_get(F.try_parse_json(F.col("value")), "$", "map<string,variant>")
-    entries = lines.select(F.explode(members).alias("barcode", "v"))
+    members = F.variant_get(F.parse_json(F.col("value")), "$", "map<string,variant>")
+    entries = files.where(F.trim("value") != "").select(F.explode(members).alias("barcode", "v"))
     marker = F.try_variant_get(F.col("v"), "$", "string") == FAILURE_MARKER
     failed = F.coalesce(marker & (F.schema_of_variant(F.col("v")) == "STRING"), F.lit(False))
     return entries.select(

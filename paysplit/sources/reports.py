@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_period_report(spark: SparkSession, report: DataFrame, path: str,
-                        period_start: dt.date, fmt: str = "parquet") -> int:
-    """Writes one period of a report, replacing only that period; returns its stored row count."""
+def store_period_report(spark: SparkSession, report: DataFrame, path: str,
+                        period_start: dt.date, fmt: str = "parquet") -> DataFrame:
+    """Writes one period of a report, replacing only that period; returns the stored rows."""
     own = f"{path.rstrip('/')}/period_start={period_start.isoformat()}"  # an empty report replaces the old one too
     report.write.mode("overwrite").format(fmt).save(own)
-    return spark.read.schema(report.schema).format(fmt).load(own).count()
+    return spark.read.schema(report.schema).format(fmt).load(own)
+
+
+def write_period_report(spark: SparkSession, report: DataFrame, path: str,
+                        period_start: dt.date, fmt: str = "parquet") -> int:
+    """Writes one period of a report as ``store_period_report`` does; returns its stored row count."""
+    return store_period_report(spark, report, path, period_start, fmt).count()
 
 
 def write_csv(report: DataFrame, path: str, na_columns: tuple[str, ...] = ()) -> None:

@@ -26,41 +26,27 @@ def read_payment_stream(spark: SparkSession, path: str, files_per_batch: int | N
     return reader.parquet(stream_source(spark, path))
 
 
-def dedup_payments(payments: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each apply_id once.
-
-    Without ``horizon`` every id seen stays in the state store, which is exact
-    for copies arriving in any order.  With a horizon (such as "30 days") the
-    stream is watermarked on created_at, which copies share, and ids older than
-    the horizon are dropped from state: bounded state for feeds whose copies
-    arrive within that delay.
-    """
-    if horizon is None:
-        return payments.dropDuplicates(["apply_id"])
-    # Watermarks need a zoned timestamp; the cast is the same for every copy of a payment.
-    timed = payments.withColumn("_event_time", F.col("created_at").cast("timestamp"))
-    return (timed.withWatermark("_event_time", horizon)
-            .dropDuplicatesWithinWatermark(["apply_id"]).drop("_event_time"))
-
-
-def payment_dedup_stream(payments: DataFrame, horizon: str | None = None) -> DataFrame:
+def dedup_payments(payments: DataFrame) -> DataFrame:
+    """Each apply_id once, however late it or a copy of it arrives."""
+    return payments.dropDuplicates(["apply_id"])
+
+
+def payment_dedup_stream(payments: DataFrame) -> DataFrame:
     """Each apply_id once; deleted payments are kept with their deleted_at."""
-    return dedup_payments(payments, horizon)
+    return dedup_payments(payments)
 
 
-def run_payment_dedup(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None,
-                      horizon: str | None = None) -> DataFrame:
+def run_payment_dedup(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     """Writes the deduplicated feed to ``out`` (exactly once, via the file sink's log) and reads it back."""
-    stream = payment_dedup_stream(read_payment_stream(spark, source, files_per_batch), horizon)
+    stream = payment_dedup_stream(read_payment_stream(spark, source, files_per_batch))
     run_available(stream.writeStream.format("parquet").option("path", f"{out}/feed").outputMode("append"),
                   f"{out}/_checkpoint")
     return spark.read.schema(SCHEMAS["payments"]).parquet(f"{out}/feed")
 
 
-def order_revenue_stream(payments: DataFrame, charges: DataFrame, cfg: RunConfig,
-                         horizon: str | None = None) -> DataFrame:
+def order_revenue_stream(payments: DataFrame, charges: DataFrame, cfg: RunConfig) -> DataFrame:
     """Running per-order revenue over every live payment seen so far, each apply_id once."""
-    live = dedup_payments(payments.filter(F.col("deleted_at").isNull()), horizon)
+    live = dedup_payments(payments.filter(F.col("deleted_at").isNull()))
     ch = charges.filter(F.col("order_id").isNotNull()).select("charge_id", "order_id", "currency")
     joined = live.join(ch, "charge_id")
     _, pay, ref = usd_parts(F.col("amount"), F.col("currency"), cfg)
@@ -71,8 +57,8 @@ def order_revenue_stream(payments: DataFrame, charges: DataFrame, cfg: RunConfig
 
 
 def run_order_revenue(spark: SparkSession, source: str, charges: DataFrame, cfg: RunConfig, out: str,
-                      files_per_batch: int | None = None, horizon: str | None = None) -> DataFrame:
-    stream = order_revenue_stream(read_payment_stream(spark, source, files_per_batch), charges, cfg, horizon)
+                      files_per_batch: int | None = None) -> DataFrame:
+    stream = order_revenue_stream(read_payment_stream(spark, source, files_per_batch), charges, cfg)
     run_available(stream.writeStream.outputMode("update").foreachBatch(versioned_writer(f"{out}/updates")),
                   f"{out}/_checkpoint")
     current = latest_versions(spark, f"{out}/updates", ["order_id"])
@@ -83,9 +69,9 @@ def run_order_revenue(spark: SparkSession, source: str, charges: DataFrame, cfg:
 
 
 def daily_rep_revenue_stream(payments: DataFrame, charges: DataFrame, sales_orders: DataFrame,
-                             order_owner: DataFrame, cfg: RunConfig, horizon: str | None = None) -> DataFrame:
+                             order_owner: DataFrame, cfg: RunConfig) -> DataFrame:
     """Daily direct net USD revenue per selling user, from the live payments seen so far."""
-    live = dedup_payments(payments.filter(F.col("deleted_at").isNull()), horizon)
+    live = dedup_payments(payments.filter(F.col("deleted_at").isNull()))
     ch = charges.filter(F.col("order_id").isNotNull()).select("charge_id", "order_id", "currency")
     method = F.col("charge_method")
     orders = sales_orders.filter(method.isNotNull() & (method != cfg.partner_method)).select("order_id")
@@ -101,9 +87,9 @@ def daily_rep_revenue_stream(payments: DataFrame, charges: DataFrame, sales_orde
 
 def run_daily_rep_revenue(spark: SparkSession, source: str, charges: DataFrame, sales_orders: DataFrame,
                           order_owner: DataFrame, cfg: RunConfig, out: str,
-                          files_per_batch: int | None = None, horizon: str | None = None) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     stream = daily_rep_revenue_stream(read_payment_stream(spark, source, files_per_batch), charges,
-                                      sales_orders, order_owner, cfg, horizon)
+                                      sales_orders, order_owner, cfg)
     run_available(stream.writeStream.outputMode("update").foreachBatch(versioned_writer(f"{out}/updates")),
                   f"{out}/_checkpoint")
     current = latest_versions(spark, f"{out}/updates", ["day", "sales_user_id"])

@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from paysplit.config import RunConfig
 from paysplit.operators.lookup import lookup_outcomes
 from paysplit.plans.lookups import refresh_profit_cache, replayed_cache_before
@@ -60,6 +62,16 @@ def test_cache_file_round_trip(spark, sf001, tmp_path):
     assert back.exceptAll(outcomes).count() == 0 and outcomes.exceptAll(back).count() == 0
 
 
+def test_indented_cache_file_loads_and_invalid_json_fails(spark, tmp_path):
+    # Made-up cache files.
+    good, bad = tmp_path / "good.json", tmp_path / "bad.json"
+    good.write_text('{\n  "a": 1.5,\n  "b": "NA"\n}\n')
+    bad.write_text('{"a": 1.5,')
+    assert sorted(map(tuple, load_cache_file(spark, str(good)).collect())) == [("a", 1.5, False), ("b", None, True)]
+    with pytest.raises(Exception, match="MALFORMED"):
+        load_cache_file(spark, str(bad)).collect()
+
+
 def test_missing_cache_file_gives_no_rows(spark, tmp_path):
     assert load_cache_file(spark, str(tmp_path / "absent.json")).count() == 0
 

@@ -3,6 +3,7 @@
 from paysplit import jobs
 from paysplit.config import RunConfig
 from paysplit.sources.tables import read_table
+from paysplit.sources.tables import SCHEMAS
 from paysplit.streaming.lookups import run_lookup_outcomes
 from paysplit.streaming.payments import run_order_revenue, run_payment_dedup
 from paysplit.testing import compare
@@ -55,18 +56,13 @@ def test_stream_jobs_on_extract_folder(spark, sf001):
     assert jobs.stream_lookup_outcomes(spark, sf001).count() > 0
 
 
-def test_dedup_with_horizon_keeps_each_id_once(spark, sf001, tmp_path):
+def test_a_payment_that_first_arrives_years_late_is_kept(spark, tmp_path):
+    # Made-up payments: the second file brings an old one and a copy.
     source, out = str(tmp_path / "in"), str(tmp_path / "out")
-    payments = read_table(spark, sf001, "payments")
-    payments.orderBy("created_at").repartition(4, "apply_id").write.mode("append").parquet(source)
-    feed = run_payment_dedup(spark, source, out, horizon="400 days")
-    assert feed.count() == feed.select("apply_id").distinct().count() == \
-        payments.select("apply_id").distinct().count()
-
-
-def test_order_revenue_with_horizon_matches_batch(spark, sf001, tmp_path):
-    source, out = str(tmp_path / "in"), str(tmp_path / "out")
-    read_table(spark, sf001, "payments").write.mode("append").parquet(source)
-    result = run_order_revenue(spark, source, read_table(spark, sf001, "charges"), RunConfig(), out,
-                               horizon="400 days")
-    assert compare(result, sf001, STREAM_ORDER_REVENUE_SQL) == []
+    for ids, year in (([1, 2], 2026), ([2, 3], 2019)):
+        rows = spark.createDataFrame([(i,) for i in ids], "apply_id long").selectExpr(
+            *[f"cast({'apply_id' if f.name == 'apply_id' else repr(f'{year}-01-01') if f.name == 'created_at' else 'null'}"
+              f" as {f.dataType.simpleString()}) as {f.name}" for f in SCHEMAS["payments"].fields])
+        rows.write.mode("append").parquet(source)
+        feed = run_payment_dedup(spark, source, out)
+    assert sorted(r.apply_id for r in feed.collect()) == [1, 2, 3]
