@@ -21,9 +21,9 @@ USD = T.DecimalType(28, 6)
 REVENUE = T.DecimalType(24, 6)
 # Commission base (revenue x rate) and split fractions (percent / 100).
 COMMISSION = T.DecimalType(22, 8)
-FRACTION = T.DecimalType(10, 4)
-SHARE = T.DecimalType(33, 12)
-TOTAL = T.DecimalType(38, 12)
+FRACTION = T.DecimalType(12, 8)
+SHARE = T.DecimalType(35, 16)
+TOTAL = T.DecimalType(36, 16)
 
 
 def fx_rate(currency: Column, rates: dict[str, Decimal]) -> Column:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from dataclasses import replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from paysplit.operators import payments as payments_ops
 from paysplit.operators import quality, splits
 from paysplit.plans.direct import DirectChannel
 from paysplit.plans.lookups import refresh_profit_cache
-from paysplit.plans import monthly
+from paysplit.plans import monthly, statements
 from paysplit.plans.partner import PartnerChannel
 from paysplit.session import materialize, work_dir
 from paysplit.sources.reports import store_period_report
@@ -424,19 +426,11 @@ def offender_sample(spark: SparkSession, root: str, cfg: RunConfig | None = None
 
 def missing_samples(spark: SparkSession, root: str, cfg: RunConfig | None = None,
                     samples: DataFrame | None = None) -> DataFrame:
-    """Direct orders whose sample id is absent from the sample registry.
-
-    The extracts carry no registry; by default the samples that some order
-    created first (the sample's own, non-redraw order) stand in for it.
-    """
+    """Direct orders whose sample id is absent from the sample registry (the ``samples`` table by default)."""
     t, c = _tables(spark, root), _cfg(cfg)
-    direct = _direct_orders_of(t, c)
-    if samples is None:
-        samples = (t.sales_orders.filter(F.col("sample_id").isNotNull()
-                                         & (F.coalesce(F.lower(F.trim(F.col("note"))), F.lit("")) != c.redraw_note))
-                   .select("sample_id").distinct())
-    return (direct.select("order_id", "sample_id").distinct()
-            .join(samples, "sample_id", "left_anti"))
+    registry = t.samples if samples is None else samples
+    return (_direct_orders_of(t, c).select("order_id", "sample_id").distinct()
+            .join(registry.select("sample_id"), "sample_id", "left_anti"))
 
 
 # --- months and restatements ----------------------------------------------------------------
@@ -489,6 +483,52 @@ def monthly_commission_run(spark: SparkSession, root: str, cfg: RunConfig | None
     return monthly.monthly_commission_run(_tables(spark, root), _cfg(cfg), out_root or _report_root(spark, root))
 
 
+def _month(year: int, month: int, **rates: str) -> RunConfig:
+    cfg = DEFAULT.with_period(Period.month(year, month))
+    return replace(cfg, fx_rates={code: Decimal(rate) for code, rate in rates.items()}) if rates else cfg
+
+
+# Months closed by the catch-up unless others are given, with month-end rates to USD.
+CATCH_UP_MONTHS = (
+    _month(2026, 1, usd="1", eur="1.20", gbp="1.38", chf="1.31", nok="0.104", sek="0.114", mxn="0.058",
+           jpy="0.0066", dkk="0.16"),
+    _month(2026, 2),
+)
+
+
+def commission_catch_up(spark: SparkSession, root: str, months: tuple[RunConfig, ...] = CATCH_UP_MONTHS,
+                        out_root: str | None = None) -> DataFrame:
+    """Closes several months in order, each with its own rates, one lasting profit cache and a sample check."""
+    t = _tables(spark, root)
+    return monthly.commission_catch_up(t, months, out_root or f"{_report_root(spark, root)}/catch_up", samples=t.samples)
+
+
+def commission_report_export(spark: SparkSession, root: str, cfg: RunConfig | None = None,
+                             out_root: str | None = None) -> DataFrame:
+    """Exports the period's four reports as CSV files, under ``csv`` in the report folder."""
+    out = out_root or _report_root(spark, root)
+    return monthly.commission_report_export(_tables(spark, root), _cfg(cfg), out, f"{out}/csv")
+
+
+def commission_revenue_bridge(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """From all payments of the period to the direct revenue that earns commission."""
+    return statements.commission_revenue_bridge(_tables(spark, root), _cfg(cfg))
+
+
+def commission_statements(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """The orders behind every user's final commission, per channel."""
+    t, c = _tables(spark, root), _cfg(cfg)
+    return statements.commission_statements(t, c, refresh_profit_cache(t, c))
+
+
+def split_plan_simulation(spark: SparkSession, root: str, cfg: RunConfig | None = None,
+                          proposed_rules: DataFrame | None = None) -> DataFrame:
+    """Final commissions under proposed split rules (by default, every general share halved)."""
+    t, c = _tables(spark, root), _cfg(cfg)
+    rules = statements.halved_general_rules(t.split_rules) if proposed_rules is None else proposed_rules
+    return statements.split_plan_simulation(t, c, refresh_profit_cache(t, c), rules)
+
+
 # --- estimates ------------------------------------------------------------------------------
 
 def approx_distinct_patients_by_rep(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:

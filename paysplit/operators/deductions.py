@@ -142,6 +142,7 @@ def apply_adjustments(orders: DataFrame, classes: DataFrame, consult: DataFrame,
         F.when(deduct, F.col("p1") - fees).otherwise(F.col("p1")).cast(REVENUE).alias("revenue_payment"),
         "revenue_refund", "special_deduction", "total_markup", "consultation_fee", "concierge_fee",
         comment.alias("comment"),
+        F.when(deduct, fees).otherwise(0).cast(REVENUE).alias("fees_deducted"),
     )
 
 
@@ -154,5 +155,5 @@ def _no_rule(flag: dict) -> F.Column:
 
 def adjustments_as_double(df: DataFrame) -> DataFrame:
     money = ["revenue_payment", "revenue_refund", "special_deduction", "total_markup",
-             "consultation_fee", "concierge_fee"]
+             "consultation_fee", "concierge_fee", "fees_deducted"]
     return df.select(*[as_double(F.col(c)).alias(c) if c in money else F.col(c) for c in df.columns])

@@ -96,12 +96,13 @@ def charge_totals(payments: DataFrame, *extra_keys: str) -> DataFrame:
 
 def order_revenue_exact(payments: DataFrame, charges: DataFrame, cfg: RunConfig,
                         period: Period | None = ..., as_of: dt.datetime | None = None,
-                        by_month: bool = False) -> DataFrame:
+                        by_month: bool = False, with_unlinked: bool = False) -> DataFrame:
     """order_id, revenue_payment, revenue_refund (decimals), payments, for one period.
 
     With ``by_month`` every calendar month of the window is its own period and
     the result carries a ``month`` key (first day of the month): one scan of the
-    payments serves all months.
+    payments serves all months.  With ``with_unlinked`` charges that bill no order
+    add a row with a NULL order_id.
     """
     window = cfg.period if period is ... else period
     live = live_payments(payments, window, as_of)
@@ -110,7 +111,7 @@ def order_revenue_exact(payments: DataFrame, charges: DataFrame, cfg: RunConfig,
         live = live.withColumn("month", F.trunc(F.col("created_at"), "month"))
         keys = ("month",)
     totals = charge_totals(live, *keys)
-    ch = (charges.filter(F.col("order_id").isNotNull())
+    ch = ((charges if with_unlinked else charges.filter(F.col("order_id").isNotNull()))
           .select("charge_id", "order_id", fx_rate(currency_code(F.col("currency")), cfg.fx_rates).alias("rate")))
     joined = totals.join(ch, "charge_id")
     pay = (F.col("positive") * F.col("rate")).cast(CHARGE_USD)

@@ -60,6 +60,12 @@ def unresolved_role_rows(direct: DataFrame | None, partner: DataFrame | None, st
             .select(*OFFENDER_COLUMNS))
 
 
+def missing_sample_rows(direct: DataFrame, samples: DataFrame) -> DataFrame:
+    """Direct order rows whose sample is not in the registry."""
+    return (_tagged(direct, None, "sample_id").join(samples.select("sample_id"), "sample_id", "left_anti")
+            .select(*OFFENDER_COLUMNS))
+
+
 def missing_customer_rows(direct_chosen: DataFrame | None, partner_known: DataFrame | None) -> DataFrame:
     """Commission rows without the customer their split rules need."""
     return (_tagged(direct_chosen, partner_known, "customer_id")

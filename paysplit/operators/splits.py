@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from paysplit.config import RunConfig
 from paysplit.functions.money import COMMISSION, SHARE, as_double, commission_base, percent_share
 
-PERCENT = T.DecimalType(9, 2)
+PERCENT = T.DecimalType(12, 6)
 
 
 def compile_rules_exact(split_rules: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,21 +46,48 @@ def default_store(tables: Tables, cfg: RunConfig) -> ProfitCacheStore:
     return ProfitCacheStore(tables.spark, f"{work_dir(tables.spark)}/profit_cache/{key}")
 
 
-def refresh_profit_cache(tables: Tables, cfg: RunConfig, store: ProfitCacheStore | None = None,
-                         service=None, period_orders: DataFrame | None = None) -> DataFrame:
-    """New cache: the old one plus an answer for every uncached barcode of the period's partner orders.
+def lasting_store(tables: Tables) -> ProfitCacheStore:
+    """A cache store in the shared work folder that all periods and runs over one input folder share."""
+    key = hashlib.sha1(f"{tables.root}|{CACHE_STORE_VERSION}".encode()).hexdigest()[:16]
+    return ProfitCacheStore(tables.spark, f"{work_dir(tables.spark)}/profit_cache/lasting-{key}")
 
-    Without a store, one is kept in the work folder and seeded with the cache
-    as it stood at the period start; without a service, recorded answers are
-    replayed.  ``period_orders`` passes the period's partner orders when the
-    caller has already computed them.
-    """
-    store = store or default_store(tables, cfg)
-    if store.latest_version() is None:
-        store.seed(replayed_cache_before(tables, cfg))
+
+def _barcodes_and_service(tables: Tables, cfg: RunConfig, service, period_orders: DataFrame | None):
     service = service or RecordedLookupService(tables.profit_responses)
     if period_orders is None:
         period_orders = orders.partner_orders(tables.sales_orders, tables.customers, tables.order_owner,
                                               tables.staff, cfg)
-    wanted = lookup.partner_barcodes(period_orders)
-    return store.refresh(wanted, lambda barcodes: answer_barcodes(service, barcodes))
+    return lookup.partner_barcodes(period_orders), lambda barcodes: answer_barcodes(service, barcodes)
+
+
+def refresh_profit_cache(tables: Tables, cfg: RunConfig, store: ProfitCacheStore | None = None,
+                         service=None, period_orders: DataFrame | None = None) -> DataFrame:
+    """New cache: the old one plus an answer for every uncached barcode of the period's partner orders.
+
+    A given store starts empty, so a live service is asked for every barcode once.  Without a store, one is
+    kept in the work folder and seeded with the cache as it stood at the period start; without a service,
+    recorded answers are replayed.  ``period_orders`` passes the period's partner orders when the caller has
+    already computed them.
+    """
+    if store is None:
+        store = default_store(tables, cfg)
+        if store.latest_version() is None:
+            store.seed(replayed_cache_before(tables, cfg))
+    elif store.latest_version() is None:
+        store.seed(store.read())
+    return store.refresh(*_barcodes_and_service(tables, cfg, service, period_orders))
+
+
+def look_up_profits(tables: Tables, cfg: RunConfig, store: ProfitCacheStore | None, service,
+                    period_orders: DataFrame) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """The cache that ``refresh_profit_cache`` would store, and a function that stores it.
+
+    Fetched answers are kept at once; the cache gets a new version only when the function is called, so a
+    run can check its rows first.
+    """
+    first = None
+    if store is None:
+        store = default_store(tables, cfg)
+        first = replayed_cache_before(tables, cfg)
+    cache, changed = store.look_up(*_barcodes_and_service(tables, cfg, service, period_orders), first)
+    return cache, lambda: store.commit(cache) if changed else cache

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysplit.config import Period, RunConfig
-from paysplit.operators import lookup, payments
+from paysplit.operators import lookup, orders, payments, quality
+from paysplit.operators.reports import DETAIL_MONEY
 from paysplit.plans.direct import DirectChannel
-from paysplit.plans.lookups import refresh_profit_cache
+from paysplit.plans.lookups import lasting_store, look_up_profits
 from paysplit.plans.partner import PartnerChannel
-from paysplit.sources.reports import write_period_report
+from paysplit.sources.reports import read_csv, read_period_report, write_csv, write_period_report
 from paysplit.sources.tables import Tables
 
 REPORTS = ("direct_commission_details", "direct_commission_summary",
@@ -21,14 +24,15 @@ RUN_SCHEMA = "report string, period_start date, rows bigint"
 
 
 def monthly_commission_run(tables: Tables, cfg: RunConfig, out_root: str,
-                           store=None, service=None) -> DataFrame:
+                           store=None, service=None, samples: DataFrame | None = None) -> DataFrame:
     """Validates both channels, refreshes the profit cache and writes the four reports.
 
-    No report is written unless every check of both channels passes, and the
-    cache is refreshed only after those of the direct channel; a period
+    Nothing is written unless every check of both channels passes (only fetched
+    lookup answers are kept, so that they aren't asked for again); a period
     with no payments, no paid orders or no partner orders ends the run without
-    output.  Each report is a table partitioned by ``period_start``; a rerun
-    replaces exactly its own period.
+    output.  With ``samples``, direct orders whose sample is not in that registry
+    stop the run too.  Each report is a table partitioned by ``period_start``; a
+    rerun replaces exactly its own period.
     """
     spark = tables.spark
     direct = DirectChannel(tables, cfg, reuse_commissions=True)
@@ -38,11 +42,16 @@ def monthly_commission_run(tables: Tables, cfg: RunConfig, out_root: str,
         return spark.createDataFrame([], RUN_SCHEMA)
 
     direct.validate()
-    cache = refresh_profit_cache(tables, cfg, store, service, period_orders=partner_orders)
-    partner = PartnerChannel(tables, cfg, cache, reuse_commissions=True)
-    partner.orders = partner_orders  # the orders already computed for the input counts
-    partner.validate()  # whether a customer is needed depends on the looked-up profit
-
+    if samples is not None:
+        quality.require_none({"missing_sample": quality.missing_sample_rows(direct.orders, samples)},
+                             cfg.offenders_shown)
+    cache, store_cache = look_up_profits(tables, cfg, store, service, partner_orders)
+    checked = PartnerChannel(tables, cfg, cache)
+    checked.orders = partner_orders  # the orders already computed for the input counts
+    checked.validate()  # whether a customer is needed depends on the looked-up profit
+
+    partner = PartnerChannel(tables, cfg, store_cache(), reuse_commissions=True)
+    partner.orders = partner_orders
     frames = {
         "direct_commission_details": direct.details(),
         "direct_commission_summary": direct.summary(),
@@ -57,6 +66,84 @@ def monthly_commission_run(tables: Tables, cfg: RunConfig, out_root: str,
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 
+def commission_catch_up(tables: Tables, months: Sequence[RunConfig], out_root: str, store=None, service=None,
+                        samples: DataFrame | None = None) -> DataFrame:
+    """Closes several months in order and returns the totals of every report written.
+
+    Each month is a monthly run under its own configuration (period, exchange rates).  All months share one
+    profit cache that outlasts the run, so a barcode is asked for once, and ``samples`` is the registry that
+    every month is checked against.  A month that fails a check writes nothing and stops the job; the months
+    before it stay.  ``new_barcodes`` counts a month's barcodes that no earlier month of the run had.
+    """
+    store = store or lasting_store(tables)
+    totals = []
+    for cfg in months:
+        written = monthly_commission_run(tables, cfg, out_root, store, service, samples)
+        if not written.isEmpty():
+            totals += [report_totals(tables.spark, out_root, name, cfg) for name in REPORTS]
+    if not totals:
+        return tables.spark.createDataFrame(
+            [], "period_start date, report string, rows bigint, revenue double, commission_final double, new_barcodes bigint")
+    return (reduce(DataFrame.unionByName, totals).join(_new_barcodes(tables, months), "period_start", "left")
+            .withColumn("new_barcodes", F.coalesce("new_barcodes", F.lit(0))))
+
+
+def report_totals(spark: SparkSession, out_root: str, name: str, cfg: RunConfig) -> DataFrame:
+    """One row: a stored report's rows, revenue and final commission for the period."""
+    report = read_period_report(spark, f"{out_root.rstrip('/')}/{name}", cfg.period.start.date())
+    revenue = F.col("revenue") if "revenue" in report.columns else F.col("revenue_payment") + F.col("revenue_refund")
+    return report.agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(revenue), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("commission_final"), F.lit(0.0)).alias("commission_final"),
+    ).select(F.lit(cfg.period.start.date()).alias("period_start"), F.lit(name).alias("report"), "*")
+
+
+def _new_barcodes(tables: Tables, months: Sequence[RunConfig]) -> DataFrame:
+    """Per month, its partner barcodes that no earlier month of the list had (NULL and empty ones left out)."""
+    seen = reduce(DataFrame.unionByName, [
+        orders.partner_candidates(tables.sales_orders, cfg, cfg.period).where("barcode != ''")
+        .select("barcode", F.lit(i).alias("i"), F.lit(cfg.period.start.date()).alias("period_start"))
+        for i, cfg in enumerate(months)])
+    first = seen.groupBy("barcode").agg(F.min_by("period_start", "i").alias("period_start"))
+    return first.groupBy("period_start").agg(F.count(F.lit(1)).alias("new_barcodes"))
+
+
+def commission_report_export(tables: Tables, cfg: RunConfig, out_root: str, export_root: str) -> DataFrame:
+    """Runs a month and exports its four reports as CSV files; returns what the files hold.
+
+    Money masked by a failed lookup is shown as NA.  Exporting a period again replaces its files.
+    """
+    spark = tables.spark
+    found = []
+    for name in [row["report"] for row in monthly_commission_run(tables, cfg, out_root).collect()]:
+        day = cfg.period.start.date()
+        report = read_period_report(spark, f"{out_root.rstrip('/')}/{name}", day)
+        masked = tuple(DETAIL_MONEY) if "api_failed" in report.columns else ()
+        path = f"{export_root.rstrip('/')}/{name}/period_start={day.isoformat()}"
+        write_csv(report.drop("api_failed"), path, masked, mode="overwrite")
+        found.append(_export_contents(name, read_csv(spark, path)))
+    if not found:
+        return spark.createDataFrame([], "report string, header string, rows bigint, na_rows bigint, revenue double, "
+                                         "commission_final double, name_length bigint")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _export_contents(name: str, file: DataFrame) -> DataFrame:
+    details = "revenue_payment" in file.columns
+
+    def total(*columns: str):
+        parts = [F.coalesce(F.expr(f"try_cast({c} as double)"), F.lit(0.0)) for c in columns]
+        return F.coalesce(F.sum(reduce(lambda a, b: a + b, parts)), F.lit(0.0))
+
+    return file.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("revenue_payment") == "NA" if details else F.lit(False)).alias("na_rows"),
+        total(*(("revenue_payment", "revenue_refund") if details else ("revenue",))).alias("revenue"),
+        total("commission_final").alias("commission_final"),
+        F.coalesce(F.sum(F.length("customer_name" if details else "sales_name")), F.lit(0)).cast("long").alias("name_length"),
+    ).select(F.lit(name).alias("report"), F.lit(",".join(file.columns)).alias("header"), "*")
+
+
 def rep_commission_by_month(tables: Tables, cfg: RunConfig, first: dt.date = dt.date(2025, 9, 1),
                             last: dt.date = dt.date(2026, 8, 1)) -> DataFrame:
     """Direct summary of every month from ``first`` to ``last``, unresolvable orders left out.
@@ -99,10 +186,11 @@ def rep_month_over_month(by_month: DataFrame) -> DataFrame:
 
 def commission_restatement(tables: Tables, cfg: RunConfig, as_of: dt.datetime) -> DataFrame:
     """Per rep: final direct commission as run at ``as_of`` and as it stands now."""
-    then = DirectChannel(tables, cfg, as_of=as_of).summary().select(
-        "new_sales_id", F.col("commission_final").alias("final_then"))
-    now = DirectChannel(tables, cfg).summary().select(
-        "new_sales_id", F.col("commission_final").alias("final_now"))
+    sides = {"final_then": DirectChannel(tables, cfg, as_of=as_of), "final_now": DirectChannel(tables, cfg)}
+    for channel in sides.values():
+        channel.validate()
+    then, now = (channel.summary().select("new_sales_id", F.col("commission_final").alias(name))
+                 for name, channel in sides.items())
     joined = then.join(now, "new_sales_id", "full")
     return joined.select(
         "new_sales_id",

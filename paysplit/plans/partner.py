@@ -120,7 +120,11 @@ class PartnerChannel:
     def details(self) -> DataFrame:
         return reports.detail_report(self.commissions_exact, with_failures=True)
 
+    @cached_property
+    def counted(self) -> DataFrame:
+        """The commission rows that count in the summary: those with a known profit."""
+        return self.commissions_exact.filter(~F.col("api_failed") & F.col("_known"))
+
     def summary(self, direct_orders: DataFrame) -> DataFrame:
-        counted = self.commissions_exact.filter(~F.col("api_failed") & F.col("_known"))
         seniors = splits.senior_of_role(self.t.staff, self.t.split_rules, self.cfg)
-        return reports.summary_report(counted, self.roster(direct_orders), seniors, self.cfg, self.keys)
+        return reports.summary_report(self.counted, self.roster(direct_orders), seniors, self.cfg, self.keys)

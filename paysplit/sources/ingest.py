@@ -18,6 +18,10 @@ from paysplit.sources.storage import child_dirs, is_committed
 from paysplit.sources.tables import SCHEMAS, TABLE_NAMES, table_path
 
 
+# The billing extracts; the registry of samples is kept by another system.
+EXTRACTS = tuple(name for name in TABLE_NAMES if name != "samples")
+
+
 class SchemaDrift(ValueError):
     """An extract's columns or types differ from the declared schema."""
 
@@ -49,7 +53,7 @@ def read_snapshot(spark: SparkSession, out_root: str, name: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, root: str, out_root: str,
-           tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
+           tables: tuple[str, ...] = EXTRACTS) -> DataFrame:
     """Writes one snapshot per extract; returns (table_name, rows) with the stored counts."""
     frames = {name: check_schema(spark, root, name) for name in tables}
     run_id = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"

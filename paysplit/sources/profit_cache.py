@@ -86,26 +86,36 @@ class ProfitCacheStore:
         path = f"{self._answers_path(base)}/{uuid.uuid4().hex}"
         answers.select("barcode", "profit", "failed").write.mode("errorifexists").parquet(path)
 
-    def refresh(self, wanted: DataFrame, answer) -> DataFrame:
-        """Caches every barcode of ``wanted`` (one column ``barcode``) not cached yet.
+    def look_up(self, wanted: DataFrame, answer, first: DataFrame | None = None) -> tuple[DataFrame, bool]:
+        """The cache with an entry for every barcode of ``wanted``, and whether it differs from the stored version.
 
-        ``answer(barcodes) -> DataFrame[barcode, profit, failed]`` performs the
-        lookups; it is evaluated by exactly one write.
+        ``answer(barcodes) -> DataFrame[barcode, profit, failed]`` is asked for the barcodes that are neither
+        cached nor answered yet, and evaluated by exactly one write, so no barcode is asked for again. No
+        version is written. ``first`` stands for the cache of a store without versions.
         """
         base = self.latest_version()
-        if base is None:
-            raise RuntimeError("seed the cache store before refreshing it")
-        old = self.read(base)
+        old = self.read(base) if base is not None or first is None else materialize(self.spark, first)
+        key = -1 if base is None else base
         # The work list is read three times below; it is computed once.
         todo = materialize(self.spark, wanted.select("barcode").distinct()
                            .join(old.select("barcode"), "barcode", "left_anti"))
-        pending = todo.join(self.stored_answers(base).select("barcode"), "barcode", "left_anti")
+        pending = todo.join(self.stored_answers(key).select("barcode"), "barcode", "left_anti")
         if not pending.isEmpty():
-            self.store_answers(base, answer(pending))
-        answered = self.stored_answers(base).join(todo, "barcode", "left_semi")
+            self.store_answers(key, answer(pending))
+        answered = self.stored_answers(key).join(todo, "barcode", "left_semi")
         if answered.isEmpty():
-            return old
-        return self.write(merge_cache(old, answered), self._next_free(base + 1))
+            return old, base is None
+        return merge_cache(old, answered), True
+
+    def commit(self, cache: DataFrame) -> DataFrame:
+        """Writes a cache as the next version."""
+        latest = self.latest_version()
+        return self.write(cache, self._next_free(0 if latest is None else latest + 1))
+
+    def refresh(self, wanted: DataFrame, answer) -> DataFrame:
+        """Caches every barcode of ``wanted`` (one column ``barcode``) not cached yet, as ``look_up`` finds them."""
+        cache, changed = self.look_up(wanted, answer)
+        return self.commit(cache) if changed else cache
 
 
 def write_cache_file(cache: DataFrame, path: str) -> None:

@@ -22,9 +22,23 @@ def write_period_report(spark: SparkSession, report: DataFrame, path: str,
     return store_period_report(spark, report, path, period_start, fmt).count()
 
 
-def write_csv(report: DataFrame, path: str, na_columns: tuple[str, ...] = ()) -> None:
-    """CSV with a header; NULL money of failed lookups is shown as NA."""
+def read_period_report(spark: SparkSession, path: str, period_start: dt.date) -> DataFrame:
+    """The stored rows of one period of a report."""
+    return spark.read.parquet(f"{path.rstrip('/')}/period_start={period_start.isoformat()}")
+
+
+def write_csv(report: DataFrame, path: str, na_columns: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
+    """CSV with a header; NULL money of failed lookups is shown as NA.
+
+    Every value is quoted, so text with commas, quotes, line breaks or outer spaces reads back unchanged.
+    """
     df = report
     for c in na_columns:
         df = df.withColumn(c, F.coalesce(F.col(c).cast("string"), F.lit("NA")))
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode(mode).options(header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False,
+                                ignoreTrailingWhiteSpace=False).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Reads files of ``write_csv``, every column as text."""
+    return spark.read.options(header=True, multiLine=True, escape='"').csv(path)

@@ -85,6 +85,7 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("body", T.StringType()),
         T.StructField("received_at", T.TimestampNTZType()),
     ]),
+    "samples": T.StructType([T.StructField("sample_id", T.LongType())]),
 }
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
@@ -175,3 +176,7 @@ class Tables:
     @cached_property
     def profit_responses(self) -> DataFrame:
         return self.get("profit_responses")
+
+    @cached_property
+    def samples(self) -> DataFrame:
+        return self.get("samples")
