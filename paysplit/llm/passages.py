@@ -47,11 +47,28 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last = np.maximum(count - SEED_WORDS - WINDOW + 1, 0)
             whole = (at <= np.repeat(last, count)) & (left >= SEED_WORDS)
             chosen = _positions(hashes, low, np.flatnonzero(whole), found.first[row + 1] if len(row) else row)
+            seeds = _numbered(hashes[chosen], row[chosen], at[chosen])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[chosen].view(np.int64)), batch.column(0).slice(texts.first, texts.rows).take(pa.array(row[chosen])),
+                [pa.array(seeds.view(np.int64)), batch.column(0).slice(texts.first, texts.rows).take(pa.array(row[chosen])),
                  pa.array(at[chosen].astype(np.int32))], names=["seed", "doc_id", "at"])
 
 
+def _numbered(seeds: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Seeds that repeat at once, as in a run of one word, told apart by their number in the run.
+
+    Otherwise all of a run would match one place of its source, which makes no chain.  The numbers start anew
+    after as many words as the shortest passage has seeds for, so that a longer run matches a shorter one throughout.
+    """
+    if len(seeds) < 2:
+        return seeds
+    index = np.arange(len(seeds))
+    step = np.diff(at)
+    goes_on = np.concatenate([[False], (seeds[1:] == seeds[:-1]) & (row[1:] == row[:-1]) & (step <= WINDOW)])
+    start = np.maximum.accumulate(np.where(goes_on, 0, index))
+    cycle = (MIN_WORDS - SEED_WORDS + 1) // np.clip(step[np.minimum(start, len(step) - 1)], 1, WINDOW)
+    return seeds + ((index - start) % cycle).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
 def _positions(hashes: np.ndarray, low: np.ndarray, windows: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Positions that hold the minimum of one of the windows."""
     chosen = np.zeros(len(hashes) + 1, dtype=bool)
