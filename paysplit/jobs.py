@@ -599,19 +599,20 @@ def stream_lookup_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def billing_extract_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Typed snapshot tables of the twelve extracts, with the rows stored per table."""
     from paysplit.sources.ingest import ingest
-    out = out_root or f"{work_dir(spark)}/snapshots/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
+    out = out_root or f"{work_dir(spark)}/extracts/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
     return ingest(spark, root, out)
 
 
 # --- models ---------------------------------------------------------------------------------
 
 def refund_propensity_model(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    """Learned chance of a later refund for every paid order, trained on orders before the period."""
+    """Learned chance of a refund after the period's start for every order paid by then, trained 60 days earlier."""
     from paysplit.operators import models
     t, c = _tables(spark, root), _cfg(cfg)
-    features = materialize(spark, models.order_refund_features(t.payments, t.charges, t.sales_orders,
-                                                               t.order_items, c))
-    return models.refund_propensity_model(features, c.period.start - dt.timedelta(days=90))
+    past, current = (materialize(spark, models.order_refund_features(
+        t.payments, t.charges, t.sales_orders, t.order_items, c, known_at))
+        for known_at in (c.period.start - dt.timedelta(days=60), c.period.start))
+    return models.refund_propensity_model(past, current)
 
 
 def rep_revenue_forecast(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -630,12 +631,12 @@ def rep_revenue_forecast(spark: SparkSession, root: str, cfg: RunConfig | None =
 
 
 def lookup_failure_model(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    """Learned chance that a partner barcode's profit lookup fails."""
+    """Learned chance that the profit lookup fails, for barcodes that come with the period or later."""
     from paysplit.operators import models
     t, c = _tables(spark, root), _cfg(cfg)
     features = materialize(spark, models.barcode_features(t.sales_orders,
                                                           lookup.lookup_outcomes(t.profit_responses), c))
-    return models.lookup_failure_model(features)
+    return models.lookup_failure_model(features, c.period.start)
 
 
 def payment_anomaly_scores(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from paysplit.config import RunConfig
 from paysplit.functions.money import fx_rate
+from paysplit.functions.text import moment
 from paysplit.operators.deductions import order_item_classes
 from paysplit.operators.payments import currency_code, live_payments
 from paysplit.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
 
 SEED = 7
+ORDINARY_SHARE = 0.01  # of all payments, for a cluster that others are measured against
 
 
 def _probability(col: str = "probability"):
@@ -35,42 +37,48 @@ def _probability(col: str = "probability"):
 # --- refund propensity ----------------------------------------------------------------------
 
 def order_refund_features(payments: DataFrame, charges: DataFrame, sales_orders: DataFrame,
-                          order_items: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Per paid order: what is known once it is paid, and whether it was refunded later."""
+                          order_items: DataFrame, cfg: RunConfig, known_at: dt.datetime) -> DataFrame:
+    """Per order paid before ``known_at``: what its payments showed by then, and whether it was refunded later."""
+    amount, known = F.col("amount"), F.col("created_at") < moment(known_at)
     once = (live_payments(payments).filter(F.col("charge_id").isNotNull())
             .groupBy("charge_id", "apply_id")
             .agg(F.first("amount").alias("amount"), F.first("created_at").alias("created_at")))
-    amount = F.col("amount")
     per_charge = once.groupBy("charge_id").agg(
-        F.sum(F.when(amount > 0, amount)).alias("paid"),
-        F.count_if(amount > 0).alias("n_paid"),
-        F.count_if(amount < 0).alias("n_refunds"),
+        F.sum(F.when(known & (amount > 0), amount)).alias("paid"),
+        F.count_if(known & (amount > 0)).alias("n_paid"),
+        F.count_if(known & (amount < 0)).alias("n_refunds"),
+        F.count_if(~known & (amount < 0)).alias("n_later_refunds"),
         F.min(F.when(amount > 0, F.col("created_at"))).alias("first_paid"))
     ch = charges.filter(F.col("order_id").isNotNull()).select(
         "charge_id", "order_id", fx_rate(currency_code(F.col("currency")), cfg.fx_rates).alias("rate"))
     per_order = per_charge.join(ch, "charge_id").groupBy("order_id").agg(
         F.sum(F.coalesce(F.col("paid") * F.col("rate"), F.lit(0))).cast("double").alias("paid_usd"),
-        F.sum("n_paid").alias("n_paid"), F.sum("n_refunds").alias("n_refunds"),
+        *[F.sum(c).alias(c) for c in ("n_paid", "n_refunds", "n_later_refunds")],
         F.min("first_paid").alias("first_paid"))
     classes = order_item_classes(order_items, cfg)
     items = order_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"))
     df = (sales_orders.select("order_id", "created_date", "charge_method")
           .join(per_order.filter(F.col("n_paid") > 0), "order_id")
           .join(classes, "order_id", "left").join(items, "order_id", "left"))
-    lag = F.timestamp_diff("SECOND", F.col("created_date"), F.col("first_paid")) / F.lit(86400.0)
+
+    def days(start, end):
+        return F.coalesce(F.timestamp_diff("SECOND", start, end) / F.lit(86400.0), F.lit(0.0))
+
     return df.select(
         "order_id", "created_date", F.coalesce(F.col("charge_method"), F.lit("unknown")).alias("method"),
         F.log1p(F.greatest(F.col("paid_usd"), F.lit(0.0))).alias("log_paid"),
-        F.col("n_paid").cast("double").alias("n_paid"),
-        F.coalesce(lag, F.lit(0.0)).alias("lag_days"),
+        F.col("n_paid").cast("double").alias("n_paid"), F.col("n_refunds").cast("double").alias("n_refunds"),
+        days(F.col("created_date"), F.col("first_paid")).alias("lag_days"),
+        # Most refunds come soon after the order.
+        F.exp(-F.greatest(days(F.col("created_date"), moment(known_at)), F.lit(0.0)) / 30).alias("recency"),
         *[F.coalesce(F.col(c), F.lit(False)).cast("double").alias(c)
           for c in ("has_30001", "has_30003", "has_other_special")],
         F.coalesce(F.col("total_markup"), F.lit(0)).cast("double").alias("markup"),
         F.coalesce(F.col("items"), F.lit(0)).cast("double").alias("items"),
-        (F.col("n_refunds") > 0).cast("double").alias("label"))
+        (F.col("n_later_refunds") > 0).cast("double").alias("label"))
 
 
-_REFUND_INPUTS = ["log_paid", "n_paid", "lag_days", "has_30001", "has_30003", "has_other_special",
+_REFUND_INPUTS = ["log_paid", "n_paid", "n_refunds", "lag_days", "recency", "has_30001", "has_30003", "has_other_special",
                   "markup", "items"]
 
 
@@ -84,27 +92,27 @@ def _classifier(categorical: str, numeric: list[str]) -> Pipeline:
     ])
 
 
-def refund_propensity_model(features: DataFrame, train_before: dt.datetime) -> DataFrame:
+def refund_propensity_model(past: DataFrame, current: DataFrame) -> DataFrame:
     """Scores every paid order's chance of a later refund.
 
-    Trains on orders created before ``train_before`` (their refund window has
-    had time to pass) and scores all of them; ``in_training`` marks the rows the
-    model learned from.
+    Both frames are ``order_refund_features``: the model learns from the earlier moment, whose later refunds are
+    known, and scores the orders as they stood at the other one.  ``in_training`` marks orders that were paid by
+    the earlier moment; ``refunded`` says what has happened since.
     """
-    train = features.filter(F.col("created_date") < F.lit(train_before))
-    model = _classifier("method", _REFUND_INPUTS).fit(train)
-    scored = model.transform(features)
+    model = _classifier("method", _REFUND_INPUTS).fit(past)
+    scored = model.transform(current).join(past.select("order_id", F.lit(True).alias("learned")), "order_id", "left")
     return scored.select("order_id", "created_date", "method", _probability().alias("refund_score"),
                          (F.col("label") > 0).alias("refunded"),
-                         (F.col("created_date") < F.lit(train_before)).alias("in_training"))
+                         F.coalesce("learned", F.lit(False)).alias("in_training"))
 
 
 # --- revenue forecast -----------------------------------------------------------------------
 
 def monthly_rep_revenue(direct_by_month: DataFrame) -> DataFrame:
-    """(sales_user_id, month, revenue) with a row for every month between a rep's first and last."""
+    """(sales_user_id, month, revenue) for every month from a rep's first to the last month of the data."""
     per = direct_by_month.groupBy("sales_user_id", "month").agg(F.sum("net").alias("revenue"))
-    span = per.groupBy("sales_user_id").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    last = per.agg(F.max("month")).first()[0]
+    span = per.groupBy("sales_user_id").agg(F.min("month").alias("first"), F.lit(last).cast("date").alias("last"))
     grid = span.select("sales_user_id", F.explode(
         F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     return (grid.join(per, ["sales_user_id", "month"], "left")
@@ -143,27 +151,22 @@ def rep_revenue_forecast(monthly: DataFrame) -> DataFrame:
 # --- lookup failures ------------------------------------------------------------------------
 
 def barcode_features(sales_orders: DataFrame, outcomes: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Per looked-up partner barcode: the barcode's shape and its orders, and whether the lookup failed."""
-    orders = (sales_orders.filter((F.col("charge_method") == cfg.partner_method) & F.col("barcode").isNotNull())
+    """Per partner barcode: its shape and orders, when it first came, and whether its lookup failed (NULL: unknown)."""
+    orders = (sales_orders.filter((F.col("charge_method") == cfg.partner_method) & (F.col("barcode") != ""))
               .groupBy("barcode")
               .agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("customers"),
                    F.min("created_date").alias("first_created")))
     bc = F.col("barcode")
-    df = outcomes.select("barcode", "failed").join(orders, "barcode", "left")
-    shape = (F.when(bc == "", "empty").when(bc.rlike(r"\s$"), "trailing_space")
-             .when(bc.rlike(r"^[A-Za-z0-9]+$"), "alnum").otherwise("other"))
-    return df.select(
-        "barcode", shape.alias("shape"),
-        F.length(bc).cast("double").alias("length"),
-        F.coalesce(F.col("orders"), F.lit(0)).cast("double").alias("orders"),
-        F.coalesce(F.col("customers"), F.lit(0)).cast("double").alias("customers"),
-        F.coalesce(F.month("first_created"), F.lit(0)).cast("double").alias("month"),
+    shape = (F.when(bc.rlike(r"\s$"), "trailing_space").when(bc.rlike(r"^[A-Za-z0-9]+$"), "alnum").otherwise("other"))
+    return orders.join(outcomes.select("barcode", "failed"), "barcode", "left").select(
+        "barcode", "first_created", shape.alias("shape"), F.length(bc).cast("double").alias("length"),
+        F.col("orders").cast("double").alias("orders"), F.col("customers").cast("double").alias("customers"),
         F.col("failed").cast("double").alias("label"))
 
 
 def fit_lookup_failure(train: DataFrame):
     """The fitted lookup-failure classifier (a Spark ML pipeline model)."""
-    return _classifier("shape", ["length", "orders", "customers", "month"]).fit(train)
+    return _classifier("shape", ["length", "orders", "customers"]).fit(train.where("label is not null"))
 
 
 def score_lookup_failure(model, features: DataFrame) -> DataFrame:
@@ -171,9 +174,13 @@ def score_lookup_failure(model, features: DataFrame) -> DataFrame:
                                             (F.col("label") > 0).alias("failed"))
 
 
-def lookup_failure_model(features: DataFrame) -> DataFrame:
-    """Scores every barcode's chance that its profit lookup fails, learned from all looked-up barcodes."""
-    return score_lookup_failure(fit_lookup_failure(features), features)
+def lookup_failure_model(features: DataFrame, known_at: dt.datetime) -> DataFrame:
+    """Chance that the lookup fails, for barcodes that first come at ``known_at`` or later.
+
+    The model learns from those looked up before.  ``failed`` is what was recorded since, NULL without an answer.
+    """
+    new = F.col("first_created") >= moment(known_at)
+    return score_lookup_failure(fit_lookup_failure(features.where(~new)), features.where(new))
 
 
 # --- payment anomalies ----------------------------------------------------------------------
@@ -199,7 +206,10 @@ def payment_features(payments: DataFrame, charges: DataFrame, sales_orders: Data
 
 
 def payment_anomaly_scores(features: DataFrame, clusters: int = 8) -> DataFrame:
-    """Distance of each payment to its nearest cluster centre, relative to that cluster's median distance."""
+    """Distance of each payment to the nearest centre of an ordinary cluster, relative to that cluster's median distance.
+
+    Payments far from all others can form a cluster of their own, so small clusters don't count as ordinary.
+    """
     prep = Pipeline(stages=[
         StringIndexer(inputCol="currency", outputCol="currency_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["currency_ix"], outputCols=["currency_vec"], handleInvalid="keep"),
@@ -208,13 +218,18 @@ def payment_anomaly_scores(features: DataFrame, clusters: int = 8) -> DataFrame:
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         KMeans(featuresCol="features", k=clusters, seed=SEED, predictionCol="cluster"),
     ]).fit(features)
-    centres = prep.stages[-1].clusterCenters()
-    centre_table = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
-    scored = prep.transform(features).withColumn("_x", vector_to_array("features"))
-    centre = F.element_at(centre_table, F.col("cluster") + 1)
-    dist = F.sqrt(F.aggregate(F.zip_with("_x", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                              lambda acc, v: acc + v))
-    scored = scored.withColumn("distance", dist)
+    model = prep.stages[-1]
+    sizes = model.summary.clusterSizes
+    scored = prep.transform(features).withColumn("_x", vector_to_array("features")).drop("cluster")
+
+    def distance(centre) -> F.Column:
+        at = F.array(*[F.lit(float(x)) for x in centre])
+        return F.sqrt(F.aggregate(F.zip_with("_x", at, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v))
+
+    nearest = F.array_min(F.array(*[
+        F.struct(distance(centre).alias("distance"), F.lit(i).alias("cluster"))
+        for i, centre in enumerate(model.clusterCenters()) if sizes[i] >= ORDINARY_SHARE * sum(sizes)]))
+    scored = scored.withColumn("_near", nearest).select("*", "_near.distance", "_near.cluster")
     typical = scored.groupBy("cluster").agg(F.percentile_approx("distance", 0.5, 1000).alias("_median"))
     return (scored.join(typical, "cluster")
             .select("apply_id", "charge_id", "amount_usd", "lag_days", "cluster", "distance",

@@ -87,12 +87,9 @@ class DirectChannel:
         """direct_orders rows that take part: all of them, or in lenient mode the clean ones."""
         if self.strict:
             return self.all_orders
-        bad_rows = (quality.placeholder_owner_rows(self.all_orders, None)
-                    .unionByName(quality.unresolved_role_rows(self.all_orders, None, self.t.staff, self.cfg))
-                    .select("order_id", "sales_user_id"))
-        bad_fee = self.fee_violations.select("order_id")
-        clean = (self.all_orders.join(bad_rows, ["order_id", "sales_user_id"], "left_anti")
-                 .join(bad_fee, "order_id", "left_anti"))
+        # attach_role leaves the role of users without a sales role NULL.
+        clean = (self.all_orders.where("sales_user_id >= 0 and sales_role_id is not null and customer_id is not null")
+                 .join(self.fee_violations.select("order_id"), "order_id", "left_anti"))
         return self._keep(clean)
 
     @cached_property
@@ -121,12 +118,9 @@ class DirectChannel:
     @cached_property
     def commissions_exact(self) -> DataFrame:
         """Per kept order: sandbox-zeroed revenue and the commission split (decimals)."""
-        chosen = self.chosen
-        if not self.strict:
-            chosen = chosen.filter(F.col("customer_id").isNotNull())
         adjusted = self.adjustments_exact.select(*self.keys, "order_id", "revenue_payment",
                                                  "revenue_refund", "comment")
-        rows = chosen.drop("orders_in_sample").join(adjusted, [*self.keys, "order_id"])
+        rows = self.chosen.drop("orders_in_sample").join(adjusted, [*self.keys, "order_id"])
         rows = orders.flag_sandbox(rows, orders.sandbox_ids(self.t.sandbox_customers))
         sandbox = F.col("is_sandbox")
         rows = rows.select(

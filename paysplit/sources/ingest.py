@@ -8,13 +8,11 @@ them.  A rerun replaces the snapshot.
 
 from __future__ import annotations
 
-import time
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysplit.sources.storage import child_dirs, is_committed
 from paysplit.sources.tables import SCHEMAS, TABLE_NAMES, table_path
 
 
@@ -37,33 +35,19 @@ def check_schema(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
-def snapshot_runs(spark: SparkSession, out_root: str, name: str) -> list[str]:
-    """Committed snapshot runs of one table, oldest first."""
-    base = f"{out_root.rstrip('/')}/{name}"
-    return sorted(d for d in child_dirs(spark, base)
-                  if d.startswith("run=") and is_committed(spark, f"{base}/{d}"))
-
-
 def read_snapshot(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """The current (newest committed) snapshot of one table."""
-    runs = snapshot_runs(spark, out_root, name)
-    if not runs:
-        raise FileNotFoundError(f"no snapshot of {name} under {out_root}")
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{out_root.rstrip('/')}/{name}/{runs[-1]}")
+    """The snapshot of one table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{out_root.rstrip('/')}/{name}")
+
 
+def ingest(spark: SparkSession, root: str, out_root: str, tables: tuple[str, ...] = EXTRACTS) -> DataFrame:
+    """Stores one snapshot table per extract; returns (table_name, rows) with the stored counts.
 
-def ingest(spark: SparkSession, root: str, out_root: str,
-           tables: tuple[str, ...] = EXTRACTS) -> DataFrame:
-    """Writes one snapshot per extract; returns (table_name, rows) with the stored counts."""
+    Every extract's schema is checked before the first table is replaced.
+    """
     frames = {name: check_schema(spark, root, name) for name in tables}
-    run_id = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    counts = []
     for name, df in frames.items():
-        path = f"{out_root.rstrip('/')}/{name}/run={run_id}"
-        df.write.mode("errorifexists").parquet(path)
-        stored = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-        counts.append(stored.select(F.lit(name).alias("table_name"), "rows"))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+        df.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{name}")
+    return reduce(DataFrame.unionByName, [
+        read_snapshot(spark, out_root, name).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("table_name"), "rows") for name in frames])

@@ -8,7 +8,6 @@ asking.
 
 from __future__ import annotations
 
-import random
 import time
 from collections.abc import Callable, Iterator
 
@@ -33,53 +32,51 @@ class RecordedLookupService:
 
 
 class FetchingLookupService:
-    """Calls ``fetch_once(barcode) -> (status, body)`` from Spark tasks, with retries.
+    """Calls ``fetch_once(barcode) -> (status, body)`` from Spark tasks, in passes.
 
-    Server errors (5xx) and exceptions (network errors, status None) are retried
-    up to ``max_attempts`` times with exponential backoff plus jitter; any other
-    status ends the barcode at once.  ``calls_per_second`` is the budget of the
-    whole job, divided evenly over ``tasks`` concurrent tasks.  The fetcher must
-    be idempotent: a task that is retried after an executor loss asks again.
+    Each pass asks once for every barcode of a batch that has no final answer yet; server errors (5xx) and
+    exceptions (network errors, status None) leave a barcode open for the next pass, up to ``max_attempts``
+    of them.  A pass starts ``base_delay`` seconds times its number after the one before has ended.
+    ``calls_per_second`` is the budget of the whole job, divided evenly over ``tasks`` concurrent tasks.  The
+    fetcher must be idempotent: a task that is retried after an executor loss asks again.
     """
 
     def __init__(self, fetch_once: Callable[[str], tuple[int | None, str | None]],
                  tasks: int = 2, calls_per_second: float | None = 1.0,
-                 max_attempts: int = MAX_ATTEMPTS, base_delay: float = 1.0, max_delay: float = 30.0):
+                 max_attempts: int = MAX_ATTEMPTS, base_delay: float = 2.0):
         self.fetch_once = fetch_once
         self.tasks = tasks
-        self.calls_per_second = calls_per_second
+        self.interval = tasks / calls_per_second if calls_per_second else 0.0
         self.max_attempts = max_attempts
         self.base_delay = base_delay
-        self.max_delay = max_delay
 
     def attempts(self, barcodes: DataFrame) -> DataFrame:
-        fetch_once = self.fetch_once
-        max_attempts, base_delay, max_delay = self.max_attempts, self.base_delay, self.max_delay
-        interval = (self.tasks / self.calls_per_second) if self.calls_per_second else 0.0
+        fetch_once, interval = self.fetch_once, self.interval
+        max_attempts, base_delay = self.max_attempts, self.base_delay
+
+        def ask(barcode: str, attempt: int) -> tuple:
+            started = time.monotonic()
+            try:
+                status, body = fetch_once(barcode)
+            except Exception as problem:
+                status, body = None, repr(problem)
+            time.sleep(max(0.0, started + interval - time.monotonic()))
+            return barcode, attempt, status, body
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            last_call = 0.0
             for batch in batches:
-                rows = []
-                for barcode in batch["barcode"]:
-                    delay = base_delay
-                    for attempt in range(1, max_attempts + 1):
-                        wait = last_call + interval - time.monotonic()
-                        if wait > 0:
-                            time.sleep(wait)
-                        last_call = time.monotonic()
-                        try:
-                            status, body = fetch_once(barcode)
-                        except Exception as exc:  # network errors are retried like 5xx
-                            status, body = None, repr(exc)
-                        rows.append((barcode, attempt, status, body))
-                        retry = status is None or 500 <= status <= 599
-                        if not retry or attempt == max_attempts:
-                            break
-                        time.sleep(delay + random.uniform(0, 0.5))
-                        delay = min(delay * 2, max_delay)
-                yield pd.DataFrame(rows, columns=["barcode", "attempt", "status", "body"]).astype(
-                    {"attempt": "int32", "status": "Int32"})
+                open_barcodes = batch["barcode"].tolist()
+                for attempt in range(1, max_attempts + 1):
+                    answers = pd.DataFrame([ask(barcode, attempt) for barcode in open_barcodes],
+                                           columns=["barcode", "attempt", "status", "body"]).astype(
+                        {"attempt": "int32", "status": "Int32"})
+                    yield answers
+                    again = answers["status"].isna() | answers["status"].between(500, 599)
+                    open_barcodes = answers.loc[again.fillna(True).astype(bool), "barcode"].tolist()
+                    if not open_barcodes:
+                        break
+                    if attempt < max_attempts:
+                        time.sleep(base_delay * attempt)
 
         return barcodes.select("barcode").repartition(self.tasks).mapInPandas(run, ATTEMPT_SCHEMA)
 

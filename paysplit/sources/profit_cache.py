@@ -30,9 +30,13 @@ FAILURE_MARKER = "NA"
 
 
 class ProfitCacheStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """A cache under ``root``.  With ``answers_per_write``, fetched answers are stored after about so many
+    lookups each, so that a stop in a long refresh loses no more than those."""
+
+    def __init__(self, spark: SparkSession, root: str, answers_per_write: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.answers_per_write = answers_per_write
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.root}/snapshots/v={version}"
@@ -90,7 +94,7 @@ class ProfitCacheStore:
         """The cache with an entry for every barcode of ``wanted``, and whether it differs from the stored version.
 
         ``answer(barcodes) -> DataFrame[barcode, profit, failed]`` is asked for the barcodes that are neither
-        cached nor answered yet, and evaluated by exactly one write, so no barcode is asked for again. No
+        cached nor answered yet, and evaluated by exactly one write each, so no barcode is asked for again. No
         version is written. ``first`` stands for the cache of a store without versions.
         """
         base = self.latest_version()
@@ -100,8 +104,9 @@ class ProfitCacheStore:
         todo = materialize(self.spark, wanted.select("barcode").distinct()
                            .join(old.select("barcode"), "barcode", "left_anti"))
         pending = todo.join(self.stored_answers(key).select("barcode"), "barcode", "left_anti")
-        if not pending.isEmpty():
-            self.store_answers(key, answer(pending))
+        blocks = -(-pending.count() // self.answers_per_write) if self.answers_per_write else 1 - pending.isEmpty()
+        for block in range(blocks):
+            self.store_answers(key, answer(pending.where(F.pmod(F.xxhash64("barcode"), F.lit(blocks)) == block)))
         answered = self.stored_answers(key).join(todo, "barcode", "left_semi")
         if answered.isEmpty():
             return old, base is None

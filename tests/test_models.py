@@ -15,15 +15,12 @@ def _log_loss(rows, key_p, key_y):
                 for r in rows) / len(rows)
 
 
-def test_refund_model_not_worse_than_base_rate_on_later_orders(spark, sf001):
-    scored = jobs.refund_propensity_model(spark, sf001)
-    train = scored.filter("in_training")
-    test = scored.filter("NOT in_training")
-    base = train.agg(F.avg(F.col("refunded").cast("double"))).first()[0]
-    rows = test.select("refund_score", "refunded").collect()
-    baseline = [{"refund_score": base, "refunded": r["refunded"]} for r in rows]
+def test_refund_model_beats_a_constant_guess(spark, sf001):
+    rows = jobs.refund_propensity_model(spark, sf001).select("refund_score", "refunded").collect()
     assert all(0.0 <= r["refund_score"] <= 1.0 for r in rows)
-    assert _log_loss(rows, "refund_score", "refunded") <= _log_loss(baseline, "refund_score", "refunded") + 0.02
+    rate = sum(r["refunded"] for r in rows) / len(rows)  # the best constant, known only afterwards
+    guess = [{"refund_score": rate, "refunded": r["refunded"]} for r in rows]
+    assert _log_loss(rows, "refund_score", "refunded") < _log_loss(guess, "refund_score", "refunded")
 
 
 def test_forecast_recovers_a_linear_trend(spark):
@@ -36,6 +33,15 @@ def test_forecast_recovers_a_linear_trend(spark):
         assert abs(got[u]["forecast_revenue"] - (100 * u + 130)) < 5
 
 
+def test_forecasts_share_the_month_after_the_data(spark):
+    # Made-up revenue: the second rep stopped in March.
+    rows = [(1, dt.date(2025, m, 1), 10.0) for m in range(1, 9)] + [(2, dt.date(2025, m, 1), 500.0) for m in range(1, 4)]
+    monthly = models.monthly_rep_revenue(spark.createDataFrame(rows, "sales_user_id long, month date, net double"))
+    got = {r["sales_user_id"]: r for r in models.rep_revenue_forecast(monthly).collect()}
+    assert {r["forecast_month"] for r in got.values()} == {dt.date(2025, 9, 1)}
+    assert got[2]["last_month_revenue"] == 0.0 and got[2]["mean_last_3"] == 0.0
+
+
 def test_lookup_failure_scores_are_probabilities(spark, sf001):
     rows = jobs.lookup_failure_model(spark, sf001).collect()
     assert rows and all(0.0 <= r["failure_score"] <= 1.0 for r in rows)
@@ -50,7 +56,7 @@ def test_planted_anomaly_scores_highest(spark):
         normal + planted, "apply_id long, charge_id long, amount_usd double, currency string, log_amount double, "
                           "sign double, lag_days double, log_charge_load double")
     top = models.payment_anomaly_scores(features, clusters=3).orderBy(F.col("anomaly_score").desc()).first()
-    assert top["apply_id"] == 9999 or top["anomaly_score"] >= 1.0
+    assert top["apply_id"] == 9999
 
 
 def test_lookup_failure_model_beats_base_rate_on_held_out_barcodes(spark, sf001):

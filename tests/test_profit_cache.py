@@ -98,3 +98,24 @@ def test_stopped_snapshot_write_is_skipped(spark, tmp_path):
     (tmp_path / "cache" / "snapshots" / "v=0").mkdir(parents=True)   # a write stopped before committing
     seeded = store.seed(spark.createDataFrame([("B1", 1.0, False)], "barcode string, profit double, failed boolean"))
     assert store.versions() == [1] and seeded.count() == 1
+
+
+def test_stopped_refresh_keeps_the_answers_it_had(spark, tmp_path):
+    # Made-up lookups: the third write of answers is stopped.
+    store = ProfitCacheStore(spark, str(tmp_path / "cache"), answers_per_write=10)
+    store.seed(store.read())
+    wanted = spark.range(40).selectExpr("concat('B', id) AS barcode")
+    asked = []
+
+    def answer(barcodes, stop_at=None):
+        if len(asked) == stop_at:
+            raise InterruptedError
+        asked.append([r["barcode"] for r in barcodes.collect()])
+        return barcodes.selectExpr("barcode", "1D AS profit", "false AS failed")
+
+    with pytest.raises(InterruptedError):
+        store.refresh(wanted, lambda b: answer(b, stop_at=2))
+    assert store.versions() == [0]
+    assert store.refresh(wanted, answer).count() == 40
+    every = [b for block in asked for b in block]
+    assert len(every) == len(set(every)) == 40

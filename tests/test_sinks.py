@@ -24,13 +24,13 @@ def test_csv_shows_na_for_masked_money(spark, tmp_path):
     assert back == [("1", "10.5"), ("2", "NA")]
 
 
-def test_ingest_keeps_earlier_snapshots(spark, sf001, tmp_path):
-    from paysplit.sources.ingest import ingest, read_snapshot, snapshot_runs
+def test_ingest_again_replaces_the_snapshot(spark, sf001, tmp_path):
+    from paysplit.sources.ingest import ingest, read_snapshot
     out = str(tmp_path / "snap")
     first = {r["table_name"]: r["rows"] for r in ingest(spark, sf001, out, ("staff", "split_rules")).collect()}
     ingest(spark, sf001, out, ("staff",))
-    assert len(snapshot_runs(spark, out, "staff")) == 2
-    assert read_snapshot(spark, out, "staff").count() == first["staff"]
+    for name, rows in first.items():
+        assert spark.read.parquet(f"{out}/{name}").count() == read_snapshot(spark, out, name).count() == rows
 
 
 def test_ingest_rejects_schema_drift(spark, tmp_path):
