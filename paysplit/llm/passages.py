@@ -20,12 +20,12 @@ from pyspark.sql import Window
 from paysplit.llm.text_arrays import ngrams, pieces, words
 from paysplit.session import materialize, release
 
-SEED_WORDS = 6
-WINDOW = 12            # k-mers from which a seed is chosen
+# Short and dense, so that a passage with a quarter of its words replaced still has two seeds in nearly all cases.
+SEED_WORDS = 4
+WINDOW = 4             # k-mers from which a seed is chosen
 GAP_COST = 0.04        # for each word between two matches, on either side
 MIN_WORDS = 50
 MIN_PERCENT = 75
-MARGIN = 24            # words read around a chain to find its exact ends
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,13 +167,21 @@ def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "codes"])
 
 
-def _reach(agree: np.ndarray) -> int:
-    """Length of the prefix with the best score, a word that differs costing three that agree."""
-    if not len(agree):
-        return 0
-    total = np.cumsum(np.where(agree, 1, -3))
-    best = int(np.argmax(total))
-    return best + 1 if total[best] > 0 else 0
+def _ends(back: np.ndarray, on: np.ndarray, missing: int, score: int, min_percent: int) -> tuple[int, int]:
+    """How far a passage goes on before and behind its chain, given which words agree there.
+
+    The ends with the best score win, a common word counting for and one that differs against the passage so that
+    0 is the lowest share allowed.  If they leave the passage ``missing`` words too short, longer ends are taken
+    as long as the whole, whose chain brings ``score``, keeps that share.
+    """
+    before, behind = (np.concatenate([[0], np.cumsum(np.where(x, max(100 - min_percent, 1), -min_percent))]) for x in (back, on))
+    best = int(np.argmax(before)), int(np.argmax(behind))
+    if sum(best) >= missing or len(back) + len(on) < missing:
+        return best
+    total = before[:, None] + behind
+    total[np.add.outer(np.arange(len(before)), np.arange(len(behind))) < missing] = np.iinfo(np.int64).min
+    longer = np.unravel_index(np.argmax(total), total.shape)
+    return (int(longer[0]), int(longer[1])) if total[longer] + score >= 0 else best
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -188,31 +196,33 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
-def align(a: np.ndarray, b: np.ndarray, matches: np.ndarray) -> tuple[int, int, int, int, int]:
+def align(a: np.ndarray, b: np.ndarray, matches: np.ndarray, min_words: int = MIN_WORDS,
+          min_percent: int = MIN_PERCENT) -> tuple[int, int, int, int, int]:
     """First and end word of the passage in ``a`` and ``b``, and its common words."""
     (x, y), (p, q) = matches[:, 0], matches[:, -1] + SEED_WORDS
-    size = min(x, y)
-    back = _reach((a[x - size:x] == b[y - size:y])[::-1])
-    size = min(len(a) - p, len(b) - q)
-    on = _reach(a[p:p + size] == b[q:q + size])
-    common, at, other = back + on, x, y
+    common, at, other = 0, x, y
     for u, v in matches.T:
         if u > at or v > other:
             common += _common(a[at:u], b[other:v]) if u > at and v > other else 0
         fresh = u + SEED_WORDS - max(u, at, u + other - v)
         common += max(fresh, 0)
         at, other = max(at, u + SEED_WORDS), max(other, v + SEED_WORDS)
+    size, rest = min(x, y), min(len(a) - p, len(b) - q)
+    before, behind = (a[x - size:x] == b[y - size:y])[::-1], a[p:p + rest] == b[q:q + rest]
+    length = max(p - x, q - y)
+    back, on = _ends(before, behind, min_words - length, 100 * common - min_percent * length, min_percent)
+    common += int(before[:back].sum() + behind[:on].sum())
     return x - back, p + on, y - back, q + on, common
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _passages(batches: Iterator[pa.RecordBatch], min_words: int, min_percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for doc, source, pairs, start, other, a, b in zip(*(c.to_pylist() for c in batch.columns)):
             shift = np.array([[start], [other]])
             matches = np.frombuffer(pairs, dtype=np.int32).reshape(2, -1) - shift
             first, end, other_first, other_end, common = map(int, align(
-                np.frombuffer(a, dtype=np.uint32), np.frombuffer(b, dtype=np.uint32), matches))
+                np.frombuffer(a, dtype=np.uint32), np.frombuffer(b, dtype=np.uint32), matches, min_words, min_percent))
             out.append((doc, start + first, start + end, source, other + other_first, other + other_end, common))
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 7)],
@@ -245,15 +255,18 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_perc
     used = chains.select("doc_id").union(chains.select("source_doc_id")).distinct()
     codes = materialize(spark, docs.join(used, "doc_id", "left_semi").mapInArrow(_word_codes, "doc_id long, codes binary"))
 
+    # A passage may reach this far beyond its chain.
+    margin = min_words
+
     def part(start: str, last: str) -> F.Column:
-        return F.expr(f"substring(codes, 4 * {start} + 1, 4 * ({last} - {start} + {SEED_WORDS + MARGIN}))")
+        return F.expr(f"substring(codes, 4 * {start} + 1, 4 * ({last} - {start} + {SEED_WORDS + margin}))")
 
-    low, source_low = (F.greatest(F.col(c) - MARGIN, F.lit(0)) for c in ("first", "source_first"))
+    low, source_low = (F.greatest(F.col(c) - margin, F.lit(0)) for c in ("first", "source_first"))
     sides = (chains.withColumn("low", low).withColumn("source_low", source_low)
              .join(codes, "doc_id").withColumn("a", part("low", "last")).drop("codes")
              .join(codes.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id").withColumn("b", part("source_low", "source_last")))
     found = sides.select("doc_id", "source_doc_id", "matches", "low", "source_low", "a", "b").mapInArrow(
-        _passages, "doc_id long, first_word long, end_word long, source_doc_id long, source_first_word long, "
+        lambda batches: _passages(batches, min_words, min_percent), "doc_id long, first_word long, end_word long, source_doc_id long, source_first_word long, "
                    "source_end_word long, common_words long")
     length = F.greatest(F.col("end_word") - F.col("first_word"), F.col("source_end_word") - F.col("source_first_word"))
     # Neighbouring parts of one passage may have different sources; the passage's length is theirs together.
