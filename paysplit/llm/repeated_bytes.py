@@ -85,7 +85,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     parts = []
                     for a, b in zip(edges[:-1], edges[1:]):
                         # The text that all windows of a whole part have in common.
-                        low = a - (SPLIT_WINDOWS - (b - a)) if a == 0 else a
+                        low = shift - SPLIT_WINDOWS if a == 0 and shift else a
                         core = np.array([start[i] + low + SPLIT_WINDOWS - 1]), np.array([start[i] + low + LENGTH])
                         parts.append((a, b, int(rolling.of(*core).view(np.int64)[0])))
                 for a, b, group in parts:
