@@ -3,7 +3,8 @@
 All 200-byte windows that share the smallest hash of a 32-byte part (their anchor) are handled together; equal
 windows have equal anchors, so an anchor that occurs once proves its windows unique.  Stretches of text around the
 other anchors are collapsed where equal and then indexed by merged Burrows-Wheeler transforms, in groups
-of bounded size, whose intervals of 200 common bytes are the repeated strings.
+of bounded size, whose intervals of 200 common bytes are the repeated strings.  An anchor with very many different
+stretches would make a group too large for one task; its windows are counted one by one by their hashes instead.
 """
 
 from __future__ import annotations
@@ -15,18 +16,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from paysplit.llm.merged_bwt import repeated
-from paysplit.llm.text_arrays import U64, RollingHash, pieces
+from paysplit.llm.text_arrays import U64, RollingHash, Texts, pieces
 from paysplit.session import materialize, release
 
 LENGTH = 200
 ANCHOR = 32
 # Bytes indexed together.
 INDEX_BYTES = 1 << 20
-# An anchor with more different stretches than this is split by the text its windows have in common.
+# The windows of an anchor with more different stretches than this are counted by their hashes.
 HOT_STRETCHES = 1000
-SPLIT_WINDOWS = 8
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,49 +64,40 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted stretches of each text; those of hot anchors in parts of a few windows."""
+    """The bytes of the wanted stretches of each text."""
+    for texts, row, fields in _wanted(batches):
+        start = fields.field("start").to_numpy() + texts.offsets[row]
+        end = start + fields.field("windows").to_numpy() + LENGTH - 1
+        yield pa.RecordBatch.from_arrays(
+            [*(fields.field(n) for n in ("anchor", "digest", "n")),
+             pa.array([texts.data[a:b].tobytes() for a, b in zip(start, end)], pa.binary())],
+            names=["anchor", "digest", "n", "bytes"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of every window of the wanted stretches of each text."""
+    for texts, row, fields in _wanted(batches):
+        count = fields.field("windows").to_numpy().astype(np.int64)
+        stretch = np.repeat(np.arange(len(row)), count)
+        at = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
+        start = (fields.field("start").to_numpy() + texts.offsets[row])[stretch] + at
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(RollingHash(texts.data).of(start, start + LENGTH).view(np.int64)),
+             *(fields.field(n).take(pa.array(stretch)) for n in ("anchor", "digest", "n")), pa.array(at)],
+            names=["window", "anchor", "digest", "n", "at"])
+
+
+def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Texts, np.ndarray, pa.StructArray]]:
+    """Pieces of the texts with their wanted stretches and the text each of these is in."""
     for batch in batches:
         for texts in pieces(batch.column(0)):
             wanted = batch.column(1).slice(texts.first, texts.rows)
-            row = np.repeat(np.arange(texts.rows), np.diff(wanted.offsets.to_numpy()))
-            fields = wanted.flatten()
-            anchor, digest, start, windows, weight = (fields.field(n).to_numpy() for n in
-                                                      ("anchor", "digest", "start", "windows", "n"))
-            hot = fields.field("hot").to_numpy(zero_copy_only=False)
-            start = start + texts.offsets[row]
-            rolling = RollingHash(texts.data) if hot.any() else None
-            out: tuple[list, ...] = ([], [], [], [], [], [])
-            for i in range(len(row)):
-                if not hot[i]:
-                    parts = [(0, int(windows[i]), int(anchor[i]))]
-                else:
-                    # Parts are aligned to the anchor, so equal windows lie in equal parts.
-                    shift = int(_anchor_at(rolling, start[i], anchor[i], windows[i]) - start[i]) % SPLIT_WINDOWS
-                    edges = sorted({0, int(windows[i]), *range(shift, int(windows[i]), SPLIT_WINDOWS)})
-                    parts = []
-                    for a, b in zip(edges[:-1], edges[1:]):
-                        # The text that all windows of a whole part have in common.
-                        low = shift - SPLIT_WINDOWS if a == 0 and shift else a
-                        core = np.array([start[i] + low + SPLIT_WINDOWS - 1]), np.array([start[i] + low + LENGTH])
-                        parts.append((a, b, int(rolling.of(*core).view(np.int64)[0])))
-                for a, b, group in parts:
-                    for column, value in zip(out, (group, int(anchor[i]), int(digest[i]), a, int(weight[i]),
-                                                   texts.data[start[i] + a:start[i] + b + LENGTH - 1].tobytes())):
-                        column.append(value)
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.int64()) for c in out[:5]), pa.array(out[5], pa.binary())],
-                names=["grp", "anchor", "digest", "first", "n", "bytes"])
-
-
-def _anchor_at(rolling: RollingHash, start: int, anchor: int, windows: int) -> int:
-    """Place of a stretch's anchor: it lies in every window."""
-    at = np.arange(start + windows - 1, start + LENGTH - ANCHOR + 1)
-    return int(at[np.flatnonzero(rolling.of(at, at + ANCHOR).view(np.int64) == anchor)[0]])
+            yield texts, np.repeat(np.arange(texts.rows), np.diff(wanted.offsets.to_numpy())), wanted.flatten()
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of the stretches, which come sorted by group; a group is never divided."""
-    names = ["anchor", "digest", "first", "low", "high"]
+    """Repeated windows of the stretches, which come sorted by anchor; those of one anchor stay together."""
+    names = ["anchor", "digest", "low", "high"]
 
     def indexed(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
@@ -118,18 +110,18 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edge = np.diff(np.concatenate([[False], found, [False]]).astype(np.int8))
         low, high = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         row = np.searchsorted(offsets, low, side="right") - 1
-        picked = table.select(["anchor", "digest", "first"]).take(pa.array(row)).combine_chunks()
+        picked = table.select(names[:2]).take(pa.array(row)).combine_chunks()
         return pa.RecordBatch.from_arrays(
-            [*(picked.column(n).to_numpy() for n in names[:3]), low - offsets[row], high - offsets[row]], names=names)
+            [*(picked.column(n).to_numpy() for n in names[:2]), low - offsets[row], high - offsets[row]], names=names)
 
     rest: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
-        group = batch.column("grp").to_numpy()
+        group = batch.column("anchor").to_numpy()
         length = np.diff(np.frombuffer(batch.column("bytes").buffers()[1], dtype=np.int32)[
             batch.column("bytes").offset:][:len(batch) + 1])
         starts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else []
-        done, last = 0, rest[-1].column("grp")[-1].as_py() if rest else None
+        done, last = 0, rest[-1].column("anchor")[-1].as_py() if rest else None
         sums = np.concatenate([[0], np.cumsum(length)])
         for at in starts:
             if size + sums[at] - sums[done] >= INDEX_BYTES and (at or (rest and group[0] != last)):
@@ -168,6 +160,17 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"])
 
 
+def _counted(texts: DataFrame) -> DataFrame:
+    """Repeated windows of the wanted stretches, found by counting hashes."""
+    spark = texts.sparkSession
+    windows = materialize(spark, texts.mapInArrow(_windows, "window long, anchor long, digest long, n long, at long"))
+    # Stored first, so that the join has a shuffle of its own in which Spark can split frequent windows.
+    often = materialize(spark, windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window"))
+    order = Window.partitionBy("anchor", "digest").orderBy("at")
+    return (windows.join(often, "window").withColumn("run", F.col("at") - F.row_number().over(order))
+            .groupBy("anchor", "digest", "run").agg(F.min("at").alias("low"), (F.max("at") + 1).alias("high")).drop("run"))
+
+
 def remove_repeated_bytes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """What is left of every text without its repeated 200-byte strings.
 
@@ -190,18 +193,23 @@ def remove_repeated_bytes(documents: DataFrame, id_col: str = "doc_id", text_col
     # The windows of an anchor with a single stretch repeat with it; only different stretches need an index.
     sizes = different.groupBy("anchor").agg(F.count("*").alias("c"))
     sized = materialize(spark, different.join(sizes, "anchor"))
-    alone = sized.where("c = 1").select("anchor", "digest", F.lit(0).cast("long").alias("first"),
-                                        F.lit(0).cast("long").alias("low"), F.col("windows").cast("long").alias("high"))
-    wanted = (sized.where("c > 1").groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(
-        "anchor", "digest", F.col("at.start").alias("start"), "windows", "n", (F.col("c") > HOT_STRETCHES).alias("hot"))).alias("wanted")))
-    cut = docs.join(wanted, "doc_id").select("text", "wanted").mapInArrow(
-        _cut, "grp long, anchor long, digest long, first long, n long, bytes binary")
-    found = materialize(spark, cut.repartition("grp").sortWithinPartitions("grp").mapInArrow(
-        _index, "anchor long, digest long, first long, low long, high long"))
-
-    start = F.col("start") + F.col("first")
-    spans = (shared.join(found.unionByName(alone), ["anchor", "digest"])
-             .select("doc_id", (start + F.col("low")).alias("low"), (start + F.col("high") + LENGTH - 1).alias("high"))
+    alone = sized.where("c = 1").select("anchor", "digest", F.lit(0).cast("long").alias("low"), F.col("windows").cast("long").alias("high"))
+
+    def texts_with(stretches: DataFrame) -> DataFrame:
+        wanted = stretches.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(
+            "anchor", "digest", F.col("at.start").alias("start"), "windows", "n")).alias("wanted"))
+        return docs.join(wanted, "doc_id").select("text", "wanted")
+
+    cut = texts_with(sized.where((F.col("c") > 1) & (F.col("c") <= HOT_STRETCHES))).mapInArrow(
+        _cut, "anchor long, digest long, n long, bytes binary")
+    found = materialize(spark, cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _index, "anchor long, digest long, low long, high long")).unionByName(alone)
+    hot = sized.where((F.col("c") > 1) & (F.col("c") > HOT_STRETCHES))
+    if not hot.isEmpty():
+        found = found.unionByName(_counted(texts_with(hot)))
+
+    spans = (shared.join(found, ["anchor", "digest"])
+             .select("doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + LENGTH - 1).alias("high"))
              .groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans")))
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
