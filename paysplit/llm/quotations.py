@@ -1,7 +1,8 @@
 """Conversations rebuilt from the quotations in their messages.
 
 Replies quote what they answer behind ">" marks, one for each level.  Every quoted line is hashed after
-normalising and joined with the earliest message that wrote it itself; the message that accounts for most
+normalising and matched with the latest earlier message that wrote it itself, if possible above the same
+quotation, which tells copies of a message in several conversations apart; the message that accounts for most
 of a reply's first level is what it replies to.  Following these links gives conversations whose messages
 can be read in order, without the quotations.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from paysplit.session import materialize, release
 
@@ -47,6 +49,26 @@ def _conversations(linked: DataFrame) -> DataFrame:
     return found.drop("found")
 
 
+def _latest_writers(lines: DataFrame) -> DataFrame:
+    """The quoted ones of ``lines`` with the latest earlier message that wrote the same key, or null.
+
+    Rows are dealt by ranges of key and time, so a frequent key is spread; each part starts with the latest
+    writer of the parts before it.
+    """
+    writes = F.col("level") == 0
+    dealt = materialize(lines.sparkSession, lines.withColumn("writes", writes).repartitionByRange("key", "sent", "writes")
+                        .withColumn("part", F.spark_partition_id()))
+    own = F.when(F.col("writes"), F.struct("sent", "message_id"))
+    parts = dealt.groupBy("key", "part").agg(F.max(own).alias("last"))
+    before = parts.select("key", "part", F.max("last").over(
+        Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    # Of equal times, quotations come first: only earlier messages can be quoted.
+    so_far = Window.partitionBy("key", "part").orderBy("sent", "writes").rowsBetween(Window.unboundedPreceding, 0)
+    return (dealt.withColumn("near", F.max(own).over(so_far)).where("not writes")
+            .join(before.where("before is not null"), ["key", "part"], "left")
+            .withColumn("writer", F.coalesce("near", "before").getField("message_id")))
+
+
 def link_quotations(messages: DataFrame, id_col: str = "message_id", order_col: str = "sent",
                     text_col: str = "text") -> DataFrame:
     """Messages in conversation and reply order, without their quotations.
@@ -58,7 +80,7 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", order_col:
 
     Only earlier messages can be quoted.  A reply that quotes nothing known starts a conversation.  If the
     quoted message is missing but one that it quoted is there, the reply is linked to that.  A line written by
-    several messages counts for the earliest; the longest share of quoted text decides.  Rows without id or
+    several messages counts for the latest before the reply, first among those that quote the same; the longest share of quoted text decides.  Rows without id or
     order are left out, equal ids count as one message (its smallest text); a null text is an empty one.
     """
     spark = messages.sparkSession
@@ -69,13 +91,16 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", order_col:
             .select("message_id", "m.sent", _lines(F.col("m.text")).alias("lines")))
     sent = materialize(spark, sent)
     plain = F.trim(F.regexp_replace(F.lower("line.content"), r"[\x20\x09-\x0D]+", " "))
-    lines = (sent.select("message_id", "sent", F.explode("lines").alias("line"))
-             .select("message_id", "sent", "line.level", plain.alias("plain")).where("plain <> ''")
-             .select("message_id", "sent", "level", F.xxhash64("plain").alias("passage"), F.length("plain").alias("size")))
-    writers = lines.where("level = 0").groupBy("passage").agg(F.min(F.struct("sent", "message_id")).alias("writer"))
-    quoted = materialize(spark, lines.where("level > 0").join(writers, "passage", "left").select(
-        "message_id", "level", "size",
-        F.when(F.col("writer.sent") < F.col("sent"), F.col("writer.message_id")).alias("writer")))
+    lines = (sent.select("message_id", "sent", F.posexplode("lines").alias("at", "line"))
+             .select("message_id", "sent", "at", "line.level", plain.alias("plain")).where("plain <> ''")
+             .select("message_id", "sent", "at", "level", F.xxhash64("plain").alias("passage"), F.length("plain").alias("size")))
+    nested = lines.where("level > 0").groupBy("message_id", (F.col("level") - 1).alias("level")).agg(F.bit_xor("passage").alias("nested"))
+    keys = F.array_compact(F.array(F.struct(F.lit(False).alias("whole"), F.col("passage").alias("key")), F.when(
+        F.col("nested").isNotNull(), F.struct(F.lit(True).alias("whole"), F.xxhash64("passage", "nested").alias("key")))))
+    keyed = (lines.join(nested, ["message_id", "level"], "left").withColumn("k", F.explode(keys))
+             .select("message_id", "sent", "at", "level", "size", "k.whole", "k.key"))
+    quoted = materialize(spark, _latest_writers(keyed).groupBy("message_id", "at", "level", "size").agg(
+        F.max(F.when(F.col("writer").isNotNull(), F.struct("whole", "writer"))).getField("writer").alias("writer")))
     votes = quoted.groupBy("message_id", "level", "writer").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
     known = F.col("writer").isNotNull()
     links = votes.groupBy("message_id").agg(
