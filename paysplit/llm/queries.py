@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysplit.llm.collocations import collocations
 from paysplit.llm.decontamination import contaminated_passages
 from paysplit.llm.line_runs import drop_repeated_runs
 from paysplit.llm.near_duplicates import near_duplicates
@@ -63,3 +64,8 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in training sequences of several lengths."""
     return pack_documents(_documents(spark, folder))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to five words in each language of the documents."""
+    return collocations(_documents(spark, folder))
