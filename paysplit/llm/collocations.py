@@ -77,8 +77,27 @@ def _word_ids(texts: Texts, languages: list[str]) -> tuple[np.ndarray, np.ndarra
     return ids, start, end, place, first + inside + np.arange(texts.rows + 1)
 
 
-def _read(documents: DataFrame) -> DataFrame:
-    """The relation of single words, one row of ids for each document; 0 stands between pieces."""
+class _Frequent:
+    """Fixed-size bit table of ids, held by every task: says no only to ids outside the set."""
+
+    def __init__(self, spark: SparkSession, phrases: DataFrame):
+        bit = F.explode(F.array(F.shiftrightunsigned("id", 64 - TABLE_BITS), F.col("id").bitwiseAND((1 << TABLE_BITS) - 1)))
+        words = (phrases.select(bit.alias("bit"))
+                 .groupBy(F.shiftright("bit", 6).alias("word"))
+                 .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 AS int))")).alias("bits")).toArrow())
+        table = np.zeros(1 << (TABLE_BITS - 6), dtype=np.int64)
+        table[words["word"].to_numpy()] = words["bits"].to_numpy()
+        self.shared = spark.sparkContext.broadcast(table.view(U64))
+
+    def has(self, ids: np.ndarray) -> np.ndarray:
+        table, out = self.shared.value, ids != 0
+        for bit in (ids >> U64(64 - TABLE_BITS), ids & U64((1 << TABLE_BITS) - 1)):
+            out &= (table[bit >> U64(6)] >> (bit & U64(63))) & U64(1) == 1
+        return out
+
+
+def _read(documents: DataFrame, frequent: _Frequent) -> DataFrame:
+    """The relation of frequent words, one row of ids for each document; 0 stands for rare words and between pieces."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +105,7 @@ def _read(documents: DataFrame) -> DataFrame:
             for texts in pieces(batch.column(1), READ_BYTES):
                 ids, _, _, place, first = _word_ids(texts, languages[texts.first:texts.first + texts.rows])
                 out = np.zeros(first[-1], dtype=U64)
-                out[place] = ids
+                out[place] = np.where(frequent.has(ids), ids, U64(0))
                 yield _rows(first, out)
 
     return documents.mapInArrow(read, "phrases array<long>")
@@ -118,25 +137,6 @@ def _count_words(documents: DataFrame) -> DataFrame:
             .groupBy("lang", "id", "phrase").agg(F.sum("n").alias("n")))
 
 
-class _Frequent:
-    """Fixed-size bit table of ids, held by every task: says no only to ids outside the set."""
-
-    def __init__(self, spark: SparkSession, phrases: DataFrame):
-        bit = F.explode(F.array(F.shiftrightunsigned("id", 64 - TABLE_BITS), F.col("id").bitwiseAND((1 << TABLE_BITS) - 1)))
-        words = (phrases.select(bit.alias("bit"))
-                 .groupBy(F.shiftright("bit", 6).alias("word"))
-                 .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 AS int))")).alias("bits")).toArrow())
-        table = np.zeros(1 << (TABLE_BITS - 6), dtype=np.int64)
-        table[words["word"].to_numpy()] = words["bits"].to_numpy()
-        self.shared = spark.sparkContext.broadcast(table.view(U64))
-
-    def has(self, ids: np.ndarray) -> np.ndarray:
-        table, out = self.shared.value, ids != 0
-        for bit in (ids >> U64(64 - TABLE_BITS), ids & U64((1 << TABLE_BITS) - 1)):
-            out &= (table[bit >> U64(6)] >> (bit & U64(63))) & U64(1) == 1
-        return out
-
-
 def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a batch's documents one after the other, and where each document begins."""
     column = batch.column(0)
@@ -247,7 +247,8 @@ def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "
     none = F.array().cast("array<long>")
     found = [materialize(spark, words.where(F.col("n") >= min_count).select(
         "lang", "id", "phrase", "n", none.alias("begins"), none.alias("ends")))]
-    relation, frequent = materialize(spark, _read(docs)), _Frequent(spark, found[0])
+    frequent = _Frequent(spark, found[0])
+    relation = materialize(spark, _read(docs, frequent))
     for size in range(2, max_words + 1):
         counts = _name(_count_longer(relation, frequent).where(F.col("n") >= min_count))
         found.append(materialize(spark, _described(counts, found[-1])))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysplit.llm.collocations import collocations
@@ -14,6 +16,7 @@ from paysplit.llm.repeated_bytes import remove_repeated_bytes
 from paysplit.llm.repetition import repetition_rules
 from paysplit.llm.secrets import find_secrets, labelled_strings, train
 from paysplit.llm.sharding import assign_shards
+from paysplit.llm.token_alignment import align_tokens
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +72,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest phrases of two to five words in each language of the documents."""
     return collocations(_documents(spark, folder))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary from ``TOKENIZER_DIR`` cut every document."""
+    models = os.environ["TOKENIZER_DIR"]
+    return align_tokens(_documents(spark, folder), f"{models}/byte_bpe_50k.json", f"{models}/piece_bpe_32k.model")
