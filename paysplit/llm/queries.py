@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysplit.llm.collocations import collocations
 from paysplit.llm.decontamination import contaminated_passages
 from paysplit.llm.line_runs import drop_repeated_runs
+from paysplit.llm.main_text import main_text
 from paysplit.llm.near_duplicates import near_duplicates
 from paysplit.llm.packing import pack_documents
 from paysplit.llm.passages import repeated_passages
@@ -78,3 +79,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How a byte-level and a SentencePiece vocabulary from ``TOKENIZER_DIR`` cut every document."""
     models = os.environ["TOKENIZER_DIR"]
     return align_tokens(_documents(spark, folder), f"{models}/byte_bpe_50k.json", f"{models}/piece_bpe_32k.model")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(spark.read.parquet(f"{folder}/pages.parquet"))

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from paysplit.session import materialize
 
-# Documents are aligned in blocks of about this many characters, a longer text in several steps.
+# Documents share a list of pairs in blocks of about this many characters; tasks align that many in several steps.
 BLOCK_CHARS = 1 << 22
+STEP_CHARS = 1 << 20
 # A task remembers this many distinct parts.
-KNOWN_PARTS = 500_000
+KNOWN_PARTS = 400_000
 PART_END = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -157,17 +158,17 @@ class Aligner:
 
 
 def _steps(texts: list[str]) -> Iterator[list[tuple[int, list[str]]]]:
-    """The parts of the texts, as (number of the text, parts), in steps of about ``BLOCK_CHARS`` characters."""
+    """The parts of the texts, as (number of the text, parts), in steps of about ``STEP_CHARS`` characters."""
     step, size = [], 0
     for number, text in enumerate(texts):
         at = 0
         while at < len(text):
-            cut = PART_END.search(text, at + BLOCK_CHARS) if len(text) - at > BLOCK_CHARS else None
+            cut = PART_END.search(text, at + STEP_CHARS) if len(text) - at > STEP_CHARS else None
             end = cut.start() if cut else len(text)
             step.append((number, PART_END.split(text[at:end])))
             size += end - at
             at = cut.end() if cut else len(text)
-            if size >= BLOCK_CHARS:
+            if size >= STEP_CHARS:
                 yield step
                 step, size = [], 0
     if step:

@@ -56,7 +56,7 @@ def test_alignment(spark, aligner):
 def test_long_texts_in_steps(aligner, monkeypatch):
     texts = [t or "" for t in TEXTS]
     whole = aligner.align(texts)
-    monkeypatch.setattr(token_alignment, "BLOCK_CHARS", 20)
+    monkeypatch.setattr(token_alignment, "STEP_CHARS", 20)
     monkeypatch.setattr(token_alignment, "KNOWN_PARTS", 5)
     for before, after in zip(whole, aligner.align(texts)):
         assert list(map(str, before)) == list(map(str, after))
