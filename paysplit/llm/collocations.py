@@ -29,10 +29,10 @@ MAX_WORDS = 5
 TOP = 2000
 NO_LANGUAGE = "und"
 # Texts are read in pieces of this many bytes, and occurrences counted in runs of this many positions.
-READ_BYTES = 1 << 22
-COUNT_POSITIONS = 1 << 22
-# The bit table of frequent phrases has 2**TABLE_BITS bits (16 MB) whatever the size of the corpus.
-TABLE_BITS = 27
+READ_BYTES = 1 << 21
+COUNT_POSITIONS = 1 << 21
+# The bit table of frequent phrases has 2**TABLE_BITS bits (8 MB) whatever the size of the corpus.
+TABLE_BITS = 26
 
 _ENDS_PIECE = np.zeros(256, dtype=bool)
 _ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True

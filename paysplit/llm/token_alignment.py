@@ -5,7 +5,7 @@ groups hold one token each with the same bytes.  These follow a fixed map from t
 second and are counted in one vector as long as the vocabulary; only the other links are counted as pairs.
 
 Neither tokenizer joins anything across a single space between two other characters, so texts are cut there
-and each distinct part is aligned once for as long as a task remembers it.
+and each distinct part is aligned once for as long as a worker remembers it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import os
 import re
 import secrets
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -28,8 +29,8 @@ from paysplit.session import materialize
 # Documents share a list of pairs in blocks of about this many characters; tasks align that many in several steps.
 BLOCK_CHARS = 1 << 22
 STEP_CHARS = 1 << 20
-# A task remembers this many distinct parts.
-KNOWN_PARTS = 400_000
+# A Python worker remembers this many distinct parts, also from one task to the next.
+KNOWN_PARTS = 300_000
 PART_END = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -157,6 +158,11 @@ class Aligner:
         return figures, every, [d.hexdigest() if ok else "" for d, ok in zip(digests, agree)]
 
 
+@lru_cache(maxsize=1)
+def _worker_aligner(models: tuple[bytes, bytes]) -> Aligner:
+    return Aligner(*models)
+
+
 def _steps(texts: list[str]) -> Iterator[list[tuple[int, list[str]]]]:
     """The parts of the texts, as (number of the text, parts), in steps of about ``STEP_CHARS`` characters."""
     step, size = [], 0
@@ -221,7 +227,7 @@ def align_tokens(documents: DataFrame, first_model: str, second_model: str, id_c
     models = spark.sparkContext.broadcast((Path(first_model).read_bytes(), Path(second_model).read_bytes()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*models.value)
+        aligner = _worker_aligner(models.value)
         counts = np.zeros(len(aligner.twin), dtype=np.int64)
         for batch in batches:
             for ids, texts in _blocks(batch):
