@@ -2,9 +2,11 @@
 
     python -m paysplit --extracts <folder> --month 2026-02 --out <report folder>
         [--lookup-url 'https://host/profit?barcode={barcode}'] [--exclude-direct 1,2] [--exclude-partner 3]
+        [--cache <folder>] [--csv <folder>] [--check-samples]
 
-Reports are written as period-partitioned Parquet tables under ``--out``; the
-profit cache and checkpoints live under ``spark.checkpoint.dir``.
+Reports are written as period-partitioned Parquet tables under ``--out`` and, with ``--csv``, as text files
+for people too.  The profit cache is a folder that all months share, so a barcode is asked for once; stage
+tables live under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -13,10 +15,10 @@ import argparse
 from decimal import Decimal
 
 from paysplit.config import DEFAULT_FX_RATES, Period, RunConfig
-from paysplit.plans.lookups import default_store
-from paysplit.plans.monthly import monthly_commission_run
+from paysplit.plans.monthly import export_reports, monthly_commission_run
 from paysplit.session import build_session
 from paysplit.sources.lookup_service import FetchingLookupService, http_fetcher
+from paysplit.sources.profit_cache import ProfitCacheStore
 from paysplit.sources.tables import Tables
 
 
@@ -35,6 +37,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--exclude-direct", help="comma-separated direct sample ids to leave out")
     parser.add_argument("--exclude-partner", help="comma-separated partner sample ids to leave out")
     parser.add_argument("--rates", help="the month's rates to USD where they differ, such as eur=1.18,gbp=1.37")
+    parser.add_argument("--cache", help="folder of the profit cache that months share; default: _profit_cache under --out")
+    parser.add_argument("--csv", help="also export the reports as CSV files under this folder")
+    parser.add_argument("--check-samples", action="store_true",
+                        help="stop if a direct order's sample is missing from samples.parquet")
     args = parser.parse_args(argv)
 
     year, month = (int(x) for x in args.month.split("-"))
@@ -45,12 +51,15 @@ def main(argv: list[str] | None = None) -> None:
                     excluded_partner_samples=_ids(args.exclude_partner))
     spark = build_session()
     tables = Tables(spark, args.extracts)
-    store = service = None
+    store = ProfitCacheStore(spark, args.cache or f"{args.out.rstrip('/')}/_profit_cache")
+    service = None
     if args.lookup_url:
-        store = default_store(tables, cfg)
         service = FetchingLookupService(http_fetcher(args.lookup_url),
                                         calls_per_second=args.lookup_calls_per_second)
-    monthly_commission_run(tables, cfg, args.out, store, service).show(truncate=False)
+    written = monthly_commission_run(tables, cfg, args.out, store, service, tables.samples if args.check_samples else None)
+    written.show(truncate=False)
+    if args.csv:
+        export_reports(spark, [row["report"] for row in written.collect()], cfg, args.out, args.csv)
 
 
 if __name__ == "__main__":

@@ -36,7 +36,7 @@ def replayed_cache_before(tables: Tables, cfg: RunConfig) -> DataFrame:
 
 
 # Layout version of the default cache store; a new version starts a new store.
-CACHE_STORE_VERSION = 2
+CACHE_STORE_VERSION = 3
 
 
 def default_store(tables: Tables, cfg: RunConfig) -> ProfitCacheStore:
@@ -57,7 +57,8 @@ def _barcodes_and_service(tables: Tables, cfg: RunConfig, service, period_orders
     if period_orders is None:
         period_orders = orders.partner_orders(tables.sales_orders, tables.customers, tables.order_owner,
                                               tables.staff, cfg)
-    return lookup.partner_barcodes(period_orders), lambda barcodes: answer_barcodes(service, barcodes)
+    return (lookup.partner_barcodes(period_orders), lambda barcodes: answer_barcodes(service, barcodes),
+            getattr(service, "answers_per_write", None))
 
 
 def refresh_profit_cache(tables: Tables, cfg: RunConfig, store: ProfitCacheStore | None = None,
@@ -75,7 +76,8 @@ def refresh_profit_cache(tables: Tables, cfg: RunConfig, store: ProfitCacheStore
             store.seed(replayed_cache_before(tables, cfg))
     elif store.latest_version() is None:
         store.seed(store.read())
-    return store.refresh(*_barcodes_and_service(tables, cfg, service, period_orders))
+    barcodes, answer, per_write = _barcodes_and_service(tables, cfg, service, period_orders)
+    return store.refresh(barcodes, answer, per_write)
 
 
 def look_up_profits(tables: Tables, cfg: RunConfig, store: ProfitCacheStore | None, service,
@@ -89,5 +91,6 @@ def look_up_profits(tables: Tables, cfg: RunConfig, store: ProfitCacheStore | No
     if store is None:
         store = default_store(tables, cfg)
         first = replayed_cache_before(tables, cfg)
-    cache, changed = store.look_up(*_barcodes_and_service(tables, cfg, service, period_orders), first)
-    return cache, lambda: store.commit(cache) if changed else cache
+    barcodes, answer, per_write = _barcodes_and_service(tables, cfg, service, period_orders)
+    cache, new = store.look_up(barcodes, answer, first, per_write)
+    return cache, lambda: cache if new is None else store.add(new)

@@ -15,7 +15,9 @@ from paysplit.operators.reports import DETAIL_MONEY
 from paysplit.plans.direct import DirectChannel
 from paysplit.plans.lookups import lasting_store, look_up_profits
 from paysplit.plans.partner import PartnerChannel
-from paysplit.sources.reports import read_csv, read_period_report, write_csv, write_period_report
+from paysplit.sources.reports import (
+    finish_report_switch, read_csv, read_period_report, switch_report, write_csv, write_next_report,
+)
 from paysplit.sources.tables import Tables
 
 REPORTS = ("direct_commission_details", "direct_commission_summary",
@@ -30,7 +32,7 @@ def monthly_commission_run(tables: Tables, cfg: RunConfig, out_root: str,
     Nothing is written unless every check of both channels passes (only fetched
     lookup answers are kept, so that they aren't asked for again); a period
     with no payments, no paid orders or no partner orders ends the run without
-    output.  With ``samples``, direct orders whose sample is not in that registry
+    output, and a run that is stopped while writing leaves every old report readable.  With ``samples``, direct orders whose sample is not in that registry
     stop the run too.  Each report is a table partitioned by ``period_start``; a
     rerun replaces exactly its own period.
     """
@@ -59,10 +61,14 @@ def monthly_commission_run(tables: Tables, cfg: RunConfig, out_root: str,
         "partner_commission_summary": partner.summary(direct.orders),
     }
     period_start = cfg.period.start.date()
-    rows = []
-    for name in REPORTS:
-        written = write_period_report(spark, frames[name], f"{out_root.rstrip('/')}/{name}", period_start)
-        rows.append((name, period_start, written))
+    paths = {name: f"{out_root.rstrip('/')}/{name}" for name in REPORTS}
+    # All four are complete before the first one takes its place.
+    for name, path in paths.items():
+        finish_report_switch(spark, path, period_start)
+        write_next_report(frames[name], path, period_start)
+    for path in paths.values():
+        switch_report(spark, path, period_start)
+    rows = [(name, period_start, read_period_report(spark, path, period_start).count()) for name, path in paths.items()]
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 
@@ -109,25 +115,31 @@ def _new_barcodes(tables: Tables, months: Sequence[RunConfig]) -> DataFrame:
 
 
 def commission_report_export(tables: Tables, cfg: RunConfig, out_root: str, export_root: str) -> DataFrame:
-    """Runs a month and exports its four reports as CSV files; returns what the files hold.
-
-    Money masked by a failed lookup is shown as NA.  Exporting a period again replaces its files.
-    """
+    """Runs a month and exports its four reports as CSV files; returns what the files hold."""
     spark = tables.spark
-    found = []
-    for name in [row["report"] for row in monthly_commission_run(tables, cfg, out_root).collect()]:
-        day = cfg.period.start.date()
-        report = read_period_report(spark, f"{out_root.rstrip('/')}/{name}", day)
-        masked = tuple(DETAIL_MONEY) if "api_failed" in report.columns else ()
-        path = f"{export_root.rstrip('/')}/{name}/period_start={day.isoformat()}"
-        write_csv(report.drop("api_failed"), path, masked, mode="overwrite")
-        found.append(_export_contents(name, read_csv(spark, path)))
+    written = [row["report"] for row in monthly_commission_run(tables, cfg, out_root).collect()]
+    found = [_export_contents(name, read_csv(spark, path))
+             for name, path in export_reports(spark, written, cfg, out_root, export_root).items()]
     if not found:
         return spark.createDataFrame([], "report string, header string, rows bigint, na_rows bigint, revenue double, "
                                          "commission_final double, name_length bigint")
     return reduce(DataFrame.unionByName, found)
 
 
+def export_reports(spark: SparkSession, names: Sequence[str], cfg: RunConfig, out_root: str, export_root: str) -> dict[str, str]:
+    """Exports a period's stored reports as CSV files, replacing its earlier export; returns their folders.
+
+    Money masked by a failed lookup is shown as NA.
+    """
+    day, paths = cfg.period.start.date(), {}
+    for name in names:
+        report = read_period_report(spark, f"{out_root.rstrip('/')}/{name}", day)
+        masked = tuple(DETAIL_MONEY) if "api_failed" in report.columns else ()
+        paths[name] = f"{export_root.rstrip('/')}/{name}/period_start={day.isoformat()}"
+        write_csv(report.drop("api_failed"), paths[name], masked, replace=True)
+    return paths
+
+
 def _export_contents(name: str, file: DataFrame) -> DataFrame:
     details = "revenue_payment" in file.columns
 

@@ -3,7 +3,7 @@
 Each extract is checked against its declared schema (names and types, in
 order) and rejected on drift instead of being coerced.  Rows are stored as read:
 duplicates, NULLs and junk text are kept, since each job defines how it treats
-them.  A rerun replaces the snapshot.
+them.  A rerun replaces the snapshot once the new one is complete.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysplit.sources.storage import finish_switch, next_path, readable, switch
 from paysplit.sources.tables import SCHEMAS, TABLE_NAMES, table_path
 
 
@@ -37,7 +38,7 @@ def check_schema(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """The snapshot of one table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{out_root.rstrip('/')}/{name}")
+    return spark.read.schema(SCHEMAS[name]).parquet(readable(spark, f"{out_root.rstrip('/')}/{name}"))
 
 
 def ingest(spark: SparkSession, root: str, out_root: str, tables: tuple[str, ...] = EXTRACTS) -> DataFrame:
@@ -47,7 +48,10 @@ def ingest(spark: SparkSession, root: str, out_root: str, tables: tuple[str, ...
     """
     frames = {name: check_schema(spark, root, name) for name in tables}
     for name, df in frames.items():
-        df.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{name}")
+        path = f"{out_root.rstrip('/')}/{name}"
+        finish_switch(spark, path)
+        df.write.mode("overwrite").parquet(next_path(path))
+        switch(spark, path)
     return reduce(DataFrame.unionByName, [
         read_snapshot(spark, out_root, name).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("table_name"), "rows") for name in frames])

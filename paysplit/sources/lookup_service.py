@@ -49,6 +49,8 @@ class FetchingLookupService:
         self.interval = tasks / calls_per_second if calls_per_second else 0.0
         self.max_attempts = max_attempts
         self.base_delay = base_delay
+        # About five minutes of answers are stored at once.
+        self.answers_per_write = max(1, round(300 * calls_per_second)) if calls_per_second else None
 
     def attempts(self, barcodes: DataFrame) -> DataFrame:
         fetch_once, interval = self.fetch_once, self.interval

@@ -1,23 +1,20 @@
-"""The barcode -> profit cache: versioned snapshots, fetched answers and the legacy JSON file.
+"""The barcode -> profit cache: versions that add entries, fetched answers and the legacy JSON file.
 
 Layout under the store root::
 
-    snapshots/v=<n>/       one complete cache per version, written once, never overwritten
+    entries/v=<n>/         the entries that version n added, written once, never overwritten
     answers/base=<n>/<id>/ answers fetched while refreshing version n, written right after asking
 
-A refresh reads the newest committed snapshot, asks the lookup service only for
-barcodes neither cached nor already answered, stores those answers, then writes
-the merged cache as the next version.  A rerun after a stop therefore asks
-nothing already stored, and readers of the old version are never disturbed.
+The cache of a version is its own entries and those of all versions before; entries never change.  A refresh
+asks the lookup service only for barcodes neither cached nor already answered, stores those answers, then
+writes them as the next version.  A rerun after a stop therefore asks nothing already stored, readers of the
+old version are never disturbed, and each earlier cache can still be read.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -30,30 +27,30 @@ FAILURE_MARKER = "NA"
 
 
 class ProfitCacheStore:
-    """A cache under ``root``.  With ``answers_per_write``, fetched answers are stored after about so many
-    lookups each, so that a stop in a long refresh loses no more than those."""
+    """A cache under ``root``.  Fetched answers are stored after about ``answers_per_write`` lookups each, so that a
+    stop in a long refresh loses no more than those; a lookup service may name a number that suits it."""
 
     def __init__(self, spark: SparkSession, root: str, answers_per_write: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.answers_per_write = answers_per_write
 
-    def _snapshot_path(self, version: int) -> str:
-        return f"{self.root}/snapshots/v={version}"
+    def _entries_path(self, version: int) -> str:
+        return f"{self.root}/entries/v={version}"
 
     def _answers_path(self, base: int) -> str:
         return f"{self.root}/answers/base={base}"
 
     def versions(self) -> list[int]:
         found = []
-        for name in child_dirs(self.spark, f"{self.root}/snapshots"):
-            if name.startswith("v=") and is_committed(self.spark, self._snapshot_path(int(name[2:]))):
+        for name in child_dirs(self.spark, f"{self.root}/entries"):
+            if name.startswith("v=") and is_committed(self.spark, self._entries_path(int(name[2:]))):
                 found.append(int(name[2:]))
         return sorted(found)
 
     def _next_free(self, version: int) -> int:
         """The first version number at or after ``version`` with no folder (a stopped write leaves one)."""
-        taken = {int(d[2:]) for d in child_dirs(self.spark, f"{self.root}/snapshots") if d.startswith("v=")}
+        taken = {int(d[2:]) for d in child_dirs(self.spark, f"{self.root}/entries") if d.startswith("v=")}
         while version in taken:
             version += 1
         return version
@@ -63,21 +60,22 @@ class ProfitCacheStore:
         return versions[-1] if versions else None
 
     def read(self, version: int | None = None) -> DataFrame:
-        version = self.latest_version() if version is None else version
-        if version is None:
+        """The cache of a version, by default the newest."""
+        paths = [self._entries_path(v) for v in self.versions() if version is None or v <= version]
+        if not paths:
             return self.spark.createDataFrame([], CACHE_SCHEMA)
-        return self.spark.read.schema(CACHE_SCHEMA).parquet(self._snapshot_path(version))
+        return self.spark.read.schema(CACHE_SCHEMA).parquet(*paths)
 
-    def write(self, cache: DataFrame, version: int) -> DataFrame:
-        path = self._snapshot_path(version)
-        cache.select("barcode", "profit", "failed").write.mode("errorifexists").parquet(path)
+    def add(self, entries: DataFrame) -> DataFrame:
+        """Writes entries of barcodes that the cache lacks as the next version; returns the new cache."""
+        latest = self.latest_version()
+        version = self._next_free(0 if latest is None else latest + 1)
+        entries.select("barcode", "profit", "failed").write.mode("errorifexists").parquet(self._entries_path(version))
         return self.read(version)
 
     def seed(self, cache: DataFrame) -> DataFrame:
         """Writes the first version if the store holds none; returns the newest cache."""
-        if self.latest_version() is None:
-            return self.write(cache, self._next_free(0))
-        return self.read()
+        return self.add(cache) if self.latest_version() is None else self.read()
 
     def stored_answers(self, base: int) -> DataFrame:
         root = self._answers_path(base)
@@ -90,56 +88,45 @@ class ProfitCacheStore:
         path = f"{self._answers_path(base)}/{uuid.uuid4().hex}"
         answers.select("barcode", "profit", "failed").write.mode("errorifexists").parquet(path)
 
-    def look_up(self, wanted: DataFrame, answer, first: DataFrame | None = None) -> tuple[DataFrame, bool]:
-        """The cache with an entry for every barcode of ``wanted``, and whether it differs from the stored version.
+    def look_up(self, wanted: DataFrame, answer, first: DataFrame | None = None,
+                answers_per_write: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """The cache with an entry for every barcode of ``wanted``, and the entries that the store lacks, if any.
 
         ``answer(barcodes) -> DataFrame[barcode, profit, failed]`` is asked for the barcodes that are neither
         cached nor answered yet, and evaluated by exactly one write each, so no barcode is asked for again. No
         version is written. ``first`` stands for the cache of a store without versions.
         """
-        base = self.latest_version()
+        base, per_write = self.latest_version(), self.answers_per_write or answers_per_write
         old = self.read(base) if base is not None or first is None else materialize(self.spark, first)
         key = -1 if base is None else base
         # The work list is read three times below; it is computed once.
         todo = materialize(self.spark, wanted.select("barcode").distinct()
                            .join(old.select("barcode"), "barcode", "left_anti"))
         pending = todo.join(self.stored_answers(key).select("barcode"), "barcode", "left_anti")
-        blocks = -(-pending.count() // self.answers_per_write) if self.answers_per_write else 1 - pending.isEmpty()
+        blocks = -(-pending.count() // per_write) if per_write else 1 - pending.isEmpty()
         for block in range(blocks):
             self.store_answers(key, answer(pending.where(F.pmod(F.xxhash64("barcode"), F.lit(blocks)) == block)))
         answered = self.stored_answers(key).join(todo, "barcode", "left_semi")
         if answered.isEmpty():
-            return old, base is None
-        return merge_cache(old, answered), True
-
-    def commit(self, cache: DataFrame) -> DataFrame:
-        """Writes a cache as the next version."""
-        latest = self.latest_version()
-        return self.write(cache, self._next_free(0 if latest is None else latest + 1))
+            return old, old if base is None else None
+        cache = merge_cache(old, answered)
+        return cache, cache if base is None else answered
 
-    def refresh(self, wanted: DataFrame, answer) -> DataFrame:
+    def refresh(self, wanted: DataFrame, answer, answers_per_write: int | None = None) -> DataFrame:
         """Caches every barcode of ``wanted`` (one column ``barcode``) not cached yet, as ``look_up`` finds them."""
-        cache, changed = self.look_up(wanted, answer)
-        return self.commit(cache) if changed else cache
-
-
-def write_cache_file(cache: DataFrame, path: str) -> None:
-    """Writes cache entries as JSON objects ``{"<barcode>": <profit or "NA">, ...}``, one per file.
-
-    Each task writes one object for its partition, so the export is as parallel
-    as the cache.
-    """
-    def to_objects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        members: dict[str, object] = {}
-        for batch in batches:
-            for barcode, profit, failed in zip(batch["barcode"], batch["profit"], batch["failed"]):
-                members[barcode] = FAILURE_MARKER if failed else float(profit)
-        if members:
-            yield pd.DataFrame({"value": [json.dumps(members)]})
-
-    (cache.select("barcode", "profit", "failed")
-     .mapInPandas(to_objects, "value string")
-     .write.mode("errorifexists").text(path))
+        cache, new = self.look_up(wanted, answer, answers_per_write=answers_per_write)
+        return cache if new is None else self.add(new)
+
+
+def write_cache_file(cache: DataFrame, path: str, entries_per_file: int = 100_000) -> None:
+    """Writes cache entries as JSON objects ``{"<barcode>": <profit or "NA">, ...}``, about ``entries_per_file`` in each file."""
+    files = -(-cache.count() // entries_per_file)
+    member = F.when(F.col("failed"), F.to_json(F.create_map("barcode", F.lit(FAILURE_MARKER)))).otherwise(
+        F.to_json(F.create_map("barcode", "profit")))
+    (cache.select(F.pmod(F.xxhash64("barcode"), F.lit(max(files, 1))).alias("part"),
+                  F.substr(member, F.lit(2), F.length(member) - 2).alias("member"))
+     .groupBy("part").agg(F.concat(F.lit("{"), F.array_join(F.collect_list("member"), ", "), F.lit("}")).alias("value"))
+     .write.mode("errorifexists").partitionBy("part").text(path))
 
 
 def load_cache_file(spark: SparkSession, path: str) -> DataFrame:

@@ -95,7 +95,7 @@ def test_fetching_service_retries_server_errors(spark):
 
 def test_stopped_snapshot_write_is_skipped(spark, tmp_path):
     store = ProfitCacheStore(spark, str(tmp_path / "cache"))
-    (tmp_path / "cache" / "snapshots" / "v=0").mkdir(parents=True)   # a write stopped before committing
+    (tmp_path / "cache" / "entries" / "v=0").mkdir(parents=True)   # a write stopped before committing
     seeded = store.seed(spark.createDataFrame([("B1", 1.0, False)], "barcode string, profit double, failed boolean"))
     assert store.versions() == [1] and seeded.count() == 1
 
