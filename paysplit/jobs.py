@@ -552,7 +552,7 @@ def approx_frequent_charges(spark: SparkSession, root: str) -> DataFrame:
 
 # Layout version of the stream state and sinks; a new version starts from new folders, since a
 # checkpoint written with another layout cannot be resumed.
-STREAM_STATE_VERSION = 2
+STREAM_STATE_VERSION = 3
 
 
 def _stream_dir(spark: SparkSession, root: str, name: str, cfg: RunConfig | None = None) -> str:

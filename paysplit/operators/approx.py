@@ -1,6 +1,6 @@
 """Bounded-memory estimates: distinct counts, quantiles and frequent items.
 
-Each uses a mergeable sketch aggregated map-side (HyperLogLog++, the
+Each uses a mergeable sketch aggregated map-side (a theta sketch, the
 Greenwald-Khanna quantile summary, a frequent-items sketch), so memory per
 task is fixed however large a group is.
 """
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard error of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# The distinct-count sketch is exact up to 2**DISTINCT_BITS values; above, its standard error is below 1%.
+DISTINCT_BITS = 14
 # Quantile accuracy: rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 # Items tracked by the frequent-items sketch; its count error is about 3.5 / this share of N.
@@ -21,7 +21,7 @@ FREQUENT_TRACKED = 10_000
 def approx_distinct_patients_by_rep(direct: DataFrame) -> DataFrame:
     """Estimated distinct non-NULL patients per selling user."""
     return direct.groupBy("sales_user_id").agg(
-        F.approx_count_distinct("patient_id", DISTINCT_RSD).cast("double").alias("patients_estimate"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("patient_id", DISTINCT_BITS)).cast("double").alias("patients_estimate"))
 
 
 def approx_order_revenue_quantiles(revenue: DataFrame, sales_orders: DataFrame) -> DataFrame:

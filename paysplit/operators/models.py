@@ -24,7 +24,7 @@ from paysplit.functions.money import fx_rate
 from paysplit.functions.text import moment
 from paysplit.operators.deductions import order_item_classes
 from paysplit.operators.payments import currency_code, live_payments
-from paysplit.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
+from paysplit.operators.skew import salted_join
 
 SEED = 7
 ORDINARY_SHARE = 0.01  # of all payments, for a cluster that others are measured against
@@ -186,14 +186,14 @@ def lookup_failure_model(features: DataFrame, known_at: dt.datetime) -> DataFram
 # --- payment anomalies ----------------------------------------------------------------------
 
 def payment_features(payments: DataFrame, charges: DataFrame, sales_orders: DataFrame,
-                     cfg: RunConfig, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                     cfg: RunConfig) -> DataFrame:
     """Per live payment (each apply_id once): amount, sign, lag after the order, currency, charge load."""
     pays = live_payments(payments).dropDuplicates(["apply_id"])
     per_charge = pays.groupBy("charge_id").agg(F.count(F.lit(1)).alias("charge_payments"))
     ch = (charges.select("charge_id", "order_id", currency_code(F.col("currency")).alias("currency"))
-          .join(per_charge, "charge_id"))
-    df = (split_hot_join(pays, ch, "charge_id", "left", hot_rows)
+          .join(per_charge, "charge_id")
           .join(sales_orders.select("order_id", "created_date"), "order_id", "left"))
+    df = salted_join(pays, ch, "charge_id", "apply_id")
     usd = (F.col("amount") * fx_rate(F.col("currency"), cfg.fx_rates)).cast("double")
     lag = F.timestamp_diff("SECOND", F.col("created_date"), F.col("created_at")) / F.lit(86400.0)
     return df.select(

@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 
 from paysplit.config import Period, RunConfig
 from paysplit.functions.money import (
-    USD, as_double, fx_rate, negative_part, positive_part, to_usd, zero_if_null,
+    as_double, fx_rate, negative_part, positive_part, to_usd, zero_if_null,
 )
 from paysplit.functions.text import moment, period_filter
-from paysplit.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
+from paysplit.operators.skew import SALTS, salted_join
 
 CHARGE_TOTAL = T.DecimalType(30, 2)
 CHARGE_USD = T.DecimalType(38, 6)
@@ -55,16 +55,16 @@ def currency_code(currency):
 
 
 def payments_usd(payments: DataFrame, charges: DataFrame, cfg: RunConfig,
-                 hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                 salts: int = SALTS) -> DataFrame:
     """Live payments of the period with order, currency, USD amount and sign parts.
 
-    This is a per-payment result, so payments meet charges row by row; charges
-    holding at least ``hot_rows`` payments are joined by broadcast.
+    This is a per-payment result, so payments meet charges row by row; the payments
+    of one charge are spread over up to ``salts`` tasks.
     """
     pays = distinct_payments(live_payments(payments, cfg.period)).select(
         "apply_id", "charge_id", "amount", "created_at")
     ch = charges.select("charge_id", "order_id", currency_code(F.col("currency")).alias("currency"))
-    df = split_hot_join(pays, ch, "charge_id", "left", hot_rows)
+    df = salted_join(pays, ch, "charge_id", "apply_id", "left", salts)
     usd = to_usd(F.col("amount"), fx_rate(F.col("currency"), cfg.fx_rates))
     return df.select(
         "apply_id", "charge_id", "order_id", "currency",
@@ -75,6 +75,15 @@ def payments_usd(payments: DataFrame, charges: DataFrame, cfg: RunConfig,
     )
 
 
+def amount_totals() -> list:
+    """Sums of the positive, the negative and all amounts, and the number of payments."""
+    amount = F.col("amount")
+    return [F.sum(F.when(amount >= 0, amount)).cast(CHARGE_TOTAL).alias("positive"),
+            F.sum(F.when(amount < 0, amount)).cast(CHARGE_TOTAL).alias("negative"),
+            F.sum(amount).cast(CHARGE_TOTAL).alias("amount_total"),
+            F.count(F.lit(1)).alias("payments")]
+
+
 def charge_totals(payments: DataFrame, *extra_keys: str) -> DataFrame:
     """Per charge (and extra keys): sums of positive and negative amounts and the count.
 
@@ -85,12 +94,19 @@ def charge_totals(payments: DataFrame, *extra_keys: str) -> DataFrame:
     keys = ["charge_id", *extra_keys]
     once = (payments.filter(F.col("charge_id").isNotNull())
             .groupBy(*keys, "apply_id").agg(F.first("amount").alias("amount")))
-    amount = F.col("amount")
-    return once.groupBy(*keys).agg(
-        F.sum(F.when(amount >= 0, amount)).cast(CHARGE_TOTAL).alias("positive"),
-        F.sum(F.when(amount < 0, amount)).cast(CHARGE_TOTAL).alias("negative"),
-        F.sum(amount).cast(CHARGE_TOTAL).alias("amount_total"),
-        F.count(F.lit(1)).alias("payments"),
+    return once.groupBy(*keys).agg(*amount_totals())
+
+
+def revenue_of_totals(totals: DataFrame, charges: DataFrame, cfg: RunConfig, *keys: str) -> DataFrame:
+    """Revenue in USD per order (and extra keys) from totals per charge."""
+    rate = fx_rate(currency_code(F.col("currency")), cfg.fx_rates)
+    joined = totals.join(charges.select("charge_id", "order_id", rate.alias("rate")), "charge_id")
+    pay = (F.col("positive") * F.col("rate")).cast(CHARGE_USD)
+    ref = (F.col("negative") * F.col("rate")).cast(CHARGE_USD)
+    return joined.groupBy(*keys, "order_id").agg(
+        F.sum(zero_if_null(pay)).cast(CHARGE_USD).alias("revenue_payment"),
+        F.sum(zero_if_null(ref)).cast(CHARGE_USD).alias("revenue_refund"),
+        F.sum("payments").alias("payments"),
     )
 
 
@@ -110,17 +126,8 @@ def order_revenue_exact(payments: DataFrame, charges: DataFrame, cfg: RunConfig,
     if by_month:
         live = live.withColumn("month", F.trunc(F.col("created_at"), "month"))
         keys = ("month",)
-    totals = charge_totals(live, *keys)
-    ch = ((charges if with_unlinked else charges.filter(F.col("order_id").isNotNull()))
-          .select("charge_id", "order_id", fx_rate(currency_code(F.col("currency")), cfg.fx_rates).alias("rate")))
-    joined = totals.join(ch, "charge_id")
-    pay = (F.col("positive") * F.col("rate")).cast(CHARGE_USD)
-    ref = (F.col("negative") * F.col("rate")).cast(CHARGE_USD)
-    return joined.groupBy(*keys, "order_id").agg(
-        F.sum(zero_if_null(pay)).cast(CHARGE_USD).alias("revenue_payment"),
-        F.sum(zero_if_null(ref)).cast(CHARGE_USD).alias("revenue_refund"),
-        F.sum("payments").alias("payments"),
-    )
+    billed = charges if with_unlinked else charges.filter(F.col("order_id").isNotNull())
+    return revenue_of_totals(charge_totals(live, *keys), billed, cfg, *keys)
 
 
 def order_revenue(payments: DataFrame, charges: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -134,8 +141,8 @@ def orphan_payments(payments: DataFrame, charges: DataFrame) -> DataFrame:
     """Live payments (any date) that reach no order, with the reason.
 
     The referenced charges are resolved once per distinct charge id; only the
-    payments of problem charges are then fetched again, so the large table is
-    never shuffled by its skewed charge key.
+    payments of problem charges are then fetched again, by a join that spreads
+    the payments of one charge over many tasks.
     """
     live = live_payments(payments)
     used = live.filter(F.col("charge_id").isNotNull()).select("charge_id").distinct()
@@ -145,7 +152,7 @@ def orphan_payments(payments: DataFrame, charges: DataFrame) -> DataFrame:
                .select("charge_id",
                        F.when(F.col("_found").isNull(), F.lit("unknown_charge"))
                        .otherwise(F.lit("no_order")).alias("reason")))
-    with_charge = live.join(problem, "charge_id")
+    with_charge = salted_join(live, problem, "charge_id", "apply_id", "inner")
     no_charge = live.filter(F.col("charge_id").isNull()).withColumn("reason", F.lit("no_charge"))
     cols = ["apply_id", "charge_id", "amount", "created_at", "reason"]
     out = distinct_payments(with_charge.select(*cols).unionByName(no_charge.select(*cols)))
@@ -183,16 +190,3 @@ def currency_mix_by_month(payments: DataFrame, charges: DataFrame, cfg: RunConfi
             .agg(F.sum("payments").alias("payments"),
                  as_double(F.sum("amount_total")).alias("amount_total"),
                  as_double(F.sum(usd)).alias("usd_total")))
-
-
-def usd_parts(amount, currency, cfg: RunConfig):
-    """(amount_usd, payment_part, refund_part) of a stored amount in a raw currency."""
-    usd = to_usd(amount, fx_rate(currency_code(currency), cfg.fx_rates))
-    return usd, positive_part(usd), negative_part(usd)
-
-
-__all__ = [
-    "USD", "live_payments", "distinct_payments", "payments_usd", "charge_totals",
-    "order_revenue_exact", "order_revenue", "orphan_payments", "unknown_currency_payments",
-    "duplicate_payment_rows", "currency_mix_by_month", "usd_parts",
-]

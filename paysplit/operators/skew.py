@@ -1,12 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A hot key sends all its rows to one reducer of a shuffled join.  Here the keys
-of the large side that hold at least ``hot_rows`` rows are found first by a
-map-side-combined count; their (few) rows of the small side are broadcast and
-joined without a shuffle, and only the remaining keys take the shuffled join.
-The hot key list is bounded: at most (rows of the large side) / ``hot_rows``
-keys.  NULL keys match nothing and skip the join entirely, so they cannot pile
-up in one partition either.
+A hot key sends all its rows to one reducer of a shuffled join.  Here every row of the large side gets a
+salt, so a key's rows are dealt over many reducers, and the small side is copied for just the salts that its
+keys meet: once for a key with one row, at most ``SALTS`` times for a hot one.  NULL keys, which match
+nothing, are dealt out the same way.  Spark may still broadcast a side that it has measured to be small.
 """
 
 from __future__ import annotations
@@ -14,28 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with this many rows is joined by broadcast instead of through one reducer.
-DEFAULT_HOT_ROWS = 1_000_000
+SALTS = 512
 
 
-def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """``big.join(small, key, how)`` for ``how`` in inner/left, with hot keys joined by broadcast.
+def salted_join(big: DataFrame, small: DataFrame, key: str, row_id: str, how: str = "left", salts: int = SALTS) -> DataFrame:
+    """``big.join(small, key, how)`` for ``how`` in inner/left, with the rows of each key spread by ``row_id``.
 
-    ``small`` must hold at most one row per key (a dimension).
+    ``small`` holds at most one row per key (a dimension); ``row_id`` differs between most rows of a key.
     """
     if how not in ("inner", "left"):
-        raise ValueError("split_hot_join supports inner and left joins")
-    keyed = big.filter(F.col(key).isNotNull())
-    hot_keys = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-                .filter(F.col("_rows") >= hot_rows).select(key))
-    hot_dim = small.join(F.broadcast(hot_keys), key, "left_semi")
-    hot = keyed.join(F.broadcast(hot_keys), key, "left_semi").join(F.broadcast(hot_dim), key, how)
-    cold = keyed.join(F.broadcast(hot_keys), key, "left_anti").join(small, key, how)
-    out = hot.unionByName(cold)
-    if how == "left":
-        extra = [c for c in small.columns if c != key]
-        missing = big.filter(F.col(key).isNull()).select(
-            *big.columns, *[F.lit(None).cast(small.schema[c].dataType).alias(c) for c in extra])
-        out = out.unionByName(missing.select(*out.columns))
-    return out
+        raise ValueError("salted_join supports inner and left joins")
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(salts)).cast("int"))
+    # Tasks combine equal pairs before the shuffle, so a hot key adds at most ``salts`` rows for each of them.
+    copies = salted.where(F.col(key).isNotNull()).select(key, "_salt").distinct().join(small, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

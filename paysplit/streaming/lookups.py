@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysplit.operators.lookup import attempt_outcomes, finish_outcomes, outcome_aggregates
 from paysplit.sources.tables import SCHEMAS
-from paysplit.streaming.sinks import latest_versions, run_available, stream_source, versioned_writer
+from paysplit.streaming.sinks import maintain, stream_source
 
 
 def read_response_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -26,10 +26,7 @@ def lookup_state_stream(responses: DataFrame) -> DataFrame:
 
 
 def run_lookup_outcomes(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
-    stream = lookup_state_stream(read_response_stream(spark, source, files_per_batch))
-    run_available(stream.writeStream.outputMode("update").foreachBatch(versioned_writer(f"{out}/updates")),
-                  f"{out}/_checkpoint")
-    current = latest_versions(spark, f"{out}/updates", ["barcode"])
+    current = maintain(lookup_state_stream(read_response_stream(spark, source, files_per_batch)), out, ["barcode"])
     if current is None:
         return spark.createDataFrame([], "barcode string, profit double, failed boolean, attempts int")
     return finish_outcomes(current)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysplit.config import RunConfig
-from paysplit.functions.money import as_double, zero_if_null
-from paysplit.operators.payments import usd_parts
+from paysplit.functions.money import as_double
+from paysplit.operators.payments import amount_totals, revenue_of_totals
 from paysplit.sources.tables import SCHEMAS
-from paysplit.streaming.sinks import latest_versions, run_available, stream_source, versioned_writer
+from paysplit.streaming.sinks import maintain, run_available, stream_source
 
 
 def read_payment_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,55 +44,40 @@ def run_payment_dedup(spark: SparkSession, source: str, out: str, files_per_batc
     return spark.read.schema(SCHEMAS["payments"]).parquet(f"{out}/feed")
 
 
-def order_revenue_stream(payments: DataFrame, charges: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Running per-order revenue over every live payment seen so far, each apply_id once."""
-    live = dedup_payments(payments.filter(F.col("deleted_at").isNull()))
-    ch = charges.filter(F.col("order_id").isNotNull()).select("charge_id", "order_id", "currency")
-    joined = live.join(ch, "charge_id")
-    _, pay, ref = usd_parts(F.col("amount"), F.col("currency"), cfg)
-    return joined.groupBy("order_id").agg(
-        F.sum(zero_if_null(pay)).alias("revenue_payment"),
-        F.sum(zero_if_null(ref)).alias("revenue_refund"),
-        F.count(F.lit(1)).alias("payments"))
+def charge_totals_stream(payments: DataFrame, *extra_keys: str) -> DataFrame:
+    """Running totals per charge (and extra keys) of the live payments seen so far, each apply_id once.
+
+    Payments are dealt out by apply_id before tasks add them up, so a charge with very many of them reaches
+    the next step as one row per task.
+    """
+    live = dedup_payments(payments.filter(F.col("deleted_at").isNull() & F.col("charge_id").isNotNull()))
+    return live.groupBy("charge_id", *extra_keys).agg(*amount_totals())
 
 
 def run_order_revenue(spark: SparkSession, source: str, charges: DataFrame, cfg: RunConfig, out: str,
                       files_per_batch: int | None = None) -> DataFrame:
-    stream = order_revenue_stream(read_payment_stream(spark, source, files_per_batch), charges, cfg)
-    run_available(stream.writeStream.outputMode("update").foreachBatch(versioned_writer(f"{out}/updates")),
-                  f"{out}/_checkpoint")
-    current = latest_versions(spark, f"{out}/updates", ["order_id"])
-    if current is None:
+    """Per-order revenue of all payments so far: the stream keeps totals per charge, which are then added per order."""
+    totals = maintain(charge_totals_stream(read_payment_stream(spark, source, files_per_batch)), out, ["charge_id"])
+    if totals is None:
         return spark.createDataFrame([], "order_id bigint, revenue_payment double, revenue_refund double, payments bigint")
-    return current.select("order_id", as_double(F.col("revenue_payment")).alias("revenue_payment"),
-                          as_double(F.col("revenue_refund")).alias("revenue_refund"), "payments")
-
-
-def daily_rep_revenue_stream(payments: DataFrame, charges: DataFrame, sales_orders: DataFrame,
-                             order_owner: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Daily direct net USD revenue per selling user, from the live payments seen so far."""
-    live = dedup_payments(payments.filter(F.col("deleted_at").isNull()))
-    ch = charges.filter(F.col("order_id").isNotNull()).select("charge_id", "order_id", "currency")
-    method = F.col("charge_method")
-    orders = sales_orders.filter(method.isNotNull() & (method != cfg.partner_method)).select("order_id")
-    owners = order_owner.filter(F.col("sales_user_id").isNotNull()).select(
-        F.col("billing_order_id").alias("_owner_key"), "sales_user_id")
-    owned = orders.join(owners, F.col("order_id").cast("string") == F.col("_owner_key")).select(
-        "order_id", "sales_user_id")
-    joined = live.join(ch, "charge_id").join(owned, "order_id")
-    usd, _, _ = usd_parts(F.col("amount"), F.col("currency"), cfg)
-    return joined.groupBy(F.to_date("created_at").alias("day"), "sales_user_id").agg(
-        F.sum(zero_if_null(usd)).alias("net_usd"), F.count(F.lit(1)).alias("payments"))
+    return revenue_of_totals(totals, charges.filter(F.col("order_id").isNotNull()), cfg).select(
+        "order_id", as_double(F.col("revenue_payment")).alias("revenue_payment"),
+        as_double(F.col("revenue_refund")).alias("revenue_refund"), "payments")
 
 
 def run_daily_rep_revenue(spark: SparkSession, source: str, charges: DataFrame, sales_orders: DataFrame,
                           order_owner: DataFrame, cfg: RunConfig, out: str,
                           files_per_batch: int | None = None) -> DataFrame:
-    stream = daily_rep_revenue_stream(read_payment_stream(spark, source, files_per_batch), charges,
-                                      sales_orders, order_owner, cfg)
-    run_available(stream.writeStream.outputMode("update").foreachBatch(versioned_writer(f"{out}/updates")),
-                  f"{out}/_checkpoint")
-    current = latest_versions(spark, f"{out}/updates", ["day", "sales_user_id"])
-    if current is None:
+    """Daily direct net USD revenue per selling user: the stream keeps totals per charge and day."""
+    payments = read_payment_stream(spark, source, files_per_batch).withColumn("day", F.to_date("created_at"))
+    totals = maintain(charge_totals_stream(payments, "day"), out, ["charge_id", "day"])
+    if totals is None:
         return spark.createDataFrame([], "day date, sales_user_id bigint, net_usd double, payments bigint")
-    return current.select("day", "sales_user_id", as_double(F.col("net_usd")).alias("net_usd"), "payments")
+    method = F.col("charge_method")
+    orders = sales_orders.filter(method.isNotNull() & (method != cfg.partner_method)).select("order_id")
+    owners = order_owner.filter(F.col("sales_user_id").isNotNull()).select(
+        F.col("billing_order_id").alias("_owner_key"), "sales_user_id")
+    owned = orders.join(owners, F.col("order_id").cast("string") == F.col("_owner_key")).select("order_id", "sales_user_id")
+    by_order = revenue_of_totals(totals, charges.filter(F.col("order_id").isNotNull()), cfg, "day")
+    return by_order.join(owned, "order_id").groupBy("day", "sales_user_id").agg(
+        as_double(F.sum(F.col("revenue_payment") + F.col("revenue_refund"))).alias("net_usd"), F.sum("payments").alias("payments"))

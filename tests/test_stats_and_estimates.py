@@ -68,3 +68,16 @@ def test_median_lag_is_exact(spark, sf001):
     from paysplit.jobs_sql import PAYMENT_LAG_BY_METHOD_SQL
     from paysplit.testing import compare
     assert compare(jobs.payment_lag_by_method(spark, sf001), sf001, PAYMENT_LAG_BY_METHOD_SQL) == []
+
+
+def test_distinct_estimates_of_small_groups(spark):
+    from paysplit.operators.approx import approx_distinct_patients_by_rep
+
+    # Made-up orders: 2,000 reps with 19 patients each, one rep with 60,000, one without any.
+    small = spark.range(2000 * 38).selectExpr("id % 2000 AS sales_user_id", "(id % 2000) * 100 + id div 2000 % 19 AS patient_id")
+    large = spark.range(60_000).selectExpr("5000L AS sales_user_id", "id AS patient_id")
+    none = spark.range(3).selectExpr("5001L AS sales_user_id", "CAST(NULL AS bigint) AS patient_id")
+    found = {r.sales_user_id: r.patients_estimate for r in
+             approx_distinct_patients_by_rep(small.union(large).union(none)).collect()}
+    assert abs(found.pop(5000) / 60_000 - 1) < 0.05 and found.pop(5001) == 0
+    assert len(found) == 2000 and all(abs(n / 19 - 1) < 0.05 for n in found.values())

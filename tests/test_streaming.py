@@ -66,3 +66,18 @@ def test_a_payment_that_first_arrives_years_late_is_kept(spark, tmp_path):
         rows.write.mode("append").parquet(source)
         feed = run_payment_dedup(spark, source, out)
     assert sorted(r.apply_id for r in feed.collect()) == [1, 2, 3]
+
+
+def test_stored_batches_are_put_together(spark, tmp_path):
+    from paysplit.streaming.sinks import compact, latest_versions, versioned_writer
+
+    # Made-up running totals: each batch changes two of three keys.
+    path = str(tmp_path / "updates")
+    for batch in range(7):
+        rows = [("a", batch), ("b" if batch % 2 else "c", 10 * batch)]
+        versioned_writer(path)(spark.createDataFrame(rows, "k string, v int"), batch)
+        compact(spark, path, ["k"], after=3)
+    assert sorted(p.name for p in (tmp_path / "updates").glob("upto=*")) == ["upto=2", "upto=5"]
+    current = latest_versions(spark, path, ["k"])
+    assert len(current.inputFiles()) < 7
+    assert sorted(map(tuple, current.collect())) == [("a", 6), ("b", 50), ("c", 60)]
