@@ -28,8 +28,10 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
 NO_LANGUAGE = "und"
-# Texts are read in pieces of this many bytes, and occurrences counted in runs of this many positions.
+# Texts are read in pieces of this many bytes, relations in slices of this many positions, and occurrences counted
+# in runs of this many.
 READ_BYTES = 1 << 21
+SLICE_POSITIONS = 1 << 19
 COUNT_POSITIONS = 1 << 21
 # The bit table of frequent phrases has 2**TABLE_BITS bits (8 MB) whatever the size of the corpus.
 TABLE_BITS = 26
@@ -144,10 +146,13 @@ def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy().view(U64), first - first[0]
 
 
-def _adjacent(ids: np.ndarray, frequent: _Frequent) -> np.ndarray:
-    """Positions of frequent phrases that are followed by another one."""
-    held = frequent.has(ids)
-    return np.flatnonzero(held[:-1] & held[1:])
+def _adjacent(ids: np.ndarray, frequent: _Frequent) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Positions of frequent phrases that are followed by another one, and both ids, slice by slice."""
+    for start in range(0, len(ids), SLICE_POSITIONS):
+        part = ids[start:start + SLICE_POSITIONS + 1]
+        held = frequent.has(part)
+        at = np.flatnonzero(held[:-1] & held[1:])
+        yield start + at, part[at], part[at + 1]
 
 
 def _count_longer(relation: DataFrame, frequent: _Frequent) -> DataFrame:
@@ -156,13 +161,12 @@ def _count_longer(relation: DataFrame, frequent: _Frequent) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            ids, _ = _flat(batch)
-            at = _adjacent(ids, frequent)
-            held.append((ids[at], ids[at + 1]))
-            size += len(at)
-            if size >= COUNT_POSITIONS:
-                yield total(held)
-                held, size = [], 0
+            for at, left, right in _adjacent(_flat(batch)[0], frequent):
+                held.append((left, right))
+                size += len(at)
+                if size >= COUNT_POSITIONS:
+                    yield total(held)
+                    held, size = [], 0
         if size:
             yield total(held)
 
@@ -181,10 +185,10 @@ def _extend(relation: DataFrame, shorter: _Frequent, longer: _Frequent) -> DataF
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, first = _flat(batch)
-            at = _adjacent(ids, shorter)
-            new = _joined(ids[at], ids[at + 1])
             out = np.zeros(len(ids), dtype=U64)
-            out[at] = np.where(longer.has(new), new, U64(0))
+            for at, left, right in _adjacent(ids, shorter):
+                new = _joined(left, right)
+                out[at] = np.where(longer.has(new), new, U64(0))
             yield _rows(first, out)
 
     return relation.mapInArrow(extend, "phrases array<long>").where(F.exists("phrases", lambda p: p != 0))

@@ -82,24 +82,16 @@ def _sketch(n: int):
     return run
 
 
-def _sets(n: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0)
-            for texts in pieces(batch.column(1)):
-                hashes, first = _distinct_shingles(texts, n)
-                sets = pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([ids.slice(texts.first, texts.rows), sets], names=["node", "set"])
-    return run
-
-
-def _compare(percent: int):
+def _compare(percent: int, n: int):
     """Links between a block's queries and all its members, as a forest over their groups."""
     def run(block: pa.Table) -> pa.Table:
         node = block.column("node").to_numpy()
         group = block.column("grp").to_numpy()
         asks = np.flatnonzero(block.column("asks").to_numpy(zero_copy_only=False))
-        sets = [np.frombuffer(s.as_py(), dtype=U64) for s in block.column("set")]
+        sets = []
+        for texts in pieces(block.column("text")):
+            hashes, bounds = _distinct_shingles(texts, n)
+            sets += [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         size = np.array([len(s) for s in sets])
         first = np.concatenate([[0], np.cumsum(size)])
         known, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -129,12 +121,6 @@ def _compare(percent: int):
     return run
 
 
-def _confirmed(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (a, b) in blocks of ``rows(block, left, right, node, grp, asks)``."""
-    return (rows.join(sets, "node").groupBy("block", "left", "right")
-            .applyInArrow(_compare(percent), "a long, b long"))
-
-
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Each document's number of shingles, component and whether it is the one that is kept.
@@ -156,9 +142,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     links: list[DataFrame] = []
     for blocks in (lambda: _pivot_blocks(pairs), lambda: _rest_blocks(nodes, groups)):
         rows = materialize(spark, blocks())
-        sets = (docs.withColumnRenamed("doc_id", "node").join(rows.select("node").distinct(), "node", "left_semi")
-                .select("node", "text").mapInArrow(_sets(shingle_words), "node long, set binary"))
-        links.append(materialize(spark, _confirmed(rows, sets, min_percent)))
+        # Texts travel to the blocks, where their sets are made: hashes take several times the space.
+        texts = docs.withColumnRenamed("doc_id", "node").join(rows.select("node").distinct(), "node", "left_semi")
+        links.append(materialize(spark, texts.join(rows, "node").groupBy("block", "left", "right")
+                                 .applyInArrow(_compare(min_percent, shingle_words), "a long, b long")))
         if groups is None:
             groups = materialize(spark, components(links[0]))
         elif not links[1].isEmpty():

@@ -62,3 +62,19 @@ def test_scores_beyond_64_bits(spark):
 def test_no_documents(spark):
     found = collocations(spark.createDataFrame([], SCHEMA))
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"] and not found.count()
+
+
+def test_relations_are_read_in_slices(monkeypatch):
+    import numpy as np
+
+    from paysplit.llm import collocations as module
+
+    class Known:
+        def has(self, ids):
+            return ids != 0
+
+    ids = np.array([1, 2, 3, 0, 4, 5, 0, 0, 6, 7, 8, 9, 0], dtype=np.uint64)
+    whole = [(at, int(ids[at]), int(ids[at + 1])) for at in range(len(ids) - 1) if ids[at] and ids[at + 1]]
+    for size in (1, 2, 3, 5, 50):
+        monkeypatch.setattr(module, "SLICE_POSITIONS", size)
+        assert [tuple(map(int, row)) for part in module._adjacent(ids, Known()) for row in zip(*part)] == whole
