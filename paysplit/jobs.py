@@ -23,6 +23,7 @@ from paysplit.plans.direct import DirectChannel
 from paysplit.plans.lookups import refresh_profit_cache
 from paysplit.plans import monthly, statements
 from paysplit.plans.partner import PartnerChannel
+from paysplit.plans.partner import late_partner_profits as late_profits
 from paysplit.session import materialize, work_dir
 from paysplit.sources.reports import store_period_report
 from paysplit.sources.tables import Tables
@@ -30,6 +31,7 @@ from paysplit.sources.tables import Tables
 DEFAULT = RunConfig()
 WHOLE_SPAN = DEFAULT.with_period(Period.everything())
 RESTATEMENT_AS_OF = dt.datetime(2026, 3, 5)
+CLOSED_AT = dt.datetime(2026, 3, 1)
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -337,6 +339,12 @@ def partner_order_commissions(spark: SparkSession, root: str, cfg: RunConfig | N
     return _partner_channel(spark, root, cfg).commissions
 
 
+def late_partner_profits(spark: SparkSession, root: str, cfg: RunConfig | None = None,
+                         as_of: dt.datetime = CLOSED_AT) -> DataFrame:
+    """Partner orders whose profit became known only after the period was closed, with the commission owed."""
+    return late_profits(_tables(spark, root), _cfg(cfg), as_of)
+
+
 def partner_commission_details(spark: SparkSession, root: str, cfg: RunConfig | None = None,
                                out_root: str | None = None) -> DataFrame:
     """Writes and returns the partner details report of the period."""
@@ -462,6 +470,12 @@ def late_refunds(spark: SparkSession, root: str, cfg: RunConfig | None = None) -
     return analytics.late_refunds(t.payments, t.charges, t.sales_orders, _cfg(cfg))
 
 
+def revenue_runoff(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """How the direct revenue of each order month arrives and is refunded over the months after."""
+    t = _tables(spark, root)
+    return analytics.revenue_runoff(t.payments, t.charges, t.sales_orders, _cfg(cfg))
+
+
 def refund_rate_by_customer(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
     """Refunded share of each customer's USD payments."""
     t = _tables(spark, root)

@@ -726,6 +726,27 @@ BILLING_EXTRACT_INGEST_SQL = "\nUNION ALL\n".join(
         "payments", "charges", "sales_orders", "order_owner", "order_items", "order_attrs", "concierge_fees",
         "customers", "staff", "split_rules", "sandbox_customers", "profit_responses"))
 
+REVENUE_RUNOFF_SQL = _C + _LIVE_ALL + """
+, parts AS (
+  SELECT o.order_id, date_trunc('month', o.created_date) AS om, date_trunc('month', p.created_at) AS pm, COALESCE(p.amount * f.rate, 0) AS usd
+  FROM live_all p JOIN charges c ON c.charge_id = p.charge_id JOIN sales_orders o ON o.order_id = c.order_id
+  LEFT JOIN fx f ON f.currency = lower(c.currency) WHERE o.charge_method <> 'partner')
+SELECT CAST(om AS DATE) AS order_month, CAST(date_diff('month', om, pm) AS INTEGER) AS months_later,
+       COUNT(DISTINCT order_id) AS orders, CAST(SUM(GREATEST(usd, 0)) AS DOUBLE) AS payment_usd,
+       CAST(SUM(LEAST(usd, 0)) AS DOUBLE) AS refund_usd,
+       CAST(SUM(SUM(usd)) OVER (PARTITION BY om ORDER BY date_diff('month', om, pm)) AS DOUBLE) AS cumulative_usd
+FROM parts GROUP BY om, pm"""
+
+_KNOWN_THEN = _C.replace("profit_responses", "(SELECT * FROM profit_responses WHERE received_at < TIMESTAMP '2026-03-01 00:00:00')")
+
+LATE_PARTNER_PROFITS_SQL = _C + f"""
+SELECT p.order_id, p.sales_user_id, p.barcode, o.profit, CAST(SUM(p.commission_from_revenue) AS DOUBLE) AS commission_from_revenue,
+       CAST(SUM(p.commission_from_revenue - p.commission_paid_total) AS DOUBLE) AS commission_final
+FROM pcomm p JOIN outcomes o ON o.barcode = p.barcode
+WHERE p.barcode <> '' AND NOT o.failed
+  AND p.barcode NOT IN (SELECT barcode FROM ({_KNOWN_THEN} SELECT barcode FROM outcomes WHERE NOT failed) known)
+GROUP BY 1, 2, 3, 4"""
+
 ORACLE_SQL: dict[str, str] = {
     name[:-4].lower(): text for name, text in dict(globals()).items()
     if name.endswith("_SQL") and not name.startswith("_") and isinstance(text, str)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysplit.config import RunConfig
 from paysplit.functions.money import as_double, fx_rate, zero_if_null
 from paysplit.functions.text import customer_name, period_filter
-from paysplit.operators.payments import charge_totals, currency_code, live_payments
+from paysplit.operators.payments import charge_totals, currency_code, live_payments, revenue_of_totals
 from paysplit.operators.stats import kth_smallest
 from paysplit.session import materialize
 
@@ -257,3 +257,22 @@ def share_flows(direct: DataFrame, partner: DataFrame) -> DataFrame:
     return (flows.filter(F.col("to_role").isNotNull() & (F.col("amount") != 0))
             .groupBy("channel", "from_role", "to_role")
             .agg(as_double(F.sum("amount")).alias("amount"), F.count(F.lit(1)).alias("orders")))
+
+
+def revenue_runoff(payments: DataFrame, charges: DataFrame, sales_orders: DataFrame, cfg: RunConfig) -> DataFrame:
+    """When the direct revenue of each order month is paid and refunded, in months after the order.
+
+    Payments are added per charge and month before they meet charges and orders; the running sum then works on
+    one row per pair of months.
+    """
+    paid = charge_totals(live_payments(payments).withColumn("month", F.trunc("created_at", "month")), "month")
+    by_order = revenue_of_totals(paid, charges.filter(F.col("order_id").isNotNull()), cfg, "month")
+    direct = sales_orders.filter(F.col("charge_method") != cfg.partner_method).select(
+        "order_id", F.trunc("created_date", "month").alias("order_month"))
+    later = F.months_between("month", "order_month").cast("int")  # both are first days of a month
+    pairs = by_order.join(direct, "order_id").groupBy("order_month", later.alias("months_later")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue_payment").alias("paid"), F.sum("revenue_refund").alias("refunded"))
+    so_far = Window.partitionBy("order_month").orderBy("months_later")
+    return pairs.select("order_month", "months_later", "orders", as_double(F.col("paid")).alias("payment_usd"),
+                        as_double(F.col("refunded")).alias("refund_usd"),
+                        as_double(F.sum(F.col("paid") + F.col("refunded")).over(so_far)).alias("cumulative_usd"))

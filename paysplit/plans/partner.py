@@ -7,6 +7,7 @@ first so that every barcode of the period has an entry.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paysplit.config import RunConfig
 from paysplit.functions.money import REVENUE, as_double
+from paysplit.functions.text import moment
 from paysplit.operators import lookup, orders, quality, reports, splits
 from paysplit.plans.direct import MONEY_COLUMNS
 from paysplit.session import materialize
@@ -128,3 +130,23 @@ class PartnerChannel:
     def summary(self, direct_orders: DataFrame) -> DataFrame:
         seniors = splits.senior_of_role(self.t.staff, self.t.split_rules, self.cfg)
         return reports.summary_report(self.counted, self.roster(direct_orders), seniors, self.cfg, self.keys)
+
+
+def late_partner_profits(tables: Tables, cfg: RunConfig, as_of: dt.datetime) -> DataFrame:
+    """Partner orders of a closed period whose profit was unknown at ``as_of`` and is known now, with the commission owed.
+
+    Outcomes come from the recorded answers, those received before ``as_of`` for the view then; the stored cache
+    and reports are neither read nor changed.
+    """
+    channel = PartnerChannel(tables, cfg)
+    barcodes = lookup.partner_barcodes(channel.orders)
+    responses = tables.profit_responses.join(barcodes, "barcode", "left_semi")
+    now = materialize(tables.spark, lookup.answer_from_outcomes(barcodes, lookup.lookup_outcomes(responses)))
+    channel.cache = now
+    channel.validate()
+    known_then = lookup.lookup_outcomes(responses.filter(F.col("received_at") < moment(as_of))).filter(~F.col("failed"))
+    late = now.filter(~F.col("failed")).join(known_then.select("barcode"), "barcode", "left_anti").select("barcode", "profit")
+    return channel.commissions_exact.join(late, "barcode").groupBy("order_id", "sales_user_id", "barcode", "profit").agg(
+        as_double(F.sum("commission_from_revenue")).alias("commission_from_revenue"),
+        as_double(F.sum("commission_final")).alias("commission_final")).select(
+        "order_id", "sales_user_id", "barcode", "profit", "commission_from_revenue", "commission_final")
