@@ -11,11 +11,11 @@ take.  A linked pair meets in no table with a probability under 4 in a million.
 How the work is kept bounded on copies and common text:
 
 * Documents with equal shingle sets are one node from the start.
-* A table key can only be shared where both halves are, so table keys are formed from halves that
-  some other node has too; almost all documents end there.
 * First, the members of a bucket are compared with one pivot, in the 16 tables of the i-th left and
   right keys.  That joins nearly all copies.
-* In all 256 tables, only nodes outside a bucket's largest group are left to compare.  That is done in
+* A table key can only be shared with another group where both halves are, so keys in all 256 tables are
+  formed from such halves only; almost all documents end there.
+* In these tables, only nodes outside a bucket's largest group are left to compare.  That is done in
   blocks of bounded size, kept in arrays, so that no link is lost and pairs never become rows.
 * Every link is confirmed on the full shingle sets.
 """
@@ -163,9 +163,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _tables(nodes: DataFrame) -> DataFrame:
-    """(bucket, node, grp): a node's keys in all tables, made of the half keys that other nodes share."""
+    """(bucket, node, grp): a node's keys in all tables where other groups may stand in its bucket.
+
+    Both halves of such a key are shared with another group, so nodes that are already connected drop out early.
+    """
     halves = nodes.select("node", "grp", F.posexplode("keys").alias("place", "half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("c")).where("c > 1").select("half")
+    shared = halves.groupBy("half").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high").select("half")
     live = halves.join(shared, "half", "left_semi").groupBy("node", "grp").agg(
         F.collect_list(F.when(F.col("place") < COLLECTION, F.col("half"))).alias("left"),
         F.collect_list(F.when(F.col("place") >= COLLECTION, F.col("half"))).alias("right"))
