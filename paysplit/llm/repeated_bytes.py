@@ -2,9 +2,10 @@
 
 All 200-byte windows that share the smallest hash of a 32-byte part (their anchor) are handled together; equal
 windows have equal anchors, so an anchor that occurs once proves its windows unique.  Stretches of text around the
-other anchors are collapsed where equal and then indexed by merged Burrows-Wheeler transforms, in groups
-of bounded size, whose intervals of 200 common bytes are the repeated strings.  An anchor with very many different
-stretches would make a group too large for one task; its windows are counted one by one by their hashes instead.
+other anchors are collapsed where equal and then indexed by merged Burrows-Wheeler transforms, whose intervals of 200 common bytes are the
+repeated strings.  The stretches of an anchor are dealt into shares of bounded size, each with an index of its own.
+Where there are several, every index also names its intervals, so that a window that is single in one share is
+still matched with those of the others.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from paysplit.llm.merged_bwt import repeated
 from paysplit.llm.text_arrays import U64, RollingHash, Texts, pieces
@@ -26,8 +26,8 @@ LENGTH = 200
 ANCHOR = 32
 # Bytes indexed together.
 INDEX_BYTES = 1 << 20
-# The windows of an anchor with more different stretches than this are counted by their hashes.
-HOT_STRETCHES = 1000
+# Different stretches of an anchor in one share, on average.
+SHARE_STRETCHES = 1000
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,22 +69,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = fields.field("start").to_numpy() + texts.offsets[row]
         end = start + fields.field("windows").to_numpy() + LENGTH - 1
         yield pa.RecordBatch.from_arrays(
-            [*(fields.field(n) for n in ("anchor", "digest", "n")),
+            [*(fields.field(n) for n in ("share", "spread", "anchor", "digest", "n")),
              pa.array([texts.data[a:b].tobytes() for a, b in zip(start, end)], pa.binary())],
-            names=["anchor", "digest", "n", "bytes"])
-
-
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every window of the wanted stretches of each text."""
-    for texts, row, fields in _wanted(batches):
-        count = fields.field("windows").to_numpy().astype(np.int64)
-        stretch = np.repeat(np.arange(len(row)), count)
-        at = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
-        start = (fields.field("start").to_numpy() + texts.offsets[row])[stretch] + at
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(RollingHash(texts.data).of(start, start + LENGTH).view(np.int64)),
-             *(fields.field(n).take(pa.array(stretch)) for n in ("anchor", "digest", "n")), pa.array(at)],
-            names=["window", "anchor", "digest", "n", "at"])
+            names=["share", "spread", "anchor", "digest", "n", "bytes"])
 
 
 def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Texts, np.ndarray, pa.StructArray]]:
@@ -96,10 +83,14 @@ def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Texts, np.ndarr
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of the stretches, which come sorted by anchor; those of one anchor stay together."""
-    names = ["anchor", "digest", "low", "high"]
+    """Repeated windows of the stretches, which come sorted by share; those of one share stay together.
+
+    For anchors spread over several shares, rows with a ``window`` hash follow: one for each window that is single
+    here, and one with an empty range for each repeated string.
+    """
+    names = ["anchor", "digest", "low", "high", "window"]
 
-    def indexed(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def indexed(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(rows).combine_chunks()
         texts = table.column("bytes").combine_chunks()
         texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
@@ -107,33 +98,47 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
         offsets = offsets - offsets[0]
         found = repeated(data, offsets, table.column("n").to_numpy(), LENGTH)
+
+        def placed(low: np.ndarray, high: np.ndarray, window: pa.Array) -> pa.RecordBatch:
+            row = np.searchsorted(offsets, low, side="right") - 1
+            picked = table.select(names[:2]).take(pa.array(row)).combine_chunks()
+            return pa.RecordBatch.from_arrays([*(picked.column(n).to_numpy() for n in names[:2]), low - offsets[row],
+                                               high - offsets[row], window], names=names)
+
         edge = np.diff(np.concatenate([[False], found, [False]]).astype(np.int8))
         low, high = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-        row = np.searchsorted(offsets, low, side="right") - 1
-        picked = table.select(names[:2]).take(pa.array(row)).combine_chunks()
-        return pa.RecordBatch.from_arrays(
-            [*(picked.column(n).to_numpy() for n in names[:2]), low - offsets[row], high - offsets[row]], names=names)
+        yield placed(low, high, pa.nulls(len(low), pa.int64()))
+        spread = table.column("spread").to_numpy()
+        if spread.any():
+            room = np.repeat(np.where(spread, offsets[1:] - LENGTH, -1), np.diff(offsets))
+            at = np.flatnonzero(np.arange(len(data)) <= room)
+            window = RollingHash(data).of(at, at + LENGTH).view(np.int64)
+            single = ~found[at]
+            yield placed(at[single], at[single] + 1, pa.array(window[single]))
+            strings, first = np.unique(window[~single], return_index=True)
+            at = at[~single][first]
+            yield placed(at, at, pa.array(strings))
 
     rest: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
-        group = batch.column("anchor").to_numpy()
+        group = batch.column("share").to_numpy()
         length = np.diff(np.frombuffer(batch.column("bytes").buffers()[1], dtype=np.int32)[
             batch.column("bytes").offset:][:len(batch) + 1])
         starts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else []
-        done, last = 0, rest[-1].column("anchor")[-1].as_py() if rest else None
+        done, last = 0, rest[-1].column("share")[-1].as_py() if rest else None
         sums = np.concatenate([[0], np.cumsum(length)])
         for at in starts:
             if size + sums[at] - sums[done] >= INDEX_BYTES and (at or (rest and group[0] != last)):
                 if at > done:
                     rest.append(batch.slice(done, at - done))
-                yield indexed(rest)
+                yield from indexed(rest)
                 rest, size, done = [], 0, at
         if len(batch) > done:
             rest.append(batch.slice(done))
             size += sums[-1] - sums[done]
     if rest:
-        yield indexed(rest)
+        yield from indexed(rest)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,17 +165,6 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"])
 
 
-def _counted(texts: DataFrame) -> DataFrame:
-    """Repeated windows of the wanted stretches, found by counting hashes."""
-    spark = texts.sparkSession
-    windows = materialize(spark, texts.mapInArrow(_windows, "window long, anchor long, digest long, n long, at long"))
-    # Stored first, so that the join has a shuffle of its own in which Spark can split frequent windows.
-    often = materialize(spark, windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window"))
-    order = Window.partitionBy("anchor", "digest").orderBy("at")
-    return (windows.join(often, "window").withColumn("run", F.col("at") - F.row_number().over(order))
-            .groupBy("anchor", "digest", "run").agg(F.min("at").alias("low"), (F.max("at") + 1).alias("high")).drop("run"))
-
-
 def remove_repeated_bytes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """What is left of every text without its repeated 200-byte strings.
 
@@ -195,18 +189,19 @@ def remove_repeated_bytes(documents: DataFrame, id_col: str = "doc_id", text_col
     sized = materialize(spark, different.join(sizes, "anchor"))
     alone = sized.where("c = 1").select("anchor", "digest", F.lit(0).cast("long").alias("low"), F.col("windows").cast("long").alias("high"))
 
-    def texts_with(stretches: DataFrame) -> DataFrame:
-        wanted = stretches.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(
-            "anchor", "digest", F.col("at.start").alias("start"), "windows", "n")).alias("wanted"))
-        return docs.join(wanted, "doc_id").select("text", "wanted")
-
-    cut = texts_with(sized.where((F.col("c") > 1) & (F.col("c") <= HOT_STRETCHES))).mapInArrow(
-        _cut, "anchor long, digest long, n long, bytes binary")
-    found = materialize(spark, cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _index, "anchor long, digest long, low long, high long")).unionByName(alone)
-    hot = sized.where((F.col("c") > 1) & (F.col("c") > HOT_STRETCHES))
-    if not hot.isEmpty():
-        found = found.unionByName(_counted(texts_with(hot)))
+    shares = F.ceil(F.col("c") / SHARE_STRETCHES)
+    wanted = sized.where("c > 1").groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(
+        F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), shares)).alias("share"), (shares > 1).alias("spread"),
+        "anchor", "digest", F.col("at.start").alias("start"), "windows", "n")).alias("wanted"))
+    cut = docs.join(wanted, "doc_id").select("text", "wanted").mapInArrow(
+        _cut, "share long, spread boolean, anchor long, digest long, n long, bytes binary")
+    indexed = materialize(spark, cut.repartition("share").sortWithinPartitions("share").mapInArrow(
+        _index, "anchor long, digest long, low long, high long, window long"))
+    # A window has at most one row from each index, however frequent it is.
+    named = indexed.where("window is not null")
+    across = named.groupBy("window").agg(F.count("*").alias("c")).where("c > 1")
+    matched = named.where("low < high").join(across, "window", "left_semi")
+    found = indexed.where("window is null").unionByName(matched).drop("window").unionByName(alone)
 
     spans = (shared.join(found, ["anchor", "digest"])
              .select("doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + LENGTH - 1).alias("high"))
