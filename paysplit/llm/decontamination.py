@@ -18,7 +18,7 @@ from paysplit.session import materialize, release
 # Marked (1) and ignored (0) word positions.
 MASKS = ("1101001011", "111010010011")
 # A passage's score is its agreeing words less this much for every other word inside it.
-MISS_COST = 2
+MISS_COST = 1
 # Least score; for short items, this share of their words.
 MIN_SCORE = 13
 MIN_SHARE = 0.6
