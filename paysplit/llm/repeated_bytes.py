@@ -4,8 +4,9 @@ All 200-byte windows that share the smallest hash of a 32-byte part (their ancho
 windows have equal anchors, so an anchor that occurs once proves its windows unique.  Stretches of text around the
 other anchors are collapsed where equal and then indexed by merged Burrows-Wheeler transforms, whose intervals of 200 common bytes are the
 repeated strings.  The stretches of an anchor are dealt into shares of bounded size, each with an index of its own.
-Where there are several, every index also names its intervals, so that a window that is single in one share is
-still matched with those of the others.
+Where there are several, every index also names its different windows, so that one that is single in a share is
+still matched with those of the others.  Neighbouring windows are named together and looked at singly only if what
+they have in common occurs again.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ ANCHOR = 32
 INDEX_BYTES = 1 << 20
 # Different stretches of an anchor in one share, on average.
 SHARE_STRETCHES = 1000
+# Neighbouring windows named together; they have all but this many bytes, less one, in common.
+NAMED = 16
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,10 +88,11 @@ def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Texts, np.ndarr
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated windows of the stretches, which come sorted by share; those of one share stay together.
 
-    For anchors spread over several shares, rows with a ``window`` hash follow: one for each window that is single
-    here, and one with an empty range for each repeated string.
+    For anchors spread over several shares, rows with a ``core`` follow, which name the different windows of each
+    stretch: the hash of what neighbouring ones have in common, and their places and own hashes.
     """
-    names = ["anchor", "digest", "low", "high", "window"]
+    names = ["anchor", "digest", "low", "high", "core", "named"]
+    places = pa.list_(pa.struct([("low", pa.int64()), ("window", pa.int64())]))
 
     def indexed(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(rows).combine_chunks()
@@ -99,25 +103,33 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = offsets - offsets[0]
         found = repeated(data, offsets, table.column("n").to_numpy(), LENGTH)
 
-        def placed(low: np.ndarray, high: np.ndarray, window: pa.Array) -> pa.RecordBatch:
-            row = np.searchsorted(offsets, low, side="right") - 1
-            picked = table.select(names[:2]).take(pa.array(row)).combine_chunks()
-            return pa.RecordBatch.from_arrays([*(picked.column(n).to_numpy() for n in names[:2]), low - offsets[row],
-                                               high - offsets[row], window], names=names)
-
         edge = np.diff(np.concatenate([[False], found, [False]]).astype(np.int8))
         low, high = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-        yield placed(low, high, pa.nulls(len(low), pa.int64()))
-        spread = table.column("spread").to_numpy()
-        if spread.any():
-            room = np.repeat(np.where(spread, offsets[1:] - LENGTH, -1), np.diff(offsets))
-            at = np.flatnonzero(np.arange(len(data)) <= room)
-            window = RollingHash(data).of(at, at + LENGTH).view(np.int64)
-            single = ~found[at]
-            yield placed(at[single], at[single] + 1, pa.array(window[single]))
-            strings, first = np.unique(window[~single], return_index=True)
-            at = at[~single][first]
-            yield placed(at, at, pa.array(strings))
+        row = np.searchsorted(offsets, low, side="right") - 1
+        anchor, digest, spread = (table.column(n).to_numpy() for n in ("anchor", "digest", "spread"))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(anchor[row]), pa.array(digest[row]), pa.array(low - offsets[row]), pa.array(high - offsets[row]),
+             pa.nulls(len(row), pa.int64()), pa.nulls(len(row), places)], names=names)
+        if not spread.any():
+            return
+        rolling, at = RollingHash(data), np.arange(len(data))
+        row = np.repeat(np.arange(len(spread)), np.diff(offsets))
+        start = at[:len(data) - ANCHOR + 1]
+        anchors = np.flatnonzero(rolling.of(start, start + ANCHOR).view(np.int64) == anchor[row[start]])
+        anchors = anchors[np.searchsorted(anchors, offsets[:-1])]  # the first one in each stretch
+        at = at[spread[row] & (at + LENGTH <= offsets[1:][row])]
+        window, first = np.unique(rolling.of(at, at + LENGTH).view(np.int64), return_index=True)
+        order = np.argsort(first)
+        window, at = window[order], at[first[order]]
+        row = row[at]
+        core = anchors[row] - (anchors[row] - at) // NAMED * NAMED
+        new = np.flatnonzero(np.concatenate([[True], core[1:] != core[:-1]]))
+        core, of = core[new], row[new]
+        named = pa.StructArray.from_arrays([pa.array(at - offsets[row]), pa.array(window)], names=["low", "window"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(anchor[of]), pa.array(digest[of]), pa.nulls(len(of), pa.int64()), pa.nulls(len(of), pa.int64()),
+             pa.array(rolling.of(core, core + LENGTH - NAMED + 1).view(np.int64)),
+             pa.ListArray.from_arrays(pa.array(np.append(new, len(at)), pa.int32()), named)], names=names)
 
     rest: list[pa.RecordBatch] = []
     size = 0
@@ -196,12 +208,14 @@ def remove_repeated_bytes(documents: DataFrame, id_col: str = "doc_id", text_col
     cut = docs.join(wanted, "doc_id").select("text", "wanted").mapInArrow(
         _cut, "share long, spread boolean, anchor long, digest long, n long, bytes binary")
     indexed = materialize(spark, cut.repartition("share").sortWithinPartitions("share").mapInArrow(
-        _index, "anchor long, digest long, low long, high long, window long"))
+        _index, "anchor long, digest long, low long, high long, core long, named array<struct<low:long,window:long>>"))
+    cores = indexed.where("core is not null")
+    again = cores.groupBy("core").agg(F.count("*").alias("c")).where("c > 1")
+    named = materialize(spark, cores.join(again, "core", "left_semi").select("anchor", "digest", F.inline("named")))
     # A window has at most one row from each index, however frequent it is.
-    named = indexed.where("window is not null")
     across = named.groupBy("window").agg(F.count("*").alias("c")).where("c > 1")
-    matched = named.where("low < high").join(across, "window", "left_semi")
-    found = indexed.where("window is null").unionByName(matched).drop("window").unionByName(alone)
+    matched = named.join(across, "window", "left_semi").select("anchor", "digest", "low", (F.col("low") + 1).alias("high"))
+    found = indexed.where("core is null").drop("core", "named").unionByName(matched).unionByName(alone)
 
     spans = (shared.join(found, ["anchor", "digest"])
              .select("doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + LENGTH - 1).alias("high"))
