@@ -1,6 +1,6 @@
 """Secrets in texts: known forms, and strings that look random to a character model.
 
-Two Markov models of neighbouring characters, one of random strings and one of ordinary words, are
+Two Markov models of neighbouring characters, one of random strings and one of ordinary identifiers, are
 trained from labelled strings.  A string is taken for a secret when the random model explains it
 better by a wide margin (the log-likelihood ratio).  The known forms are found by pattern.
 """
@@ -22,8 +22,9 @@ FORMS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 CANDIDATE = r"[A-Za-z0-9+/=_-]{16,}"
-# A candidate is a secret from this mean log-likelihood ratio for each pair of characters.
-MIN_RATIO = 0.5
+# A candidate is a secret from this mean log-likelihood ratio for each pair of characters.  Names whose pairs of
+# letters the samples lack stay below it.
+MIN_RATIO = 2.0
 
 
 @dataclass(frozen=True)
@@ -44,21 +45,38 @@ class CharacterModel:
 
 def labelled_strings(documents: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                      sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """(value, random): words of at most ``sample_documents`` documents, and a random string for each.
+    """(value, random): identifiers made of the words of at most ``sample_documents`` documents, and random keys.
 
-    The random strings are digests of the words in hexadecimal, base 64 and its capitals, so they follow
-    the alphabets of real keys and are the same on every run.
+    Three neighbouring words become a camel-case, snake-case or constant name, a dashed name or a path, with a
+    number in some; a part of the identifiers are UUIDs and plain long words.  The random strings are digests of
+    the same words in base 64, its capitals or its small letters, so they follow the alphabets of real keys and are
+    the same on every run.  Digests in plain hexadecimal are a known form and no matter for the models.
     """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     # Only ids are sorted; the texts are read for the chosen ones.
     chosen = docs.join(docs.select("id").orderBy(F.xxhash64("id"), "id").limit(sample_documents), "id", "left_semi")
-    words = (chosen.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{4,}"), 0)).alias("value"))
-             .distinct().withColumn("digest", F.sha2("value", 256)))
-    coded = F.base64(F.unhex("digest"))
-    kind = F.pmod(F.xxhash64("value"), F.lit(3))
-    digest = F.when(kind == 0, F.substring("digest", 1, 40)).when(kind == 1, F.upper(coded)).otherwise(coded)
-    return words.select("value", F.lit(False).alias("random")).unionByName(
-        words.select(digest.alias("value"), F.lit(True).alias("random")))
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z]{3,}"), F.lit(0)))
+    phrases = (chosen.select(words.alias("w")).where(F.size("w") >= 3)
+               .select(F.explode(F.transform(F.sequence(F.lit(1), F.size("w") - 2), lambda i: F.slice("w", i, 3))).alias("w"))
+               .distinct().withColumn("digest", F.sha2(F.array_join("w", " "), 256)))
+
+    kind = F.pmod(F.xxhash64("w"), F.lit(8))
+    lower = F.transform("w", F.lower)
+    number = F.when(F.substring("digest", 1, 1) < "4", F.conv(F.substring("digest", 2, 3), 16, 10)).otherwise("")
+    camel = F.array_join(F.transform("w", F.initcap), "")
+    uuid = F.regexp_replace(F.substring("digest", 1, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    identifier = (F.when(kind == 0, uuid)
+                  .when(kind == 1, F.get(F.array_sort("w", lambda a, b: F.length(b) - F.length(a)), F.lit(0)))
+                  .when(kind == 2, F.concat(F.array_join(lower, "_"), number))
+                  .when(kind == 3, F.concat(F.upper(F.array_join("w", "_")), number))
+                  .when(kind == 4, F.concat(F.array_join(lower, "-"), number))
+                  .when(kind == 5, F.concat(F.lit("/"), F.array_join(lower, "/"), number))
+                  .when(kind == 6, F.concat(F.lower(F.substring(camel, 1, 1)), F.substring(camel, 2, 1000), number))
+                  .otherwise(F.concat(camel, number)))
+    coded = F.substring(F.base64(F.unhex("digest")), 1, 40)
+    key = F.when(kind % 4 == 0, F.upper(coded)).when(kind % 4 == 1, F.lower(coded)).otherwise(coded)
+    return phrases.select(identifier.alias("value"), F.lit(False).alias("random")).distinct().unionByName(
+        phrases.select(key.alias("value"), F.lit(True).alias("random")))
 
 
 def train(samples: DataFrame) -> CharacterModel:
