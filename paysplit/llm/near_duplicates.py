@@ -38,6 +38,7 @@ MIN_PERCENT = 75
 COLLECTION = 16          # keys in each of the two collections; their product is the number of tables
 MINIMA = 2               # minima in each key of a collection
 BLOCK = 1000             # documents on either side of a block comparison
+FILTER_ROWS = 1 << 18    # most rows of the broadcast filter of ids, 64 bits each
 
 _FACTORS = mix(np.arange(1, 2 * COLLECTION * MINIMA + 1, dtype=U64)) | U64(1)
 _SHIFTS = mix(np.arange(1001, 2 * COLLECTION * MINIMA + 1001, dtype=U64))
@@ -143,7 +144,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     for blocks in (lambda: _pivot_blocks(pairs), lambda: _rest_blocks(nodes, groups)):
         rows = materialize(spark, blocks())
         # Texts travel to the blocks, where their sets are made: hashes take several times the space.
-        texts = docs.withColumnRenamed("doc_id", "node").join(rows.select("node").distinct(), "node", "left_semi")
+        texts = _probably_in(docs.withColumnRenamed("doc_id", "node"), rows)
         links.append(materialize(spark, texts.join(rows, "node").groupBy("block", "left", "right")
                                  .applyInArrow(_compare(min_percent, shingle_words), "a long, b long")))
         if groups is None:
@@ -162,6 +163,17 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def _probably_in(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts whose node is in ``rows`` and a few others, so that the join that follows moves little else.
+
+    Nodes set bits in a table of fixed size, which is small enough to broadcast however many there are.
+    """
+    word, bit = f"pmod(xxhash64(node), {FILTER_ROWS})", "shiftleft(1L, int(shiftright(xxhash64(node), 40) & 63))"
+    bits = rows.groupBy(F.expr(word).alias("word")).agg(F.bit_or(F.expr(bit)).alias("bits"))
+    return (texts.withColumn("word", F.expr(word)).join(F.broadcast(bits), "word")
+            .where(F.expr(f"bits & {bit} <> 0")).select(texts.columns))
+
+
 def _tables(nodes: DataFrame) -> DataFrame:
     """(bucket, node, grp): a node's keys in all tables where other groups may stand in its bucket.
 
