@@ -1,7 +1,8 @@
 """Phrases whose words occur together far more often than apart.
 
 The phrases of each length form a relation of occurrences, stored as one row per document: the ids of
-the phrases that start at the document's positions, in order.  A longer phrase is found by merging the
+the phrases that start at the document's positions, in order, without those that no other frequent phrase
+follows or precedes, as they can't be part of a longer one.  A longer phrase is found by merging the
 relation with itself at adjacent positions; its occurrences are counted over all documents, and only
 frequent phrases (semi-join) stay in the relation for the next length.  A frequent phrase consists of
 frequent shorter ones, so nothing is lost.
@@ -29,10 +30,11 @@ MAX_WORDS = 5
 TOP = 2000
 NO_LANGUAGE = "und"
 # Texts are read in pieces of this many bytes, relations in slices of this many positions, and occurrences counted
-# in runs of this many.
-READ_BYTES = 1 << 21
-SLICE_POSITIONS = 1 << 19
-COUNT_POSITIONS = 1 << 21
+# in runs of this many.  They bound a task's arrays to some tens of MB; counts leave it in batches of SENT_ROWS.
+READ_BYTES = 1 << 20
+SLICE_POSITIONS = 1 << 18
+COUNT_POSITIONS = 1 << 20
+SENT_ROWS = 1 << 17
 # The bit table of frequent phrases has 2**TABLE_BITS bits (8 MB) whatever the size of the corpus.
 TABLE_BITS = 26
 
@@ -70,8 +72,8 @@ def _word_ids(texts: Texts, languages: list[str]) -> tuple[np.ndarray, np.ndarra
     row = np.repeat(np.arange(texts.rows), np.diff(first))
     keys = {name: int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in set(languages)}
     language = np.array([keys[name] for name in languages], dtype=U64)
-    ids = _nonzero(mix(RollingHash(data).of(start, end) ^ language[row]))
-    ended = np.cumsum(_ENDS_PIECE[data])[start] if len(start) else np.zeros(0, dtype=np.int64)
+    ids = _nonzero(mix(RollingHash(data, READ_BYTES - 1).of(start, end) ^ language[row]))
+    ended = np.cumsum(_ENDS_PIECE[data], dtype=np.int32)[start] if len(start) else np.zeros(0, dtype=np.int64)
     gap = np.zeros(len(start), dtype=np.int64)
     gap[1:] = (ended[1:] != ended[:-1]) & (row[1:] == row[:-1])
     place = np.arange(len(start)) + np.cumsum(gap) + row
@@ -99,7 +101,7 @@ class _Frequent:
 
 
 def _read(documents: DataFrame, frequent: _Frequent) -> DataFrame:
-    """The relation of frequent words, one row of ids for each document; 0 stands for rare words and between pieces."""
+    """The relation of frequent words; 0 stands for rare words and between pieces."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,6 +116,17 @@ def _read(documents: DataFrame, frequent: _Frequent) -> DataFrame:
 
 
 def _rows(first: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
+    """One row for each document with neighbouring phrases: its runs of them, each ended by a 0.
+
+    Every document ends with a 0, so no run reaches into the next one.
+    """
+    held = phrases != 0
+    keep = np.zeros(len(phrases) + 1, dtype=bool)
+    keep[:-2] = held[:-1] & held[1:]
+    keep[1:] |= keep[:-1]
+    keep[1:] |= keep[:-1]
+    phrases = phrases[keep[:-1]]
+    first = np.unique(np.concatenate([[0], np.cumsum(keep[:-1])])[first])
     return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(
         pa.array(first.astype(np.int32)), pa.array(phrases.view(np.int64)))], names=["phrases"])
 
@@ -139,11 +152,16 @@ def _count_words(documents: DataFrame) -> DataFrame:
             .groupBy("lang", "id", "phrase").agg(F.sum("n").alias("n")))
 
 
-def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of a batch's documents one after the other, and where each document begins."""
+def _flat(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of a batch's documents one after the other, and where each begins, in parts of whole documents."""
     column = batch.column(0)
     first = column.offsets.to_numpy()
-    return column.flatten().to_numpy().view(U64), first - first[0]
+    first = first - first[0]
+    ids, low = column.flatten().to_numpy().view(U64), 0
+    while low < len(column):
+        high = max(int(np.searchsorted(first, first[low] + SLICE_POSITIONS, side="right")) - 1, low + 1)
+        yield ids[first[low]:first[high]], first[low:high + 1] - first[low]
+        low = high
 
 
 def _adjacent(ids: np.ndarray, frequent: _Frequent) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -161,20 +179,30 @@ def _count_longer(relation: DataFrame, frequent: _Frequent) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for at, left, right in _adjacent(_flat(batch)[0], frequent):
-                held.append((left, right))
-                size += len(at)
-                if size >= COUNT_POSITIONS:
-                    yield total(held)
-                    held, size = [], 0
+            for ids, _ in _flat(batch):
+                for _, left, right in _adjacent(ids, frequent):
+                    held.append((left, right))
+                    size += len(left)
+                    if size >= COUNT_POSITIONS:
+                        yield from total(held)
+                        size = 0
         if size:
-            yield total(held)
+            yield from total(held)
 
-    def total(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def total(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         left, right = (np.concatenate(side) for side in zip(*held))
-        _, at, n = np.unique(_joined(left, right), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(left[at].view(np.int64)), pa.array(right[at].view(np.int64)), pa.array(n)],
-                                          names=["left", "right", "n"])
+        held.clear()
+        ids = np.concatenate([_joined(left[i:i + SENT_ROWS], right[i:i + SENT_ROWS]) for i in range(0, len(left), SENT_ROWS)])
+        order = np.argsort(ids)
+        ids = ids[order]
+        new = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+        del ids
+        at, n = order[new], np.diff(new, append=len(order))
+        del order, new
+        for i in range(0, len(at), SENT_ROWS):
+            some = at[i:i + SENT_ROWS]
+            yield pa.RecordBatch.from_arrays([pa.array(left[some].view(np.int64)), pa.array(right[some].view(np.int64)),
+                                              pa.array(n[i:i + SENT_ROWS])], names=["left", "right", "n"])
 
     return relation.mapInArrow(count, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
 
@@ -184,14 +212,14 @@ def _extend(relation: DataFrame, shorter: _Frequent, longer: _Frequent) -> DataF
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, first = _flat(batch)
-            out = np.zeros(len(ids), dtype=U64)
-            for at, left, right in _adjacent(ids, shorter):
-                new = _joined(left, right)
-                out[at] = np.where(longer.has(new), new, U64(0))
-            yield _rows(first, out)
-
-    return relation.mapInArrow(extend, "phrases array<long>").where(F.exists("phrases", lambda p: p != 0))
+            for ids, first in _flat(batch):
+                out = np.zeros(len(ids), dtype=U64)
+                for at, left, right in _adjacent(ids, shorter):
+                    new = _joined(left, right)
+                    out[at] = np.where(longer.has(new), new, U64(0))
+                yield _rows(first, out)
+
+    return relation.mapInArrow(extend, "phrases array<long>")
 
 
 def _name(pairs: DataFrame) -> DataFrame:

@@ -52,10 +52,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RollingHash:
-    """Hashes of any substrings of one byte array, by prefix sums of a polynomial modulo 2**64."""
+    """Hashes of any substrings of one byte array, by prefix sums of a polynomial modulo 2**64.
 
-    def __init__(self, data: np.ndarray):
-        size = 1 << max(PIECE_BYTES.bit_length(), int(len(data)).bit_length())
+    Arrays of up to ``room`` bytes share one table of powers, which the task keeps.
+    """
+
+    def __init__(self, data: np.ndarray, room: int = PIECE_BYTES):
+        size = 1 << max(room.bit_length(), int(len(data)).bit_length())
         self.up, self.down = _powers(size)
         self.sums = np.zeros(len(data) + 1, dtype=U64)
         np.cumsum(_BYTE_VALUE[data] * self.up[:len(data)], out=self.sums[1:])

@@ -78,3 +78,60 @@ def test_relations_are_read_in_slices(monkeypatch):
     for size in (1, 2, 3, 5, 50):
         monkeypatch.setattr(module, "SLICE_POSITIONS", size)
         assert [tuple(map(int, row)) for part in module._adjacent(ids, Known()) for row in zip(*part)] == whole
+
+
+def test_relation_holds_only_neighbouring_phrases():
+    import numpy as np
+
+    from paysplit.llm import collocations as module
+
+    documents = [[1, 2, 0, 3, 0], [0], [4, 0, 0, 5, 0], [0, 0, 6, 7, 8, 0, 0, 9, 9, 0], [0, 1, 0]]
+    first = np.cumsum([0] + [len(d) for d in documents])
+    rows = module._rows(first, np.concatenate(documents).astype(np.uint64))
+    assert rows.column(0).to_pylist() == [[1, 2, 0], [6, 7, 8, 0, 9, 9, 0]]
+    assert module._rows(np.array([0, 1]), np.zeros(1, dtype=np.uint64)).num_rows == 0
+
+
+def test_counting_task_holds_little(spark):
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    from paysplit.llm import collocations as module
+
+    class Known:
+        def has(self, ids):
+            return ids != 0
+
+    class Relation:  # runs the counting function here, where its memory can be measured
+        def mapInArrow(self, function, schema):
+            self.function = function
+            return self
+
+        def groupBy(self, *columns):
+            return self
+
+        agg = groupBy
+
+    words = np.random.default_rng(3).integers(1, 3000, (60, 50_000))
+    words[:, -1] = 0
+    expected = Counter()
+    for row in words:
+        expected.update((row[:-2] * 3000 + row[1:-1]).tolist())
+    batches = [pa.RecordBatch.from_arrays([pa.array(list(part))], names=["phrases"]) for part in np.split(words, 6)]
+    count, found = module._count_longer(Relation(), Known()).function, Counter()
+    tracemalloc.start()
+    try:
+        peak = 0
+        for batch in count(iter(batches)):
+            peak = max(peak, tracemalloc.get_traced_memory()[1])
+            left, right, n = (column.to_numpy() for column in batch.columns)
+            tracemalloc.stop()  # what the test itself holds doesn't count
+            for key, times in zip((left * 3000 + right).tolist(), n.tolist()):
+                found[key] += times
+            tracemalloc.start()
+    finally:
+        tracemalloc.stop()
+    assert found == expected
+    assert peak < 100e6
