@@ -59,6 +59,25 @@ def test_planted_anomaly_scores_highest(spark):
     assert top["apply_id"] == 9999
 
 
+def test_payments_of_a_cluster_stay_spread(spark, monkeypatch):
+    # Made-up payments, most of them in one cluster.
+    features = spark.range(0, 900, 1, 6).selectExpr(
+        "id as apply_id", "1L as charge_id", "100D as amount_usd", "'usd' as currency", "4.6D + id % 7 / 100 as log_amount",
+        "if(id % 50 = 0, -1D, 1D) as sign", "cast(id % 5 as double) as lag_days", "1.1D as log_charge_load")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = models.payment_anomaly_scores(features, clusters=2)
+        rows = (scored.withColumn("part", F.spark_partition_id()).groupBy("cluster")
+                .agg(F.collect_set("part").alias("parts"), F.count("*").alias("n")).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(r["n"] for r in rows) == 900
+    assert max(len(r["parts"]) for r in rows) == 6
+    monkeypatch.setattr(models, "CLUSTERED_ROWS", 50)
+    assert models._dealt(features).rdd.getNumPartitions() >= 18
+
+
 def test_lookup_failure_model_beats_base_rate_on_held_out_barcodes(spark, sf001):
     from paysplit.config import RunConfig
     from paysplit.operators.lookup import lookup_outcomes
